@@ -9,17 +9,16 @@ new thresholds from the new residuals.
 
 import heapq
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilocast.models.arrays import chunks, matrix
-from kilocast.models.trees import Boosting, Forest, Tree, boost_cells, encode, histograms
+from kilocast.models.arrays import matrix
+from kilocast.models.blocks import Block, map_blocks, pack
+from kilocast.models.trees import Boosting, Forest, Tree, boost_cells, histograms
 
 TREES_PER_HISTOGRAM = 50
 MAX_CELLS = 65_536
@@ -32,19 +31,19 @@ GRID_POINTS = 8_192
 
 def fit_binned(rows: DataFrame, settings: Boosting) -> Forest | None:
     """Fit to ``rows``, whose last column is the label and whose others are the features; None without rows."""
-    forest, grid = Forest(0.0), None
-    marginals = _marginals(rows, forest, grid)
+    blocks, forest, grid = pack(rows), Forest(0.0), None
+    marginals = _marginals(blocks, forest, grid)
     if marginals.shape[1] > MAX_DISTINCT_VALUES:
         grid = _quantile_grid(rows)
-        marginals = _marginals(rows, forest, grid)
+        marginals = _marginals(blocks, forest, grid)
     if marginals.size == 0:
         return None
     feature, _, n, s = marginals
     forest = Forest(float(s[feature == 0].sum() / n[feature == 0].sum()))
 
     while missing := settings.n_trees - len(forest.trees):
-        edges = _choose_thresholds(_marginals(rows, forest, grid) if forest.trees else marginals)
-        bins, counts, sums = _joint_histogram(rows, forest, edges)
+        edges = _choose_thresholds(_marginals(blocks, forest, grid) if forest.trees else marginals)
+        bins, counts, sums = _joint_histogram(blocks, forest, edges)
         trees = boost_cells(bins, counts, sums, replace(settings, n_trees=min(missing, TREES_PER_HISTOGRAM)))
         forest = Forest(forest.base, (*forest.trees, *(_on_values(tree, edges) for tree in trees)))
     return forest
@@ -57,25 +56,25 @@ def _quantile_grid(rows: DataFrame) -> list[np.ndarray]:
     return [np.unique(points) for points in quantiles]
 
 
-def _marginals(rows: DataFrame, forest: Forest, grid: Sequence[np.ndarray] | None) -> np.ndarray:
+def _marginals(blocks: DataFrame, forest: Forest, grid: Sequence[np.ndarray] | None) -> np.ndarray:
     """Feature, value, row count and residual sum, sorted. One entry over the limit signals that a grid is needed."""
-    partials = rows.mapInArrow(
-        partial(_partial_marginals, forest=forest, grid=grid), "feature long, value double, n double, s double"
-    )
+
+    def summarise(block: Block) -> dict[str, np.ndarray]:
+        n, s = histograms(block.codes, np.intp(0), (1, len(block.value)), block.residuals)
+        value = block.value
+        if grid is not None:
+            nearest = _slot_bins(block, [_midpoints(points) for points in grid])
+            value = np.concatenate([points[nearest[block.feature == feature]] for feature, points in enumerate(grid)])
+        return {"feature": block.feature, "value": value, "n": n[0], "s": s[0]}
+
+    partials = map_blocks(blocks, forest, summarise, "feature long, value double, n double, s double")
     totals = partials.groupBy("feature", "value").agg(F.sum("n"), F.sum("s")).limit(MAX_DISTINCT_VALUES + 1)
     return matrix(totals.toArrow().sort_by([("feature", "ascending"), ("value", "ascending")]).columns)
 
 
-def _partial_marginals(
-    batches: Iterator[pa.RecordBatch], forest: Forest, grid: Sequence[np.ndarray] | None
-) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        columns, residuals = chunk[:-1], chunk[-1] - forest.predict(chunk[:-1])
-        if grid is not None:
-            columns = [points[np.searchsorted(_midpoints(points), column)] for points, column in zip(grid, columns)]
-        feature, value, codes = encode(columns)
-        n, s = histograms(codes, np.intp(0), (1, len(value)), residuals)
-        yield pa.record_batch({"feature": feature, "value": value, "n": n[0], "s": s[0]})
+def _slot_bins(block: Block, edges: Sequence[np.ndarray]) -> np.ndarray:
+    """For each of the block's distinct values, the bin in which it lies among its feature's edges."""
+    return np.concatenate([np.searchsorted(cuts, block.value[block.feature == f]) for f, cuts in enumerate(edges)])
 
 
 def _choose_thresholds(marginals: np.ndarray) -> list[np.ndarray]:
@@ -123,25 +122,20 @@ def _midpoints(values: np.ndarray) -> np.ndarray:
 
 
 def _joint_histogram(
-    rows: DataFrame, forest: Forest, edges: Sequence[np.ndarray]
+    blocks: DataFrame, forest: Forest, edges: Sequence[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The occupied cells: their bin along each feature, their row counts and their residual sums."""
-    partials = rows.mapInArrow(partial(_partial_joint, forest=forest, edges=edges), "cell long, n double, s double")
-    cell, n, s = matrix(partials.groupBy("cell").agg(F.sum("n"), F.sum("s")).toArrow().sort_by("cell").columns)
-    return np.array(np.unravel_index(cell.astype(np.intp), [len(cuts) + 1 for cuts in edges]), dtype=np.float64), n, s
+    shape = [len(cuts) + 1 for cuts in edges]
 
+    def summarise(block: Block) -> dict[str, np.ndarray]:
+        cell = np.ravel_multi_index(_slot_bins(block, edges).take(block.codes), shape)
+        n, s = np.bincount(cell), np.bincount(cell, block.residuals)
+        occupied = np.flatnonzero(n)
+        return {"cell": occupied, "n": n[occupied], "s": s[occupied]}
 
-def _partial_joint(
-    batches: Iterator[pa.RecordBatch], forest: Forest, edges: Sequence[np.ndarray]
-) -> Iterator[pa.RecordBatch]:
-    shape = [len(cuts) + 1 for cuts in edges]
-    n, s = np.zeros(math.prod(shape)), np.zeros(math.prod(shape))
-    for chunk in chunks(batches):
-        cell = np.ravel_multi_index([np.searchsorted(cuts, column) for cuts, column in zip(edges, chunk)], shape)
-        n += np.bincount(cell, None, len(n))
-        s += np.bincount(cell, chunk[-1] - forest.predict(chunk[:-1]), len(s))
-    occupied = np.flatnonzero(n)
-    yield pa.record_batch({"cell": occupied, "n": n[occupied], "s": s[occupied]})
+    totals = map_blocks(blocks, forest, summarise, "cell long, n long, s double").groupBy("cell").sum("n", "s")
+    cell, n, s = matrix(totals.toArrow().sort_by("cell").columns)
+    return np.array(np.unravel_index(cell.astype(np.intp), shape), dtype=np.float32), n, s
 
 
 def _on_values(tree: Tree, edges: Sequence[np.ndarray]) -> Tree:

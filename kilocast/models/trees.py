@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 # Gains this close to the best one, relatively, tie; the earlier feature and then the lower threshold wins.
 GAIN_TOLERANCE = 1e-9
@@ -91,7 +92,7 @@ class Splits:
 
 def encode(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Give each distinct value of each feature a histogram slot: the slots' features and values, and the rows' slots."""
-    values, codes = zip(*(np.unique(column, return_inverse=True) for column in columns))
+    codes, values = zip(*(pd.factorize(column, sort=True) for column in columns))
     widths = np.array([len(distinct) for distinct in values])
     first_slots = np.cumsum(widths) - widths
     return np.repeat(np.arange(len(widths)), widths), np.concatenate(values), np.array(codes) + first_slots[:, None]

@@ -111,7 +111,8 @@ def correlations_from_moments(moments: DataFrame, by: Sequence[str] = ()) -> Dat
         f"d{side}": F.col(f"mean_{side}") - F.sum(n * F.col(f"mean_{side}")).over(whole_pair) / F.sum(n).over(whole_pair)
         for side in "xy"
     }
-    merged = moments.withColumns(offsets).groupBy(*pair).agg(
+    # One shuffle by zone serves this merge and the choice of a station that usually follows.
+    merged = moments.repartition("zone_id", *by).withColumns(offsets).groupBy(*pair).agg(
         F.expr("cast(round(sum(n)) AS long) AS n_hours"),
         F.expr("sum(sxy + n * dx * dy) AS sxy"),
         F.expr("sqrt(sum(sxx + n * dx * dx)) * sqrt(sum(syy + n * dy * dy)) AS scale"),

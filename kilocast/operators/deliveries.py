@@ -9,7 +9,7 @@ from kilocast.columns import DAY, HOUR_COLUMNS, HOURS_PER_DAY, KEY
 from kilocast.functions.calendar import real_date
 from kilocast.functions.numeric import finite
 from kilocast.operators.ranking import greatest_row
-from kilocast.operators.reshape import finite_readings
+from kilocast.operators.reshape import finite_readings, raw_readings
 
 # Of two versions of a row, the one that sorts last by these columns is the current one.
 DELIVERY_ORDER = ("received_at", "delivery_id")
@@ -45,9 +45,9 @@ def accepted(df: DataFrame, fault: Column) -> DataFrame:
 
 def current_days(history: DataFrame, id_col: str) -> DataFrame:
     """Day rows holding the latest delivery of each series-day. It replaces earlier ones whole, gaps included."""
-    placed = accepted(history, day_fault(id_col)).select(id_col, "date", *DELIVERY_ORDER, *HOUR_COLUMNS)
-    latest = greatest_row(placed, [id_col, "date"], DELIVERY_ORDER)
-    return latest.select(id_col, "date", finite_readings().alias("readings"), *DELIVERY_ORDER)
+    placed = accepted(history, day_fault(id_col))
+    days = placed.select(id_col, "date", raw_readings().alias("readings"), *DELIVERY_ORDER)
+    return greatest_row(days, [id_col, "date"], DELIVERY_ORDER).withColumn("readings", finite_readings("readings"))
 
 
 def usable_readings(feed: DataFrame) -> DataFrame:

@@ -81,8 +81,8 @@ def _by_sorting(df: DataFrame, keys: Sequence[str], value_col: str, probs: Mappi
 
 def _by_ranking(df: DataFrame, keys: Sequence[str], value_col: str, probs: Mapping[str, float]) -> DataFrame:
     value = F.explode(value_col) if _holds_arrays(df, value_col) else F.col(value_col)
-    values = df.select(*keys, value.alias("_value")).dropna(subset="_value")
-    tally = values.groupBy(*keys, "_value").agg(F.count("*").alias("_n"))
+    # Null stays in the tally with a count of zero, so that a group without values keeps its row.
+    tally = df.select(*keys, value.alias("_value")).groupBy(*keys, "_value").agg(F.count("_value").alias("_n"))
     n = F.max("_n_total")
 
     def value_at(rank: Column) -> Column:

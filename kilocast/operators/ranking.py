@@ -34,15 +34,17 @@ def with_running_totals(df: DataFrame, keys: Sequence[str], order: str, amounts:
     ranged = materialize(df.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id()))
     sums = ranged.groupBy(*keys, "_range").agg(*[F.sum(name).alias(name) for name in amounts])
 
+    # As a struct, a key with null parts still equals itself in the join.
+    piece = F.struct(*keys, "_range").alias("_piece")
     whole_key = Window.partitionBy(*keys)
     earlier = whole_key.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(
-        *keys,
-        "_range",
+        piece,
         *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_so_far") for name in amounts],
         *[F.sum(name).over(whole_key).alias(f"{name}_total") for name in amounts],
     )
 
-    in_range = Window.partitionBy(*keys, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    shifted = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(in_range) for name in amounts}
-    return ranged.join(broadcast_if_small(materialize(offsets)), [*keys, "_range"]).withColumns(shifted).drop("_range")
+    in_piece = Window.partitionBy(*keys, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    shifted = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(in_piece) for name in amounts}
+    pieces = ranged.select("*", piece).join(broadcast_if_small(materialize(offsets)), "_piece")
+    return pieces.withColumns(shifted).drop("_piece", "_range")

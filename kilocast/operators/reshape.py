@@ -10,9 +10,14 @@ from kilocast.functions.calendar import calendar_features, date_parts
 from kilocast.functions.numeric import finite
 
 
-def finite_readings() -> Column:
-    """``h1..h24`` of a wide row as one array, with null for every value that isn't finite."""
-    return F.transform(F.expr(f"array({', '.join(HOUR_COLUMNS)})"), lambda value: finite(value))
+def raw_readings() -> Column:
+    """``h1..h24`` of a wide row as one array."""
+    return F.expr(f"array({', '.join(HOUR_COLUMNS)})")
+
+
+def finite_readings(array_col: str | None = None) -> Column:
+    """An array of readings, by default a wide row's, with null for every value that isn't finite."""
+    return F.transform(array_col or raw_readings(), finite)
 
 
 def unpivot_hours(df: DataFrame, id_cols: Sequence[str], value_name: str) -> DataFrame:

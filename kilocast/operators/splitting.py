@@ -10,45 +10,40 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilocast.columns import KEY, LABEL
-from kilocast.runtime import materialize
+from kilocast.runtime import materialize, materialize_columnar
 
 SEED = 42
 SPLITS = ("train", "val", "test")
 
-DIGEST_DIGITS = 32
-# Hex digits by which one pass narrows the search for a boundary: 4,096 counts per boundary.
-DIGITS_PER_PASS = 3
+DIGEST_BYTES = 16
 # Once a boundary's bucket has no more rows than this, its keys are fetched and the boundary is read off.
-MAX_BOUNDARY_ROWS = 20_000
-# Positions are numbered within at most 16^5 buckets.
-MAX_BUCKET_DIGITS = 5
+MAX_BOUNDARY_ROWS = 100_000
 
 
 def row_key(keys: Sequence[str] = KEY, seed: int = SEED) -> Column:
-    """The hexadecimal MD5 digest of ``seed|key|key|...``."""
-    return F.md5(F.concat_ws("|", F.lit(seed), *keys))
+    """The MD5 digest of ``seed|key|key|...`` as 16 bytes, which sort like its hexadecimal text."""
+    return F.unhex(F.md5(F.concat_ws("|", F.lit(seed), *keys)))
 
 
 def seeded_shuffle(df: DataFrame, keys: Sequence[str] = KEY, seed: int = SEED) -> DataFrame:
     """Add ``position``, from 0 without gaps, in the order of ``row_key`` and then of the keys.
 
-    Rows are numbered within buckets of digests and shifted by the sizes of the buckets before: one shuffle, and no
-    single sorted partition.
+    Rows are numbered within 256 or 65,536 buckets of digests and shifted by the sizes of the buckets before: one
+    shuffle, and no single sorted partition.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    digits = min(MAX_BUCKET_DIGITS, math.ceil(math.log(partitions, 16)) + 1)
-    keyed = df.withColumn("_row_key", row_key(keys, seed)).withColumn("_bucket", F.substring("_row_key", 1, digits))
-    sizes = dict(sorted(keyed.groupBy("_bucket").count().collect()))
+    n_bytes = 1 if int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= 256 else 2
+    keyed = df.withColumn("row_key", row_key(keys, seed))
+    sizes = _bucket_sizes(keyed, n_bytes)
     starts = list(itertools.accumulate(sizes.values(), initial=0))[:-1]
-    offsets = pa.table({"_bucket": pa.array(list(sizes), pa.string()), "_offset": pa.array(starts, pa.int64())})
-    place = F.count("*").over(
-        Window.partitionBy("_bucket").orderBy("_row_key", *keys).rowsBetween(Window.unboundedPreceding, 0)
+    offsets = pa.table({"_bucket": pa.array(list(sizes), pa.binary()), "_offset": pa.array(starts, pa.int64())})
+    numbered = keyed.withColumn("_bucket", _prefix(n_bytes)).withColumn(
+        "_place", F.row_number().over(Window.partitionBy("_bucket").orderBy("row_key", *keys))
     )
-    numbered = keyed.withColumn("_place", place).join(F.broadcast(df.sparkSession.createDataFrame(offsets)), "_bucket")
+    numbered = numbered.join(F.broadcast(df.sparkSession.createDataFrame(offsets)), "_bucket")
     return numbered.select(*df.columns, (F.col("_offset") + F.col("_place") - 1).alias("position"))
 
 
@@ -69,12 +64,12 @@ def split_train_val_test(
     The rows are materialized but never sorted or shuffled. Only the two rows at which validation and test begin are
     looked for; every other row learns its split by comparing itself with them.
     """
-    keyed = materialize(df.withColumn("row_key", row_key(keys, seed)))
-    order = ["row_key", *keys]
-    buckets = _bucket_sizes(keyed, DIGITS_PER_PASS)
+    keyed = materialize_columnar(df.withColumn("row_key", row_key(keys, seed)))
+    buckets = _bucket_sizes(keyed, 1)
     n = sum(buckets.values())
     n_train, n_val, _ = split_sizes(n, holdout, test_share)
-    first_rows = _rows_at(keyed.select(*order), buckets, {rank for rank in (n_train, n_train + n_val) if rank < n})
+    boundaries = {rank for rank in (n_train, n_train + n_val) if rank < n}
+    first_rows = _rows_at(keyed.select("row_key", *keys), buckets, boundaries)
 
     def precedes(rank: int) -> Column:
         if rank == n:
@@ -87,32 +82,37 @@ def split_train_val_test(
     return keyed.withColumn("split", split)
 
 
-def _bucket_sizes(keyed: DataFrame, digits: int) -> dict[str, int]:
-    return dict(sorted(keyed.groupBy(F.substring("row_key", 1, digits)).count().collect()))
+def _prefix(n_bytes: int) -> Column:
+    return F.substring("row_key", 1, n_bytes)
 
 
-def _rows_at(keyed: DataFrame, buckets: dict[str, int], ranks: set[int]) -> dict[int, Row]:
-    """The rows at these places in the sorted order, found by following ever longer digest prefixes."""
-    places = {rank: ("", rank) for rank in ranks}
-    digits = DIGITS_PER_PASS
-    while True:
+def _bucket_sizes(keyed: DataFrame, n_bytes: int) -> dict[bytes, int]:
+    return {bytes(prefix): size for prefix, size in sorted(keyed.groupBy(_prefix(n_bytes)).count().collect())}
+
+
+def _rows_at(keyed: DataFrame, buckets: dict[bytes, int], ranks: set[int]) -> dict[int, list]:
+    """The rows at these places in the sorted order. Each pass narrows the search by one more byte of the digest."""
+    places = {rank: (b"", rank) for rank in ranks}
+    for n_bytes in range(1, DIGEST_BYTES + 1):
         places = {rank: _narrow(buckets, *place) for rank, place in places.items()}
         prefixes = sorted({prefix for prefix, _ in places.values()})
-        keyed = keyed.where(F.substring("row_key", 1, digits).isin(prefixes))
+        keyed = keyed.where(_prefix(n_bytes).isin(prefixes))
         if all(buckets[prefix] <= MAX_BOUNDARY_ROWS for prefix in prefixes):
             break
-        if digits >= DIGEST_DIGITS:
-            raise ValueError("Many rows share one key; the keys of a split must identify a row.")
-        digits += DIGITS_PER_PASS
-        buckets = _bucket_sizes(keyed, digits)
-    rows = sorted(keyed.collect())
+        keyed = materialize(keyed)
+        buckets = _bucket_sizes(keyed, n_bytes + 1)
+    else:
+        raise ValueError("Many rows share one key; the keys of a split must identify a row.")
+
+    rows = keyed.toArrow().sort_by([(name, "ascending") for name in keyed.columns])
+    starts = dict(zip(prefixes, itertools.accumulate((buckets[prefix] for prefix in prefixes), initial=0)))
     return {
-        rank: [row for row in rows if row.row_key.startswith(prefix)][offset]
+        rank: [column[starts[prefix] + offset].as_py() for column in rows.columns]
         for rank, (prefix, offset) in places.items()
     }
 
 
-def _narrow(buckets: dict[str, int], prefix: str, offset: int) -> tuple[str, int]:
+def _narrow(buckets: dict[bytes, int], prefix: bytes, offset: int) -> tuple[bytes, int]:
     """From a place among the rows with ``prefix`` to the bucket that holds it and the place in that bucket."""
     for bucket, size in buckets.items():
         if bucket.startswith(prefix):

@@ -26,7 +26,7 @@ from kilocast.operators.quality import stage_counts
 from kilocast.operators.reshape import to_hours
 from kilocast.operators.splitting import only, split_train_val_test
 from kilocast.operators.stations import best_station, flag_strong
-from kilocast.runtime import concurrently, materialize, row_count, step
+from kilocast.runtime import concurrently, materialize, row_count, spread, step
 from kilocast.sources.tables import read_table
 
 # The week that is forecast unless a caller names another.
@@ -66,10 +66,14 @@ class History:
         """One row per series, with its quartiles and fences."""
         return exact_fences(self.learned_days, self.series.id_col)
 
+    def fenced(self, days: DataFrame) -> DataFrame:
+        """Any day rows of these series, with null in place of what lies outside this history's fences."""
+        return blank_outliers(days, self.fences, self.series.id_col)
+
     @step
     def clean(self) -> DataFrame:
-        """``days`` with null in place of the outliers."""
-        return blank_outliers(self.days, self.fences, self.series.id_col)
+        """``days`` without the outliers."""
+        return self.fenced(self.days)
 
     @step
     def hours(self) -> DataFrame:
@@ -132,7 +136,7 @@ class Preparation:
     def correlations(self) -> DataFrame:
         """Every zone-station pair that has a correlation."""
         load, temp = self.histories
-        return pair_correlation(blank_outliers(load.learned_days, load.fences, "zone_id"), temp.clean, tiling=self.tiling)
+        return pair_correlation(load.fenced(load.learned_days), temp.clean, tiling=self.tiling)
 
     @step
     def best_stations(self) -> DataFrame:
@@ -147,7 +151,8 @@ class Preparation:
     @step
     def modelling(self) -> DataFrame:
         """Each clean zone-hour with its station's temperature. Weak zones are modelled like the others."""
-        return modelling_rows(self.load.clean, self.best_stations, self.temp.clean)
+        load, temp = self.histories
+        return modelling_rows(load.fenced(spread(load.days)), self.best_stations, temp.clean)
 
     @step
     def split(self) -> DataFrame:

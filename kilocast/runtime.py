@@ -51,6 +51,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_columnar(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, as Parquet: slower to write, but far smaller, and later passes read only their columns."""
+    path = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread(materialized: DataFrame) -> DataFrame:
+    """The rows in one partition per core, ahead of work that multiplies them.
+
+    Adaptive execution sizes partitions by their bytes. That is left alone if it fills the cores anyway, or if it
+    found so little data that one partition holds it.
+    """
+    cores = materialized.sparkSession.sparkContext.defaultParallelism
+    return materialized.repartition(cores) if 1 < materialized.rdd.getNumPartitions() < cores else materialized
+
+
 def row_count(df: DataFrame) -> int:
     """``df.count()``, remembered for as long as ``df`` lives, so that repeated size checks cost one job."""
     if df not in _row_counts:

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A job has more generated classes than the default cache of 100 holds, and loops and streams reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams and loops checkpoint often; Spark drops each checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilocast.models.pipeline import forecast
+from kilocast.operators.deliveries import rejected
 from kilocast.operators.features import request_features
-from kilocast.runtime import concurrently
+from kilocast.runtime import concurrently, materialize
 from kilocast.sources.store import read_if_written
 from kilocast.sources.tables import ZONE_HOUR_COLUMNS, ddl
 from kilocast.streaming.base import StreamingJob
@@ -34,10 +35,12 @@ class RequestScoring(StreamingJob):
         return cls(spark, folder, lambda: model)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        requests, usable = request_features(batch), F.col("reason").isNull()
+        requests = request_features(batch)
+        scored = materialize(forecast(self._current_model(), requests, [*batch.columns, "reason"]))
+        fault = F.coalesce("reason", F.when(F.col("predicted_load").isNull(), "untrained_model"))
         outputs = {
-            "answers": forecast(self._current_model(), requests.where(usable), list(self.COLUMNS)[:-1]),
-            "quarantine": requests.where(~usable).drop("dayofweek"),
+            "answers": scored.where(fault.isNull()).select(*self.COLUMNS),
+            "quarantine": rejected(scored, fault).drop("predicted_load"),
         }
         concurrently(self.spark, [partial(self._append, name, rows, batch_id) for name, rows in outputs.items()])
 
