@@ -16,7 +16,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
 
     def command(name: str, job: ModuleType, histories: bool = True) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=job.__doc__, description=job.__doc__, argument_default=argparse.SUPPRESS)
+        options = commands.add_parser(name, help=job.__doc__, argument_default=argparse.SUPPRESS)
         options.set_defaults(job=job)
         if histories:
             options.add_argument("--load", dest="load_path", required=True, help="load history, CSV or *.parquet")

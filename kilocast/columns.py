@@ -26,12 +26,13 @@ LABEL = "load"
 
 @dataclass(frozen=True)
 class Series:
-    """A family of hourly series: its name in reports, what identifies one series, and what it measures."""
+    """A family of hourly series: its name in reports, its history table, and its id and value columns."""
 
     source: str
+    table: str
     id_col: str
     value_col: str
 
 
-LOAD = Series("load", "zone_id", "load")
-TEMP = Series("temp", "station_id", "temp")
+LOAD = Series("load", "load_history", "zone_id", "load")
+TEMP = Series("temp", "temp_history", "station_id", "temp")

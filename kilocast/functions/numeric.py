@@ -1,6 +1,8 @@
-"""Missing values. Null, NaN and infinity all become null on entry, so later steps know only one kind."""
+"""Numbers that may be missing. NaN and infinity become null on entry, so later steps know only one kind of gap."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INFINITY = float("inf")
@@ -16,6 +18,16 @@ def finite(value: Column | str) -> Column:
     return F.when(F.abs(value) < INFINITY, as_column(value))
 
 
+def drop_undefined(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Drop the rows in which one of these measures is null or NaN."""
+    return df.dropna(subset=list(cols))
+
+
+def missing_values(length: Column) -> Column:
+    """An array of ``length`` nulls."""
+    return F.array_repeat(F.lit(None).cast("double"), length.cast("int"))
+
+
 def array_mean(values: Column) -> Column:
     """The mean of an array of numbers; null if it is empty."""
     return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.array_size(values))

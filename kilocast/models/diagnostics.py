@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilocast.columns import FEATURES, KEY, LABEL
@@ -42,7 +42,7 @@ def permutation_importance(
     circle = Window.partitionBy("_bucket").orderBy("_seat")
     dealt = seated.withColumn("_other", F.coalesce(F.lead("_own").over(circle), F.first("_own").over(circle)))
 
-    def variant(swapped: str | None):
+    def variant(swapped: str | None) -> Column:
         values = [F.col("_other" if name == swapped else "_own")[name].alias(name) for name in features]
         return F.struct(F.lit(swapped).cast("string").alias("feature"), *values)
 

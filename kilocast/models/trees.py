@@ -91,7 +91,10 @@ class Splits:
 
 
 def encode(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Give each distinct value of each feature a histogram slot: the slots' features and values, and the rows' slots."""
+    """Give each distinct value of each feature a histogram slot, sorted by feature and value.
+
+    Returns the slots' features, the slots' values, and for each feature the slot of every row.
+    """
     codes, values = zip(*(pd.factorize(column, sort=True) for column in columns))
     widths = np.array([len(distinct) for distinct in values])
     first_slots = np.cumsum(widths) - widths

@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilocast.columns import KEY, LABEL
 from kilocast.functions.errors import r_squared, residual_errors
-from kilocast.operators.correlation import drop_undefined
+from kilocast.functions.numeric import drop_undefined
 from kilocast.operators.ranking import first_rows
 from kilocast.operators.splitting import SPLITS, only
 from kilocast.runtime import materialize
@@ -22,7 +22,9 @@ def attach_actuals(predictions: DataFrame, rows: DataFrame, on: Sequence[str] =
     return predictions.join(rows.select(*on, F.col(label).alias("y_true")), list(on))
 
 
-def r2_score(df: DataFrame, y_true: str = "y_true", y_pred: str = "y_pred", by: Sequence[str] = ("split",)) -> DataFrame:
+def r2_score(
+    df: DataFrame, y_true: str = "y_true", y_pred: str = "y_pred", by: Sequence[str] = ("split",)
+) -> DataFrame:
     """``n_rows`` and ``r2`` of each group."""
     return df.groupBy(*by).agg(F.count("*").alias("n_rows"), r_squared(y_true, y_pred).alias("r2"))
 
@@ -56,11 +58,12 @@ def compare_models(named_predictions: Mapping[str, DataFrame], baseline: str) ->
     ]
     predictions = materialize(reduce(DataFrame.unionByName, labelled))
 
-    def of_split(measure: str, split: str):
+    def of_split(measure: str, split: str) -> Column:
         return F.max(F.when(F.col("split") == split, F.col(measure)))
 
     scores = r2_score(predictions, by=["model", "split"]).groupBy("model").agg(
         *[F.coalesce(of_split("n_rows", split), F.lit(0)).alias(f"n_{split}") for split in SPLITS],
         *[of_split("r2", split).alias(f"r2_{split}") for split in SPLITS],
     )
-    return scores.join(worst_error_reduction(residual_errors(only(predictions, "test")), "model", baseline), "model", "left")
+    worst = worst_error_reduction(residual_errors(only(predictions, "test")), "model", baseline)
+    return scores.join(worst, "model", "left")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilocast.columns import TIME
+from kilocast.functions.numeric import missing_values
 from kilocast.operators.joins import broadcast_if_small, look_up
 from kilocast.operators.ranking import with_running_totals
 from kilocast.runtime import materialize, row_count
@@ -68,11 +69,6 @@ def pivot_series(df: DataFrame, id_col: str, value_col: str, ids: DataFrame | No
     return hours.withColumn("values", F.concat("values", missing_values(width - F.array_size("values"))))
 
 
-def missing_values(length: Column) -> Column:
-    """An array of ``length`` nulls."""
-    return F.array_repeat(F.lit(None).cast("double"), length.cast("int"))
-
-
 def _lay_out(pieces: Column, start: Column, overlap_message: str) -> Column:
     """Join sorted (position, values) pieces into one array that begins at ``start``, with nulls in the gaps."""
 

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilocast.columns import HOURS_PER_DAY
+from kilocast.functions.numeric import drop_undefined
 
 # Day rows per tile, at about 200 bytes each.
 MAX_STATION_DAYS = 20_000
@@ -106,11 +107,11 @@ def correlations_from_moments(moments: DataFrame, by: Sequence[str] = ()) -> Dat
     """Merge the moments of each pair around their common means, and keep the pairs where both sides vary."""
     pair = ["zone_id", *by, "station_id"]
     whole_pair = Window.partitionBy(*pair)
-    n = F.col("n")
-    offsets = {
-        f"d{side}": F.col(f"mean_{side}") - F.sum(n * F.col(f"mean_{side}")).over(whole_pair) / F.sum(n).over(whole_pair)
-        for side in "xy"
-    }
+
+    def offset(mean: str) -> Column:
+        return F.col(mean) - F.sum(F.col("n") * F.col(mean)).over(whole_pair) / F.sum("n").over(whole_pair)
+
+    offsets = {"dx": offset("mean_x"), "dy": offset("mean_y")}
     # One shuffle by zone serves this merge and the choice of a station that usually follows.
     merged = moments.repartition("zone_id", *by).withColumns(offsets).groupBy(*pair).agg(
         F.expr("cast(round(sum(n)) AS long) AS n_hours"),
@@ -122,11 +123,6 @@ def correlations_from_moments(moments: DataFrame, by: Sequence[str] = ()) -> Dat
     return drop_undefined(merged.select(*pair, "n_hours", corr.alias("corr"), F.abs(corr).alias("abs_corr")), ["corr"])
 
 
-def drop_undefined(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop the rows in which one of these measures is null or NaN."""
-    return df.dropna(subset=list(cols))
-
-
 def _tile_moments(
     loads: pa.Table, temps: pa.Table, groups: Sequence[str], blend_col: str | None, sample_hours: int | None
 ) -> pa.Table:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from kilocast.columns import DAY, HOUR_COLUMNS, HOURS_PER_DAY, KEY
 from kilocast.functions.calendar import real_date
 from kilocast.functions.numeric import finite
+from kilocast.operators.joins import look_up
 from kilocast.operators.ranking import greatest_row
 from kilocast.operators.reshape import finite_readings, raw_readings
+from kilocast.runtime import materialize
 
 # Of two versions of a row, the one that sorts last by these columns is the current one.
 DELIVERY_ORDER = ("received_at", "delivery_id")
@@ -71,16 +73,23 @@ def current_predictions(forecasts: DataFrame, by: Sequence[str] = ()) -> DataFra
 
 
 def repeated_days(history: DataFrame, id_cols: Sequence[str]) -> DataFrame:
-    """Series-days with several rows, and on how many hours those rows hold different finite values."""
-    values = [f"if(abs({label}) < double('inf'), {label}, null)" for label in HOUR_COLUMNS]
-    conflicts = " + ".join(f"if(min({value}) < max({value}), 1, 0)" for value in values)
-    days = accepted(history, day_fault(*id_cols)).groupBy(*id_cols, *DAY)
-    return days.agg(
+    """Series-days with several rows, and on how many hours those rows hold different finite values.
+
+    The days are found from the key columns alone, so only their few rows have their readings compared.
+    """
+    day, placed = [*id_cols, *DAY], accepted(history, day_fault(*id_cols))
+    counts = placed.groupBy(*day).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("delivery_id").alias("n_deliveries"),
-        F.expr(conflicts).alias("n_conflict_hours"),
-        F.max_by("delivery_id", F.struct(*DELIVERY_ORDER)).alias("latest_delivery_id"),
-    ).where(F.col("n_rows") > 1)
+        F.max("received_at").alias("_latest"),
+    )
+    repeated = materialize(counts.where(F.col("n_rows") > 1))
+    rows = look_up(placed, repeated, day, ["n_rows", "n_deliveries", "_latest"])
+    values = [f"if(abs({label}) < double('inf'), {label}, null)" for label in HOUR_COLUMNS]
+    return rows.groupBy(*day, "n_rows", "n_deliveries").agg(
+        F.expr(" + ".join(f"if(min({value}) < max({value}), 1, 0)" for value in values)).alias("n_conflict_hours"),
+        F.max(F.when(F.col("received_at") == F.col("_latest"), F.col("delivery_id"))).alias("latest_delivery_id"),
+    )
 
 
 def apply_readings(stored: DataFrame, readings: DataFrame) -> DataFrame:

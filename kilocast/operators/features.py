@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilocast.columns import FEATURES, KEY, LABEL
+from kilocast.columns import FEATURES, HOURS_PER_DAY, KEY, LABEL
 from kilocast.functions.calendar import real_date
+from kilocast.functions.numeric import missing_values
 from kilocast.operators.deliveries import message_fault
 from kilocast.operators.joins import broadcast_if_small, look_up
 from kilocast.operators.reshape import to_hours
@@ -16,8 +17,8 @@ MODELLING_COLUMNS = (*KEY, "date", "dayofweek", "station_id", "temperature", LAB
 
 
 def attach_station(load: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Add each zone's ``station_id`` to day rows or hourly rows. Rows of unmapped zones are dropped."""
-    return look_up(load, mapping, ["zone_id"], ["station_id"])
+    """Add each zone's ``station_id`` to current day rows or hourly rows. Rows of unmapped zones are dropped."""
+    return load.join(broadcast_if_small(mapping, "zone_id", "station_id"), "zone_id")
 
 
 def attach_weather(df: DataFrame, temp_days: DataFrame, how: str = "inner") -> DataFrame:
@@ -61,7 +62,7 @@ def forecast_grid(mapping: DataFrame, temp_days: DataFrame, start: dt.date, n_da
     """The features of every mapped zone for every hour of a period. ``temperature`` is null where there is none."""
     dates = F.explode(F.sequence(F.lit(start), F.lit(start + dt.timedelta(days=n_days - 1)))).alias("date")
     days = attach_weather(mapping.select("zone_id", "station_id", dates), temp_days, "left")
-    no_weather = F.expr("array_repeat(cast(null AS double), 24)")
+    no_weather = missing_values(F.lit(HOURS_PER_DAY))
     days = days.withColumn("readings", F.coalesce("temperatures", no_weather)).drop("temperatures")
     return to_hours(days, "temperature", keep_missing=True)
 

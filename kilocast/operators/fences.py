@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilocast.functions.numeric import finite
-from kilocast.operators.joins import look_up
+from kilocast.operators.joins import broadcast_if_small, look_up
 from kilocast.operators.quantiles import exact_quantiles, sorted_values, split_by_size
 from kilocast.runtime import materialize
 
@@ -56,8 +56,8 @@ def iqr_filter(df: DataFrame, group_col: str, value_col: str, k: float = FENCE_W
 
 
 def blank_outliers(days: DataFrame, fences: DataFrame, id_col: str) -> DataFrame:
-    """Day rows with null in place of each reading outside its series' fences. Series without fences are dropped."""
-    fenced = look_up(days, fences, [id_col], FENCES)
+    """Current day rows with null for each reading outside its series' fences. Series without fences are dropped."""
+    fenced = days.join(broadcast_if_small(fences, id_col, *FENCES), id_col)
     kept = F.transform("readings", lambda value: F.when(is_inside(value), value))
     return fenced.withColumn("readings", kept).drop(*FENCES)
 

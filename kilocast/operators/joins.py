@@ -11,7 +11,9 @@ from kilocast.runtime import materialize, row_count
 # The widest lookup rows are day rows of about 250 bytes, so a broadcast stays near 100 MB at most.
 MAX_BROADCAST_ROWS = 400_000
 
-# A key that isn't among this many most frequent ones holds less than a thousandth of the rows.
+# A key is hot if it has more rows than a task should get and is among the most frequent ones. Any key beyond
+# those holds less than a thousandth of all rows.
+HOT_KEY_ROWS = 500_000
 HOT_KEYS = 1_000
 
 
@@ -38,17 +40,22 @@ def look_up(
 ) -> DataFrame:
     """Join ``columns`` of ``table`` onto ``rows``, however many of the rows share one key.
 
-    A small table is broadcast. Of a large one only the entries for the most frequent keys are, so the rows with
-    those keys stay where they are, and the evenly spread remainder goes through a shuffle.
+    A small table is broadcast. Of a large one only the entries for hot keys are, so the rows with those keys stay
+    where they are, and the evenly spread remainder goes through a shuffle. Finding the hot keys costs a pass, which
+    rows that are already one per series and time can save: the calendar limits how many of them share a series.
     """
     keys = list(keys)
     entries = table.select(*keys, *columns)
     if row_count(table) <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(entries), keys, how)
 
-    frequent = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
-    hot = F.broadcast(materialize(frequent.select(F.struct(*keys).alias("_hot_key"))))
-    is_hot = F.struct(*keys) == F.col("_hot_key")
-    hot_entries = broadcast_if_small(materialize(entries.join(hot, is_hot, "left_semi")))
-    hot_rows = rows.join(hot, is_hot, "left_semi").join(hot_entries, keys, how)
-    return hot_rows.unionByName(rows.join(hot, is_hot, "left_anti").join(entries, keys, how))
+    counts = rows.groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS)
+    hot = materialize(counts.orderBy(F.desc("count"), *keys).limit(HOT_KEYS).select(F.struct(*keys).alias("_hot_key")))
+    if hot.isEmpty():
+        return rows.join(entries, keys, how)
+
+    def having(df: DataFrame, hot_keys: bool) -> DataFrame:
+        return df.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left_semi" if hot_keys else "left_anti")
+
+    hot_rows = having(rows, True).join(broadcast_if_small(materialize(having(entries, True))), keys, how)
+    return hot_rows.unionByName(having(rows, False).join(entries, keys, how))

@@ -53,7 +53,8 @@ def reading_gaps(days: DataFrame, id_col: str) -> DataFrame:
     in_year = Window.partitionBy(id_col, "_year").orderBy("_at")
     inner = edges.withColumn("_before", F.lag("_at").over(in_year)).where("_opens").select(id_col, "_before", "_at")
     years = edges.groupBy(id_col, "_year").agg(F.min("_at").alias("_at"), F.max("_at").alias("_last"))
-    outer = years.select(id_col, F.lag("_last").over(Window.partitionBy(id_col).orderBy("_year")).alias("_before"), "_at")
+    by_year = Window.partitionBy(id_col).orderBy("_year")
+    outer = years.select(id_col, F.lag("_last").over(by_year).alias("_before"), "_at")
 
     first, last = F.col("_before") + 1, F.col("_at") - 1
     names = (id_col, "start_date", "start_hour", "end_date", "end_hour", "n_hours")

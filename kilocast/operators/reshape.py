@@ -22,9 +22,9 @@ def finite_readings(array_col: str | None = None) -> Column:
 
 def unpivot_hours(df: DataFrame, id_cols: Sequence[str], value_name: str) -> DataFrame:
     """Turn each wide row into 24 rows of ``hour_label``, ``hour`` and value. Missing values stay, as null."""
-    triples = ", ".join(f"'{label}', {hour}, {label}" for hour, label in enumerate(HOUR_COLUMNS, start=1))
-    hours = df.select(*id_cols, F.expr(f"stack({HOURS_PER_DAY}, {triples})").alias("hour_label", "hour", value_name))
-    return hours.withColumn(value_name, finite(value_name))
+    slots = df.select(*id_cols, F.posexplode(raw_readings()).alias("_slot", value_name))
+    label = F.get(F.lit(list(HOUR_COLUMNS)), F.col("_slot")).alias("hour_label")
+    return slots.select(*id_cols, label, (F.col("_slot") + 1).alias("hour"), finite(value_name).alias(value_name))
 
 
 def to_hours(days: DataFrame, value_name: str, keep_missing: bool = False) -> DataFrame:

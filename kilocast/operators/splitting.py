@@ -36,13 +36,11 @@ def seeded_shuffle(df: DataFrame, keys: Sequence[str] = KEY, seed: int = SEED) -
     shuffle, and no single sorted partition.
     """
     n_bytes = 1 if int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= 256 else 2
-    keyed = df.withColumn("row_key", row_key(keys, seed))
-    sizes = _bucket_sizes(keyed, n_bytes)
+    keyed = df.withColumn("row_key", row_key(keys, seed)).withColumn("_bucket", _prefix(n_bytes))
+    sizes = _bucket_sizes(keyed)
     starts = list(itertools.accumulate(sizes.values(), initial=0))[:-1]
     offsets = pa.table({"_bucket": pa.array(list(sizes), pa.binary()), "_offset": pa.array(starts, pa.int64())})
-    numbered = keyed.withColumn("_bucket", _prefix(n_bytes)).withColumn(
-        "_place", F.row_number().over(Window.partitionBy("_bucket").orderBy("row_key", *keys))
-    )
+    numbered = keyed.withColumn("_place", F.row_number().over(Window.partitionBy("_bucket").orderBy("row_key", *keys)))
     numbered = numbered.join(F.broadcast(df.sparkSession.createDataFrame(offsets)), "_bucket")
     return numbered.select(*df.columns, (F.col("_offset") + F.col("_place") - 1).alias("position"))
 
@@ -61,55 +59,56 @@ def split_train_val_test(
 ) -> DataFrame:
     """Add ``row_key`` and ``split``, with exactly the sizes of ``split_sizes``. ``keys`` must identify a row.
 
-    The rows are materialized but never sorted or shuffled. Only the two rows at which validation and test begin are
-    looked for; every other row learns its split by comparing itself with them.
+    The rows are materialized with the first byte of their digest, but never sorted or shuffled. Only the two rows at
+    which validation and test begin are looked for. That byte then places nearly every row before or after them, and
+    the whole digest is computed again just for the rest, or if ``row_key`` is read.
     """
-    keyed = materialize_columnar(df.withColumn("row_key", row_key(keys, seed)))
-    buckets = _bucket_sizes(keyed, 1)
+    stored = materialize_columnar(df.withColumn("_bucket", _prefix(1, row_key(keys, seed))))
+    keyed = stored.withColumn("row_key", row_key(keys, seed))
+    buckets = _bucket_sizes(keyed)
     n = sum(buckets.values())
     n_train, n_val, _ = split_sizes(n, holdout, test_share)
     boundaries = {rank for rank in (n_train, n_train + n_val) if rank < n}
-    first_rows = _rows_at(keyed.select("row_key", *keys), buckets, boundaries)
+    order = ["_bucket", "row_key", *keys]
+    first_rows = _rows_at(keyed.select(*order), buckets, boundaries)
 
     def precedes(rank: int) -> Column:
         if rank == n:
             return F.lit(True)
-        digest, *key_values = first_rows[rank]
-        by_key = F.struct(*keys) < F.struct(*[F.lit(value).alias(name) for name, value in zip(keys, key_values)])
-        return F.when(F.col("row_key") == digest, by_key).otherwise(F.col("row_key") < digest)
+        boundary = {name: F.lit(first_rows[rank][name]).alias(name) for name in order[1:]}
+        bucket = _prefix(1, boundary["row_key"])
+        in_full = F.struct(*boundary) < F.struct(*boundary.values())
+        return F.when(F.col("_bucket") == bucket, in_full).otherwise(F.col("_bucket") < bucket)
 
     split = F.when(precedes(n_train), "train").when(precedes(n_train + n_val), "val").otherwise("test")
-    return keyed.withColumn("split", split)
+    return keyed.withColumn("split", split).drop("_bucket")
 
 
-def _prefix(n_bytes: int) -> Column:
-    return F.substring("row_key", 1, n_bytes)
+def _prefix(n_bytes: int, digest: Column | str = "row_key") -> Column:
+    return F.substring(digest, 1, n_bytes)
 
 
-def _bucket_sizes(keyed: DataFrame, n_bytes: int) -> dict[bytes, int]:
-    return {bytes(prefix): size for prefix, size in sorted(keyed.groupBy(_prefix(n_bytes)).count().collect())}
+def _bucket_sizes(keyed: DataFrame) -> dict[bytes, int]:
+    return {bytes(prefix): size for prefix, size in sorted(keyed.groupBy("_bucket").count().collect())}
 
 
-def _rows_at(keyed: DataFrame, buckets: dict[bytes, int], ranks: set[int]) -> dict[int, list]:
+def _rows_at(keyed: DataFrame, buckets: dict[bytes, int], ranks: set[int]) -> dict[int, dict]:
     """The rows at these places in the sorted order. Each pass narrows the search by one more byte of the digest."""
     places = {rank: (b"", rank) for rank in ranks}
     for n_bytes in range(1, DIGEST_BYTES + 1):
         places = {rank: _narrow(buckets, *place) for rank, place in places.items()}
         prefixes = sorted({prefix for prefix, _ in places.values()})
-        keyed = keyed.where(_prefix(n_bytes).isin(prefixes))
+        keyed = keyed.where(F.col("_bucket").isin(prefixes))
         if all(buckets[prefix] <= MAX_BOUNDARY_ROWS for prefix in prefixes):
             break
-        keyed = materialize(keyed)
-        buckets = _bucket_sizes(keyed, n_bytes + 1)
+        keyed = materialize(keyed.withColumn("_bucket", _prefix(n_bytes + 1)))
+        buckets = _bucket_sizes(keyed)
     else:
         raise ValueError("Many rows share one key; the keys of a split must identify a row.")
 
     rows = keyed.toArrow().sort_by([(name, "ascending") for name in keyed.columns])
     starts = dict(zip(prefixes, itertools.accumulate((buckets[prefix] for prefix in prefixes), initial=0)))
-    return {
-        rank: [column[starts[prefix] + offset].as_py() for column in rows.columns]
-        for rank, (prefix, offset) in places.items()
-    }
+    return {rank: rows.slice(starts[prefix] + offset, 1).to_pylist()[0] for rank, (prefix, offset) in places.items()}
 
 
 def _narrow(buckets: dict[bytes, int], prefix: bytes, offset: int) -> tuple[bytes, int]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilocast.operators.correlation import Tiling, pair_correlation
-from kilocast.operators.joins import look_up
+from kilocast.operators.joins import broadcast_if_small
 from kilocast.operators.quantiles import overall_quantiles
 from kilocast.operators.ranking import greatest_row
 from kilocast.runtime import materialize, row_count
@@ -54,7 +54,11 @@ def weak_zones(mapping: DataFrame) -> DataFrame:
 
 
 def blend_stations(
-    load_days: DataFrame, temp_days: DataFrame, mapping: DataFrame, min_gain: float = 0.001, tiling: Tiling | None = None
+    load_days: DataFrame,
+    temp_days: DataFrame,
+    mapping: DataFrame,
+    min_gain: float = 0.001,
+    tiling: Tiling | None = None,
 ) -> DataFrame:
     """Grow each zone's set of stations greedily while the correlation with their mean temperature improves.
 
@@ -66,7 +70,7 @@ def blend_stations(
     growing = mapping.withColumns({"step": F.lit(1), "members": F.array("station_id")})
     steps = growing.select(*columns)
     while row_count(growing):
-        days = look_up(load_days, growing, ["zone_id"], ["members"])
+        days = load_days.join(broadcast_if_small(growing, "zone_id", "members"), "zone_id")
         best = best_station(pair_correlation(days, temp_days, tiling=tiling, blend_col="members"))
         before = growing.select("zone_id", "step", "members", F.col("abs_corr").alias("_before"))
         improved = best.join(before, "zone_id").where(F.col("abs_corr") - F.col("_before") >= min_gain)

@@ -69,7 +69,8 @@ def screen_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct = history.dropDuplicates(["delivery_id"])
     sent = materialize(distinct.select("delivery_id", "zone_id", reshape.finite_readings().alias("readings")))
     judged = fences.count_outliers(sent, fences.exact_fences(sent, "zone_id"), "zone_id")
-    return judged.where("max_excess > 0").select("delivery_id", "zone_id", "n_readings", "n_low", "n_high", "max_excess")
+    columns = ["delivery_id", "zone_id", "n_readings", "n_low", "n_high", "max_excess"]
+    return judged.where(F.col("max_excess") > 0).select(*columns)
 
 
 def iterated_fences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from kilocast.columns import KEY, LOAD
 from kilocast.functions.errors import percentage_errors, r_squared, residual_errors, with_errors
+from kilocast.functions.numeric import drop_undefined
 from kilocast.operators import accuracy, deliveries
-from kilocast.operators.correlation import drop_undefined
 from kilocast.operators.joins import look_up
 from kilocast.operators.reshape import to_hours
 from kilocast.preparation import History, Preparation
@@ -53,7 +53,9 @@ def zone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecaster's overall accuracy, and how far it cuts the worst errors of plain persistence."""
     errors = materialize(forecast_errors(spark, data_dir).select(*BY, "y_true", "y_pred", "abs_error"))
-    scores = errors.groupBy(*BY).agg(F.count("*").alias("n_rows"), r_squared().alias("r2"), F.avg("abs_error").alias("mae"))
+    scores = errors.groupBy(*BY).agg(
+        F.count("*").alias("n_rows"), r_squared().alias("r2"), F.avg("abs_error").alias("mae")
+    )
     return scores.join(accuracy.worst_error_reduction(errors, "forecaster", BASELINE_FORECASTER), "forecaster")
 
 
@@ -95,7 +97,8 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outside predictions beside the feed's loads, which are true also where the history has only placeholders."""
     predictions = deliveries.current_predictions(read_table(spark, data_dir, "outside_forecasts"), BY)
-    matched = accuracy.attach_actuals(predictions, deliveries.current_readings(read_table(spark, data_dir, "load_feed")))
+    readings = deliveries.current_readings(read_table(spark, data_dir, "load_feed"))
+    matched = accuracy.attach_actuals(predictions, readings)
     return matched.select(*BY, *KEY, "y_true", F.col("predicted_load").alias("y_pred"))
 
 

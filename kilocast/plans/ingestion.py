@@ -24,7 +24,7 @@ def by_source(df: DataFrame, series: Series) -> DataFrame:
 def quarantine_history(history: DataFrame, series: Series, output_dir: str) -> DataFrame:
     """Store the deliveries that lack a key or a real date, in full and with their reason."""
     faulty = deliveries.rejected(history, deliveries.day_fault(series.id_col))
-    return write_table(faulty, f"{output_dir}/quarantine/{series.source}_history")
+    return write_table(faulty, f"{output_dir}/quarantine/{series.table}")
 
 
 def repeated_series_days(load: DataFrame, temp: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def validate_histories(spark: SparkSession, data_dir: str, output_dir: str | Non
     output_dir = output_dir or scratch_folder(spark, "validation")
 
     def faults(series: Series) -> DataFrame:
-        stored = quarantine_history(read_table(spark, data_dir, f"{series.source}_history"), series, output_dir)
+        stored = quarantine_history(read_table(spark, data_dir, series.table), series, output_dir)
         n_readings = F.array_size(F.array_compact(reshape.finite_readings())).alias("n_readings")
         return by_source(stored, series).select("source", "delivery_id", "series_id", "reason", n_readings)
 
@@ -47,7 +47,7 @@ def validate_histories(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def duplicate_series_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series-days that arrived more than once. Those without conflicting hours are harmless copies."""
-    return repeated_series_days(read_table(spark, data_dir, "load_history"), read_table(spark, data_dir, "temp_history"))
+    return repeated_series_days(read_table(spark, data_dir, LOAD.table), read_table(spark, data_dir, TEMP.table))
 
 
 def delivered_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from kilocast.columns import LOAD
 from kilocast.plans.boosting import save_boosted_model
 from kilocast.preparation import History, Preparation
 from kilocast.runtime import scratch_folder
-from kilocast.sources.store import once
+from kilocast.sources.files import once
 from kilocast.sources.tables import stream_table
 from kilocast.streaming.accuracy import ForecastAccuracy, loads_and_predictions
 from kilocast.streaming.feed import DailyLoad, FenceAlerts, ModellingRows, StationDrift

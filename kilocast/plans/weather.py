@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kilocast.columns import KEY, LOAD, MONTH, TEMP, TIME
 from kilocast.functions.calendar import date_parts
+from kilocast.functions.numeric import missing_values
 from kilocast.operators import alignment, correlation, deliveries, features, stations
 from kilocast.plans.ingestion import by_source
 from kilocast.preparation import FORECAST_START, History, Preparation
@@ -122,5 +123,5 @@ def pivot_series(spark: SparkSession, data_dir: str, output_dir: str | None = No
     calls = [partial(matrix, prepared.load, "loads"), partial(matrix, prepared.temp, "temps")]
     (loads, n_zones), (temps, n_stations) = concurrently(spark, calls)
     widths = {"loads": n_zones, "temps": n_stations}
-    filled = {name: F.coalesce(name, alignment.missing_values(F.lit(width))) for name, width in widths.items()}
+    filled = {name: F.coalesce(name, missing_values(F.lit(width))) for name, width in widths.items()}
     return loads.join(temps, list(TIME), "full").withColumns(filled)

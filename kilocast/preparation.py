@@ -48,7 +48,7 @@ class History:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, series: Series, before: dt.date | None = None) -> "History":
         """A data folder's ``load_history`` or ``temp_history``."""
-        return cls(series, read_table(spark, data_dir, f"{series.source}_history"), before)
+        return cls(series, read_table(spark, data_dir, series.table), before)
 
     @step
     def days(self) -> DataFrame:
@@ -110,7 +110,11 @@ class Preparation:
 
     @classmethod
     def read(
-        cls, spark: SparkSession, data_dir: str, loads_before: dt.date | None = None, temps_before: dt.date | None = None
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        loads_before: dt.date | None = None,
+        temps_before: dt.date | None = None,
     ) -> "Preparation":
         """From a data folder's two histories."""
         read = partial(History.read, spark, data_dir)
@@ -190,4 +194,6 @@ class Preparation:
             frames[f"raw_{source}"] = history.raw
             frames[f"long_{source}"] = to_hours(history.days, value_col, keep_missing=True)
             frames[f"clean_{source}"] = history.hours
-        return stage_counts({**frames, "modelling": self.modelling, "forecast": filter_period(self.modelling, year, month)})
+        frames["modelling"] = self.modelling
+        frames["forecast"] = filter_period(self.modelling, year, month)
+        return stage_counts(frames)

@@ -8,32 +8,25 @@ from pyspark.sql.types import StructType
 
 from kilocast.operators.ranking import greatest_row
 from kilocast.runtime import materialize
+from kilocast.sources.files import Files, once, replacing
 
 Partition = tuple[int, ...]
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` in place of the earlier table, and return what was written."""
-    df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    replacing(df, path).parquet(path, partitionBy=list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet table at ``path``, or no rows if nothing was written there yet."""
     columns = StructType.fromDDL(schema)
-    if not _Files(spark, path).exists(path):
+    if not Files(spark, path).exists(path):
         return _no_rows(spark, columns)
     return spark.read.schema(columns).parquet(path).select(*columns.names)
 
 
-def once(spark: SparkSession, marker: str, action: Callable[[], object]) -> None:
-    """Run ``action`` unless the file ``marker`` says that an earlier run completed it."""
-    files = _Files(spark, marker)
-    if not files.exists(marker):
-        action()
-        files.write(marker, b"")
-
-
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
@@ -48,7 +41,7 @@ class DatedTable:
         self._spark, self._path, self._partition_by = spark, path, list(partition_by)
         self._schema = StructType.fromDDL(schema)
         self._staged, self._flag = f"{path}.staged", f"{path}.publishing"
-        self._files = _Files(spark, path)
+        self._files = Files(spark, path)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions in which ``rows`` belong. The calendar bounds their number."""
@@ -73,7 +66,7 @@ class DatedTable:
         if stored:
             rows = materialize(rows)
             for emptied in set(stored) - set(map(self._folder, self.partitions_of(rows))):
-                rows.drop(*self._partition_by).limit(0).write.parquet(emptied, mode="overwrite")
+                write_table(rows.drop(*self._partition_by).limit(0), emptied)
         self._write(rows, "overwrite")
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[Partition]:
@@ -88,7 +81,7 @@ class DatedTable:
         partitions = self.partitions_of(rows)
         merged = combine(self.read(partitions), rows).select(*self._schema.names)
         if self._existing(partitions):
-            merged.write.parquet(self._staged, mode="overwrite")
+            write_table(merged, self._staged)
             self._files.write(self._flag, b"1")
             self._publish_staged()
         elif partitions:
@@ -97,7 +90,8 @@ class DatedTable:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Partition]:
         """Merge so that each key keeps the row, stored or new, that sorts last by ``order``."""
-        return self.merge(rows, lambda stored, new: greatest_row(stored.union(new.select(*stored.columns)), keys, order))
+        rows = rows.select(*self._schema.names)
+        return self.merge(rows, lambda stored, new: greatest_row(stored.unionByName(new), keys, order))
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> list[Partition]:
         """Append one row for each key that isn't stored yet, so a replay adds nothing. Returns the partitions."""
@@ -120,24 +114,3 @@ class DatedTable:
 
     def _existing(self, partitions: Iterable[Partition]) -> list[str]:
         return [folder for folder in map(self._folder, partitions) if self._files.exists(folder)]
-
-
-class _Files:
-    """The few file operations that DataFrames lack, through the session's Hadoop file system."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path_of(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-    def exists(self, path: str) -> bool:
-        return self._system.exists(self._path_of(path))
-
-    def size(self, path: str) -> int:
-        return self._system.getFileStatus(self._path_of(path)).getLen() if self.exists(path) else 0
-
-    def write(self, path: str, content: bytes) -> None:
-        stream = self._system.create(self._path_of(path), True)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()

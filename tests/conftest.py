@@ -1,7 +1,6 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -50,7 +49,7 @@ def preparations() -> dict[tuple, Preparation]:
 
 
 @pytest.fixture
-def shared_preparation(monkeypatch: pytest.MonkeyPatch, preparations: dict[tuple, Preparation]) -> Iterator[None]:
+def shared_preparation(monkeypatch: pytest.MonkeyPatch, preparations: dict[tuple, Preparation]) -> None:
     """Prepare each data folder once for all tests that use this, instead of once per analysis."""
     read = Preparation.read
 
@@ -61,4 +60,3 @@ def shared_preparation(monkeypatch: pytest.MonkeyPatch, preparations: dict[tuple
         return preparations[key]
 
     monkeypatch.setattr(Preparation, "read", read_once)
-    yield

@@ -21,7 +21,8 @@ from kilocast.sources.tables import TABLES, table_path
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of literal rows. It goes through Arrow, which spares starting Python workers for it."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+    records = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
 
 
 def day_rows(spark: SparkSession, id_col: str, series: Mapping[int, Sequence[float | None]]) -> DataFrame:

@@ -24,6 +24,8 @@ SEASON = [dt.date(2008, 4, 25) + dt.timedelta(days=offset) for offset in range(4
 STRAY_DAYS = [dt.date(1, 1, 1), dt.date(1582, 10, 10), dt.date(2007, 6, 3), dt.date(2007, 12, 31), dt.date(2008, 1, 1)]
 BAD_KEYS = [{"year": None}, {"month": 13}, {"month": 2, "day": 30}, {"day": 0}, {"year": 10_000}, {"day": None}]
 JUNK = [None, math.nan, math.inf, -math.inf, -9999.0, 1e7]
+# Hours from the start of a day to the arrival of its messages; 96 is the last moment that is on time.
+DELAYS = [25, 25, 30, 96, 97, 300]
 
 HOT_ZONE = 500
 # Each zone's level in kW, its kW per degree, and the station that it follows.
@@ -128,7 +130,7 @@ def build() -> dict[str, pa.Table]:
                 **_day(date),
                 "hour": hour,
                 value_col: _dirty(rng, value(zone, date, hour)),
-                time_col: dt.datetime.combine(date, dt.time()) + dt.timedelta(hours=rng.choice([25, 25, 30, 96, 97, 300])),
+                time_col: dt.datetime.combine(date, dt.time()) + dt.timedelta(hours=rng.choice(DELAYS)),
                 **constants,
             }
             for zone, date, hour in hours + rng.choices(hours, k=len(hours) // 6) + hours[-1:] * (len(hours) // 3)

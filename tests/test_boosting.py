@@ -83,7 +83,8 @@ def test_exhaustive_predictions_equal_brute_force(spark, odd_dir):
 def test_faster_methods_are_nearly_as_accurate(spark, monkeypatch, method, max_distinct):
     monkeypatch.setattr(binned_boosting, "MAX_DISTINCT_VALUES", max_distinct)
     x, y, rows = random_rows(spark, 2000)
-    predicted = gbt_regress(rows.where("id < 1500"), rows.where("id >= 1500"), ["a", "b", "c"], n_trees=20, method=method)
+    train, test = rows.where("id < 1500"), rows.where("id >= 1500")
+    predicted = gbt_regress(train, test, ["a", "b", "c"], n_trees=20, method=method)
     expected = brute_force.boosted_stages(x[:1500], y[:1500], x[1500:], 20)[-1]
     assert r2(y[1500:], by_key(predicted, ["id"])["y_pred"]) >= r2(y[1500:], expected) - 0.02
 
@@ -229,7 +230,8 @@ def test_requests_get_no_prediction_without_training_rows(spark, empty_dir, odd_
     for name, source in {"load_history": empty_dir, "temp_history": odd_dir, "forecast_requests": odd_dir}.items():
         (tmp_path / f"{name}.parquet").symlink_to(f"{source}/{name}.parquet")
     answers = boosting.score_saved_model(spark, str(tmp_path))
-    assert_same_rows(answers.where("usable").select("request_id"), sql(odd_dir, "request_queries").select(["request_id"]))
+    usable = sql(odd_dir, "request_queries").select(["request_id"])
+    assert_same_rows(answers.where("usable").select("request_id"), usable)
     assert answers.where("predicted_load IS NOT NULL").isEmpty()
     assert neighbours.explained_requests(spark, str(tmp_path)).isEmpty()
     assert live.score_requests(spark, str(tmp_path)).isEmpty()

@@ -23,7 +23,8 @@ def grouped(spark, groups):
 
 
 def test_unpivot_keeps_missing_hours(spark):
-    wide = frame(spark, [(5, 1, None, math.nan, *range(4, 25))], "id int, " + " double, ".join(HOUR_COLUMNS) + " double")
+    schema = ", ".join(["id int", *(f"{label} double" for label in HOUR_COLUMNS)])
+    wide = frame(spark, [(5, 1, None, math.nan, *range(4, 25))], schema)
     rows = tuples(reshape.unpivot_hours(wide, ["id"], "load"), "hour", "hour_label", "load")
     assert rows == [(1, "h1", 1), (2, "h2", None), (3, "h3", None), *[(h, f"h{h}", h) for h in range(4, 25)]]
 
@@ -42,7 +43,8 @@ def test_pivot_fills_gaps_and_rejects_two_values_for_one_hour(spark):
 
 
 def test_fences_are_interpolated_and_inclusive(spark):
-    rows = grouped(spark, {1: [1, 2, 3, 10, None, math.nan], 2: [1, 2, 3, 4, 7], 3: [5, 5, 5, 5, 9], 4: [None], None: [1]})
+    groups = {1: [1, 2, 3, 10, None, math.nan], 2: [1, 2, 3, 4, 7], 3: [5, 5, 5, 5, 9], 4: [None], None: [1]}
+    rows = grouped(spark, groups)
     kept = [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (2, 3), (2, 4), (2, 7), *[(3, 5)] * 4]
     assert tuples(fences.iqr_filter(rows, "g", "x")) == kept
     quartiles = fences.group_quartiles(rows, "g", "x").select("g", "q1", "q3").distinct()
@@ -109,7 +111,8 @@ def test_estimated_error_quantiles_keep_their_rank_error(spark, odd_dir):
 def test_gaps_span_days_and_years_but_not_the_ends(spark):
     days = day_rows(spark, "zone_id", {1: [None, 1, None, 1, *[None] * 50, 1, None], 2: [1] * 60})
     december, january = dt.date(2007, 12, 30), dt.date(2008, 1, 1)
-    assert tuples(quality.reading_gaps(days, "zone_id")) == [(1, december, 3, december, 3, 1), (1, december, 5, january, 6, 50)]
+    expected = [(1, december, 3, december, 3, 1), (1, december, 5, january, 6, 50)]
+    assert tuples(quality.reading_gaps(days, "zone_id")) == expected
 
 
 def test_a_repeated_hour_is_refused(spark):

@@ -1,6 +1,7 @@
 """Column expressions, on cases worked out by hand."""
 
 import datetime as dt
+import itertools
 import math
 
 import pytest
@@ -25,7 +26,7 @@ def test_hour_labels(spark):
 
 
 def test_real_dates_are_those_of_the_gregorian_calendar(spark):
-    parts = [(y, m, d) for y in (None, 0, 1, 1900, 2000, 2007, 9999, 10_000) for m in (0, 2, 4, 12, 13) for d in (0, 29, 31)]
+    parts = itertools.product((None, 0, 1, 1900, 2000, 2007, 9999, 10_000), (0, 2, 4, 12, 13), (0, 29, 31))
     for year, month, day, date in frame(spark, parts, PARTS).withColumn("date", calendar.real_date()).collect():
         try:
             assert date == dt.date(year, month, day)

@@ -42,7 +42,8 @@ def test_neighbour_job(spark, odd_dir, csv_paths, tmp_path):
     test = sql(odd_dir, "knn_test_predictions").to_pandas()
     error = (test["y_true"] - test["y_pred"]).abs()
     percent = (100 * error / test["y_true"].abs())[test["y_true"] != 0]
-    absolute, relative = (by_key(written[f"reports/worst_{kind}_errors"], ["error_rank"]) for kind in ("absolute", "percentage"))
+    absolute = by_key(written["reports/worst_absolute_errors"], ["error_rank"])
+    relative = by_key(written["reports/worst_percentage_errors"], ["error_rank"])
     assert absolute["abs_error"].tolist() == pytest.approx(error.nlargest(10).tolist())
     assert relative["pct_error"].abs().tolist() == pytest.approx(percent.nlargest(10).tolist())
 

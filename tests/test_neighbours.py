@@ -31,7 +31,9 @@ def test_the_prediction_is_the_mean_of_five_or_of_all(spark):
     assert tuples(knn_regress(line.limit(0), line.where("x = 0"), ["x"]), "y_pred") == [(None,)]
 
 
-@pytest.mark.parametrize(("cell_rows", "shard_rows", "lane_rows"), [(8_000, 10**6, 10**6), (40, 10**6, 10**6), (100, 30, 20)])
+@pytest.mark.parametrize(
+    ("cell_rows", "shard_rows", "lane_rows"), [(8_000, 10**6, 10**6), (40, 10**6, 10**6), (100, 30, 20)]
+)
 def test_the_join_equals_brute_force_however_it_is_divided(spark, monkeypatch, cell_rows, shard_rows, lane_rows):
     monkeypatch.setattr(neighbour_join, "MIN_CELL_ROWS", cell_rows)
     monkeypatch.setattr(neighbour_join, "MAX_SHARD_ROWS", shard_rows)
@@ -54,7 +56,8 @@ def test_the_join_equals_brute_force_however_it_is_divided(spark, monkeypatch, c
 @pytest.mark.parametrize("folder", ["larger_dir", "odd_dir"])
 def test_the_approximate_search_stays_within_its_factor(spark, request, shared_preparation, folder):
     data_dir = request.getfixturevalue(folder)
-    found, exact = by_key(neighbours.approx_knn_test_predictions(spark, data_dir)), by_key(sql(data_dir, "knn_test_radii"))
+    found = by_key(neighbours.approx_knn_test_predictions(spark, data_dir))
+    exact = by_key(sql(data_dir, "knn_test_radii"))
     assert found["y_true"].equals(exact["y_true"])
     assert found["radius"].between(exact["radius"] - 1e-4, neighbours.APPROXIMATE_SLACK * exact["radius"] + 1e-4).all()
     assert brute_force.r2(found["y_true"], found["y_pred"]) >= brute_force.r2(exact["y_true"], exact["y_pred"]) - 0.02

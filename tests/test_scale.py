@@ -41,11 +41,12 @@ def test_correlation_does_not_join_hours_with_stations(spark, sample_dir):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_large_lookup_does_not_gather_a_hot_key_in_one_task(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
-    monkeypatch.setattr(joins, "HOT_KEYS", 3)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = session.range(9000, numPartitions=8).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 900 END AS k")
+    hot_spread_or_null = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 900 END AS k"
+    rows = session.range(9000, numPartitions=8).selectExpr("id", hot_spread_or_null)
     table = session.range(800).selectExpr("id AS k", "-id AS v")
 
     joined = joins.look_up(rows, table, ["k"], ["v"], how)

@@ -1,7 +1,6 @@
 """Schemas, CSV files and stored tables."""
 
 import csv
-from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -10,10 +9,10 @@ from kilocast.columns import HOUR_COLUMNS
 from kilocast.jobs import import_uploads
 from kilocast.plans import datasets, ingestion
 from kilocast.sources import csv_files
-from kilocast.sources.store import DatedTable
+from kilocast.sources.store import DatedTable, write_table
 from kilocast.sources.tables import TABLES, SchemaError, conform, read_table
 from kilocast.sources.uploads import UPLOAD_COLUMNS
-from tests import brute_force, odd_tables
+from tests import brute_force
 from tests.helpers import assert_same_rows, frame, sql, tuples
 from tests.odd_tables import HEADER, ONES
 
@@ -60,6 +59,17 @@ def test_the_forecast_file_is_exact_and_replaces_the_last(spark, tmp_path):
     assert sorted(float(line[-1]) for line in lines) == [-0.1 - 0.2, 1 / 3]
 
 
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
+    folder = tmp_path / "results"
+    for _ in range(2):
+        write_table(spark.range(3), str(folder))
+    (folder / "notes.txt").write_text("kept")
+    for path in (folder, folder / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_table(spark.range(3), str(path))
+    assert (folder / "notes.txt").read_text() == "kept"
+
+
 @pytest.mark.parametrize("folder", ["larger_dir", "odd_dir"])
 def test_uploads_read_like_the_csv_module_from_a_table_and_from_files(spark, request, tmp_path, folder):
     data_dir, inbox = request.getfixturevalue(folder), tmp_path / "inbox"
@@ -147,7 +157,7 @@ def test_quarantined_deliveries_are_kept_in_full(spark, odd_dir, tmp_path):
     assert tuples(stored.select("reason").distinct()) == [("impossible_date",), ("missing_key",)]
 
 
-def test_storing_a_month_leaves_other_months_alone(spark, odd_dir, shared_preparation, tmp_path: Path):
+def test_storing_a_month_leaves_other_months_alone(spark, odd_dir, shared_preparation, tmp_path):
     n_may = datasets.modelling_month(spark, odd_dir, str(tmp_path), 2008, 5).count()
     for _ in range(2):
         assert_same_rows(datasets.modelling_month(spark, odd_dir, str(tmp_path)), sql(odd_dir, "modelling_month"))

@@ -23,8 +23,10 @@ def test_a_negative_correlation_can_win_and_ties_go_to_the_lowest_id(spark):
 def test_correlation_is_accurate_for_any_tiling(spark, tiling):
     rng = np.random.default_rng(1)
     temp = rng.normal(60, 10, 240)
-    series = {1: 1e9 + temp / 100 + rng.normal(0, 0.1, 240), 2: np.repeat(rng.normal(size=10), 24), 3: np.full(240, 0.1)}
-    pairs = pair_correlation(day_rows(spark, "zone_id", series), day_rows(spark, "station_id", {1: temp}), tiling=tiling)
+    far_from_zero, flat_each_day = 1e9 + temp / 100 + rng.normal(0, 0.1, 240), np.repeat(rng.normal(size=10), 24)
+    series = {1: far_from_zero, 2: flat_each_day, 3: np.full(240, 0.1)}
+    loads, temps = day_rows(spark, "zone_id", series), day_rows(spark, "station_id", {1: temp})
+    pairs = pair_correlation(loads, temps, tiling=tiling)
     expected = [(zone, np.corrcoef(series[zone], temp)[0, 1]) for zone in (1, 2)]
     assert tuples(pairs, "zone_id", "corr") == [pytest.approx(row, abs=1e-7) for row in expected]
 
@@ -45,7 +47,8 @@ def test_a_zone_at_the_median_is_strong(spark):
 def test_blends_equal_a_plain_greedy_search(spark, request, shared_preparation, folder):
     data_dir = request.getfixturevalue(folder)
     loads = sql(data_dir, "clean_load").to_pandas().set_index(["date", "hour"])
-    temps = sql(data_dir, "clean_temperature").to_pandas().pivot(index=["date", "hour"], columns="station_id", values="temp")
+    temps = sql(data_dir, "clean_temperature").to_pandas()
+    temps = temps.pivot(index=["date", "hour"], columns="station_id", values="temp")
     expected = [
         (zone, *step)
         for zone, rows in loads.groupby("zone_id")

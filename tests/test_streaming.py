@@ -67,7 +67,9 @@ def fail_before_commit(monkeypatch, job_class, run) -> None:
         (live.forecast_accuracy, ForecastAccuracy, ["load_feed", "outside_forecasts"], "daily_accuracy"),
     ],
 )
-def test_shuffled_batches_with_a_replay_give_the_batch_result(spark, odd_dir, tmp_path, monkeypatch, run, job_class, streamed, name):
+def test_shuffled_batches_with_a_replay_give_the_batch_result(
+    spark, odd_dir, tmp_path, monkeypatch, run, job_class, streamed, name
+):
     inbox, output = Inbox(tmp_path / "in", *streamed), str(tmp_path / "out")
     inbox.deliver_half(0)
     run(spark, inbox.path, output)
@@ -77,7 +79,8 @@ def test_shuffled_batches_with_a_replay_give_the_batch_result(spark, odd_dir, tm
 
 
 def readings(rows: list[dict], first_id: int) -> pa.Table:
-    stamped = [{**row, "reading_id": first_id + i, "received_at": dt.datetime(2008, 6, 9)} for i, row in enumerate(rows)]
+    arrival = dt.datetime(2008, 6, 9)
+    stamped = [{**row, "reading_id": number, "received_at": arrival} for number, row in enumerate(rows, first_id)]
     return pa.Table.from_pylist(stamped, odd_tables.schema("load_feed"))
 
 
@@ -112,10 +115,9 @@ def test_drift_releases_a_better_model_which_later_batches_use(spark, odd_dir, t
         job.catch_up(stream_table(spark, inbox.path, "load_feed"))
         return job
 
-    def deliver(days: range, factor: float) -> int:
+    def deliver(days: range, factor: float) -> None:
         rows = [{**row, "load": row["load"] * factor} for row in hours if row["month"] == 5 and row["day"] in days]
         inbox.deliver("load_feed", readings(rows, 1000 * days.start))
-        return len(rows)
 
     deliver(range(10, 14), 1.0)
     restart()
