@@ -4,9 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kilocast.columns import LOAD, TEMP
 from kilocast.jobs.common import preparation_reports, read_histories, write_reports
+from kilocast.operators.deliveries import repeated_days
 from kilocast.operators.stations import corr_quantiles
-from kilocast.plans.ingestion import repeated_series_days
 from kilocast.preparation import Preparation
 
 
@@ -16,7 +17,7 @@ def run(spark: SparkSession, load_path: str, temp_path: str, output_dir: str) ->
     prepared = Preparation.of(load, temp)
     reports = {
         **preparation_reports(prepared),
-        "reports/repeated_days": partial(repeated_series_days, load, temp),
+        "reports/repeated_days": partial(repeated_days, {LOAD: load, TEMP: temp}),
         "reports/link_quantiles": lambda: corr_quantiles(prepared.best_stations),
     }
     return write_reports(spark, reports, output_dir)

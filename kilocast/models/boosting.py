@@ -41,7 +41,7 @@ class BoostedTrees(
     ``method`` decides which thresholds are considered, and so what fitting costs:
 
     * ``binned``: thresholds picked from the residuals; two passes over the rows per 50 trees.
-    * ``exhaustive``: every threshold; one pass per tree level.
+    * ``exhaustive``: every threshold; about two passes per tree of depth 3.
     * ``mllib``: Spark's ``GBTRegressor`` with 256 quantile bins; one pass per tree level. Only this uses ``seed``.
 
     Features and label must be finite.

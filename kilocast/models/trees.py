@@ -5,7 +5,7 @@ reduce any number of rows to histograms, from which the functions here pick the
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,15 @@ class Boosting:
     depth: int = 3
 
 
+@dataclass(frozen=True)
+class Splits:
+    """The chosen split of each node on one level, with the mean residuals of all children from left to right."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    child_means: np.ndarray
+
+
 @dataclass(frozen=True)
 class Tree:
     """A complete binary tree in level order. Values up to a threshold go left; an infinite one doesn't split."""
@@ -32,6 +41,14 @@ class Tree:
     threshold: Sequence[float] = ()
     value: Sequence[float] = (0.0,)
 
+    def deepened(self, splits: Splits, rate: float) -> "Tree":
+        """The tree with its leaves split. The new leaves predict ``rate`` times their mean residual."""
+        return Tree(
+            [*self.feature, *splits.feature.tolist()],
+            [*self.threshold, *splits.threshold.tolist()],
+            (rate * splits.child_means).tolist(),
+        )
+
     def leaves(self, columns: np.ndarray) -> np.ndarray:
         """The leaf of each row, given one array per feature."""
         return np.broadcast_to(self._leaves_below(0, columns), columns.shape[1]).astype(np.intp)
@@ -81,15 +98,6 @@ class Forest:
         return cls(fields["base"], tuple(Tree(**tree) for tree in fields["trees"]))
 
 
-@dataclass(frozen=True)
-class Splits:
-    """The chosen split of each node on one level, with the mean residuals of all children from left to right."""
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    child_means: np.ndarray
-
-
 def encode(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Give each distinct value of each feature a histogram slot, sorted by feature and value.
 
@@ -134,30 +142,15 @@ def best_splits(feature: np.ndarray, value: np.ndarray, counts: np.ndarray, sums
     return Splits(feature[slot], np.where(useful, (value[slot] + value[following]) / 2, np.inf), children.ravel())
 
 
-def grow_tree(settings: Boosting, split_leaves: Callable[[Tree], Splits]) -> Tree:
-    """Grow a tree level by level; ``split_leaves`` finds the splits for the leaves of the tree so far."""
-    tree = Tree()
-    for _ in range(settings.depth):
-        level = split_leaves(tree)
-        tree = Tree(
-            [*tree.feature, *level.feature.tolist()],
-            [*tree.threshold, *level.threshold.tolist()],
-            (settings.rate * level.child_means).tolist(),
-        )
-    return tree
-
-
 def boost_cells(columns: np.ndarray, counts: np.ndarray, sums: np.ndarray, settings: Boosting) -> list[Tree]:
     """Fit trees to cells, each of which stands for ``counts`` rows whose residuals add up to ``sums``."""
     feature, value, codes = encode(columns)
-    remaining = sums.copy()
-
-    def split_leaves(tree: Tree) -> Splits:
-        shape = (len(tree.value), len(value))
-        return best_splits(feature, value, *histograms(codes, tree.leaves(columns), shape, remaining, counts))
-
-    trees = []
+    trees, remaining = [], sums.copy()
     for _ in range(settings.n_trees):
-        trees.append(grow_tree(settings, split_leaves))
-        remaining -= counts * trees[-1].predict(columns)
+        tree = Tree()
+        for _ in range(settings.depth):
+            level = histograms(codes, tree.leaves(columns), (len(tree.value), len(value)), remaining, counts)
+            tree = tree.deepened(best_splits(feature, value, *level), settings.rate)
+        trees.append(tree)
+        remaining -= counts * tree.predict(columns)
     return trees

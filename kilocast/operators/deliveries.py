@@ -1,16 +1,17 @@
 """Deciding which delivered rows count: those that can be placed, and of several versions the latest."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilocast.columns import DAY, HOUR_COLUMNS, HOURS_PER_DAY, KEY
+from kilocast.columns import DAY, HOUR_COLUMNS, HOURS_PER_DAY, KEY, Series
 from kilocast.functions.calendar import real_date
 from kilocast.functions.numeric import finite
 from kilocast.operators.joins import look_up
 from kilocast.operators.ranking import greatest_row
-from kilocast.operators.reshape import finite_readings, raw_readings
+from kilocast.operators.reshape import by_source, finite_readings, raw_readings
 from kilocast.runtime import materialize
 
 # Of two versions of a row, the one that sorts last by these columns is the current one.
@@ -72,12 +73,13 @@ def current_predictions(forecasts: DataFrame, by: Sequence[str] = ()) -> DataFra
     return greatest_row(usable_predictions(forecasts), [*by, *KEY], FORECAST_ORDER)
 
 
-def repeated_days(history: DataFrame, id_cols: Sequence[str]) -> DataFrame:
+def repeated_days(histories: Mapping[Series, DataFrame]) -> DataFrame:
     """Series-days with several rows, and on how many hours those rows hold different finite values.
 
     The days are found from the key columns alone, so only their few rows have their readings compared.
     """
-    day, placed = [*id_cols, *DAY], accepted(history, day_fault(*id_cols))
+    stacked = reduce(DataFrame.unionByName, [by_source(history, series) for series, history in histories.items()])
+    day, placed = ["source", "series_id", *DAY], accepted(stacked, day_fault("series_id"))
     counts = placed.groupBy(*day).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("delivery_id").alias("n_deliveries"),

@@ -101,7 +101,9 @@ def _trim_batches(batches: Iterator[pa.RecordBatch], k: float) -> Iterator[pa.Re
 def _trim(ordered: np.ndarray, k: float) -> tuple[int, int, int, float, float]:
     kept, n_trims = ordered, 0
     while True:
-        q1, q3 = np.quantile(kept, list(QUARTILES.values()))
+        positions = (len(kept) - 1) * np.array(list(QUARTILES.values()))
+        below, above = kept[np.floor(positions).astype(int)], kept[np.ceil(positions).astype(int)]
+        q1, q3 = below + (above - below) * (positions % 1)
         low, high = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
         inside = kept[np.searchsorted(kept, low, "left") : np.searchsorted(kept, high, "right")]
         if len(inside) == len(kept):

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilocast.columns import HOUR_COLUMNS, HOURS_PER_DAY
+from kilocast.columns import HOUR_COLUMNS, HOURS_PER_DAY, Series
 from kilocast.functions.calendar import calendar_features, date_parts
 from kilocast.functions.numeric import finite
 
@@ -44,3 +44,8 @@ def to_wide(days: DataFrame) -> DataFrame:
     """Day rows to wide rows. The other columns are kept."""
     slots = [f"readings[{index}] AS {label}" for index, label in enumerate(HOUR_COLUMNS)]
     return days.withColumns(date_parts()).selectExpr("*", *slots).drop("date", "readings")
+
+
+def by_source(df: DataFrame, series: Series) -> DataFrame:
+    """Put ``source`` and ``series_id`` in place of the id column, so that loads and temperatures share a table."""
+    return df.withColumnRenamed(series.id_col, "series_id").select(F.lit(series.source).alias("source"), "*")

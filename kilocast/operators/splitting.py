@@ -29,6 +29,11 @@ def row_key(keys: Sequence[str] = KEY, seed: int = SEED) -> Column:
     return F.unhex(F.md5(F.concat_ws("|", F.lit(seed), *keys)))
 
 
+def in_random_share(share: float, keys: Sequence[str] = KEY, seed: int = SEED) -> Column:
+    """True for about ``share`` of all keys, and for the same ones in every table. ``share`` must be below 1."""
+    return row_key(keys, seed) < F.lit(int(share * 2**32).to_bytes(4))
+
+
 def seeded_shuffle(df: DataFrame, keys: Sequence[str] = KEY, seed: int = SEED) -> DataFrame:
     """Add ``position``, from 0 without gaps, in the order of ``row_key`` and then of the keys.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kilocast.columns import HOURS_PER_DAY, KEY, LOAD, TEMP, TIME
 from kilocast.operators import deliveries, features, fences, quality, reshape
 from kilocast.operators.joins import look_up
-from kilocast.plans.ingestion import by_source, quarantine_history
+from kilocast.plans.ingestion import quarantine_history
 from kilocast.preparation import FORECAST_DAYS, FORECAST_START, History, Preparation
 from kilocast.runtime import materialize, scratch_folder
 from kilocast.sources.store import write_table
@@ -60,7 +60,7 @@ def _outlier_counts(history: History) -> DataFrame:
         F.expr("sum(n_readings - n_low - n_high) AS n_kept"),
     )
     columns = [id_col, "n_hours", "n_missing", "q1", "q3", *fences.FENCES, "n_low", "n_high", "n_kept"]
-    return by_source(counts.join(history.fences, id_col).select(*columns), history.series)
+    return reshape.by_source(counts.join(history.fences, id_col).select(*columns), history.series)
 
 
 def screen_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,22 +16,12 @@ from kilocast.sources.tables import ZONE_HOUR_COLUMNS, ddl, read_table
 MERGED_LOAD_COLUMNS = {**ZONE_HOUR_COLUMNS, "load": "double", "received_at": "timestamp_ntz", "action": "string"}
 
 
-def by_source(df: DataFrame, series: Series) -> DataFrame:
-    """Put ``source`` and ``series_id`` in place of the id column, so that loads and temperatures share a report."""
-    return df.withColumnRenamed(series.id_col, "series_id").select(F.lit(series.source).alias("source"), "*")
-
-
 def quarantine_history(history: DataFrame, series: Series, output_dir: str) -> DataFrame:
     """Store the deliveries that lack a key or a real date, in full and with their reason."""
     faulty = deliveries.rejected(history, deliveries.day_fault(series.id_col))
     return write_table(faulty, f"{output_dir}/quarantine/{series.table}")
 
 
-def repeated_series_days(load: DataFrame, temp: DataFrame) -> DataFrame:
-    """The series-days of either raw history that have several rows."""
-    return deliveries.repeated_days(by_source(load, LOAD).unionByName(by_source(temp, TEMP)), ["source", "series_id"])
-
-
 def validate_histories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the deliveries that can't be placed, and list each once with the readings lost with it."""
     output_dir = output_dir or scratch_folder(spark, "validation")
@@ -39,7 +29,7 @@ def validate_histories(spark: SparkSession, data_dir: str, output_dir: str | Non
     def faults(series: Series) -> DataFrame:
         stored = quarantine_history(read_table(spark, data_dir, series.table), series, output_dir)
         n_readings = F.array_size(F.array_compact(reshape.finite_readings())).alias("n_readings")
-        return by_source(stored, series).select("source", "delivery_id", "series_id", "reason", n_readings)
+        return reshape.by_source(stored, series).select("source", "delivery_id", "series_id", "reason", n_readings)
 
     load, temp = concurrently(spark, [partial(faults, LOAD), partial(faults, TEMP)])
     return load.unionByName(temp).distinct()
@@ -47,7 +37,7 @@ def validate_histories(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def duplicate_series_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series-days that arrived more than once. Those without conflicting hours are harmless copies."""
-    return repeated_series_days(read_table(spark, data_dir, LOAD.table), read_table(spark, data_dir, TEMP.table))
+    return deliveries.repeated_days({series: read_table(spark, data_dir, series.table) for series in (LOAD, TEMP)})
 
 
 def delivered_hours(spark: SparkSession, data_dir: str) -> DataFrame:

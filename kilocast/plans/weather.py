@@ -9,7 +9,7 @@ from kilocast.columns import KEY, LOAD, MONTH, TEMP, TIME
 from kilocast.functions.calendar import date_parts
 from kilocast.functions.numeric import missing_values
 from kilocast.operators import alignment, correlation, deliveries, features, stations
-from kilocast.plans.ingestion import by_source
+from kilocast.operators.reshape import by_source
 from kilocast.preparation import FORECAST_START, History, Preparation
 from kilocast.runtime import concurrently, materialize, row_count, scratch_folder
 from kilocast.sources.store import write_table

@@ -64,12 +64,13 @@ def test_ties_go_to_the_earlier_feature_and_thresholds_lie_midway(spark):
     assert tuples(model.transform(queries), "a", "y_pred") == [(None, None), (5, 0), (5.1, 20)]
 
 
-@pytest.mark.parametrize(("fetch_limit", "n_trees"), [(10**6, 23), (0, 2)])
-def test_exhaustive_fit_is_exact_whether_or_not_histograms_are_fetched(spark, monkeypatch, fetch_limit, n_trees):
+@pytest.mark.parametrize(("fetch_limit", "n_trees", "depth"), [(10**6, 23, 3), (0, 2, 3), (10**6, 4, 1), (10**6, 4, 2)])
+def test_exhaustive_fit_is_exact_for_any_depth_and_histogram_size(spark, monkeypatch, fetch_limit, n_trees, depth):
     monkeypatch.setattr(exhaustive_boosting, "MAX_FETCHED_ENTRIES", fetch_limit)
     x, y, rows = random_rows(spark, 400)
-    model = BoostedTrees(inputCols=["a", "b", "c"], maxIter=n_trees, method="exhaustive").fit(rows.where("id < 300"))
-    expected = brute_force.boosted_stages(x[:300], y[:300], x, n_trees)[-1]
+    regressor = BoostedTrees(inputCols=["a", "b", "c"], maxIter=n_trees, maxDepth=depth, method="exhaustive")
+    model = regressor.fit(rows.where("id < 300"))
+    expected = brute_force.boosted_stages(x[:300], y[:300], x, n_trees, depth)[-1]
     assert by_key(model.transform(rows), ["id"])["y_pred"].to_numpy() == pytest.approx(expected, rel=1e-9)
 
 
