@@ -48,5 +48,6 @@ def permutation_importance(
 
     variants = dealt.select(label, F.inline(F.array(*[variant(name) for name in (None, *features)])))
     scores = model.transform(variants).groupBy("feature").agg(r_squared(label).alias("_score"))
+    # There is one score per feature and one for the intact rows, so a window over all of them is tiny.
     intact = F.max(F.when(F.col("feature").isNull(), F.col("_score"))).over(Window.partitionBy())
     return scores.select("feature", intact.alias("r2"), (intact - F.col("_score")).alias("r2_drop")).dropna()

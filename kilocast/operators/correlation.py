@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kilocast.columns import HOURS_PER_DAY
 from kilocast.functions.numeric import drop_undefined
+from kilocast.runtime import fan_out
 
 # Day rows per tile, at about 200 bytes each.
 MAX_STATION_DAYS = 20_000
@@ -92,7 +93,7 @@ def pair_moments(
     own_bucket = F.pmod(F.xxhash64("zone_id"), F.lit(tiling.n_buckets)).cast("int").alias("_bucket")
     every_bucket = F.explode(F.sequence(F.lit(0), F.lit(tiling.n_buckets - 1))).alias("_bucket")
     loads = load_days.select(period, own_bucket, *groups, "date", "readings", *([blend_col] if blend_col else []))
-    temps = temp_days.select(period, every_bucket, "station_id", "date", "readings")
+    temps = fan_out(temp_days, tiling.n_buckets).select(period, every_bucket, "station_id", "date", "readings")
 
     def reduce_tile(load_tile: pa.Table, temp_tile: pa.Table) -> pa.Table:
         return _tile_moments(load_tile, temp_tile, groups, blend_col, sample_hours)

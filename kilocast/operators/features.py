@@ -12,6 +12,7 @@ from kilocast.functions.numeric import missing_values
 from kilocast.operators.deliveries import message_fault
 from kilocast.operators.joins import broadcast_if_small, look_up
 from kilocast.operators.reshape import to_hours
+from kilocast.runtime import fan_out
 
 MODELLING_COLUMNS = (*KEY, "date", "dayofweek", "station_id", "temperature", LABEL)
 
@@ -60,8 +61,11 @@ def fallback_temperature(load_days: DataFrame, ranks: DataFrame, temp_days: Data
 
 def forecast_grid(mapping: DataFrame, temp_days: DataFrame, start: dt.date, n_days: int) -> DataFrame:
     """The features of every mapped zone for every hour of a period. ``temperature`` is null where there is none."""
+    if n_days < 1:
+        raise ValueError("A forecast period has at least one day.")
     dates = F.explode(F.sequence(F.lit(start), F.lit(start + dt.timedelta(days=n_days - 1)))).alias("date")
-    days = attach_weather(mapping.select("zone_id", "station_id", dates), temp_days, "left")
+    zones = fan_out(mapping, n_days * HOURS_PER_DAY)
+    days = attach_weather(zones.select("zone_id", "station_id", dates), temp_days, "left")
     no_weather = missing_values(F.lit(HOURS_PER_DAY))
     days = days.withColumn("readings", F.coalesce("temperatures", no_weather)).drop("temperatures")
     return to_hours(days, "temperature", keep_missing=True)

@@ -25,6 +25,11 @@ def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return df.withColumn(rank_col, rank).where(F.col(rank_col) <= n)
 
 
+def is_best_trial(*order: Column | str) -> Column:
+    """True in the one row that sorts first. It ranks in a single task, so it is for tables of a few tried settings."""
+    return F.row_number().over(Window.orderBy(*order)) == 1
+
+
 def with_running_totals(df: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
     """Add ``<amount>_so_far`` (this row included) and ``<amount>_total`` within each key, by ``order``.
 

@@ -21,7 +21,7 @@ SPLITS = ("train", "val", "test")
 
 DIGEST_BYTES = 16
 # Once a boundary's bucket has no more rows than this, its keys are fetched and the boundary is read off.
-MAX_BOUNDARY_ROWS = 100_000
+MAX_BOUNDARY_ROWS = 10_000
 
 
 def row_key(keys: Sequence[str] = KEY, seed: int = SEED) -> Column:

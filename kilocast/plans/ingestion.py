@@ -122,4 +122,6 @@ def _parsed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_hours(history: DataFrame) -> DataFrame:
-    return reshape.to_hours(deliveries.current_days(history, "zone_id"), "load", keep_missing=True)
+    """Hourly rows whose days were first gathered by month, or else every task would write a file to every month."""
+    days = deliveries.current_days(history, "zone_id").withColumns(calendar.date_parts())
+    return reshape.to_hours(days.hint("rebalance", *MONTH), "load", keep_missing=True)

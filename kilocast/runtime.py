@@ -1,7 +1,8 @@
-"""Keeping intermediate results on shared storage, and running independent Spark actions side by side."""
+"""Keeping intermediate results on shared storage, and keeping the cluster's cores busy."""
 
 import atexit
 import functools
+import math
 import shutil
 import tempfile
 import threading
@@ -18,6 +19,7 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+ROWS_WORTH_A_TASK = 100_000
 
 _folder_lock = threading.Lock()
 _row_counts: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
@@ -68,6 +70,13 @@ def spread(materialized: DataFrame) -> DataFrame:
     return materialized.repartition(cores) if 1 < materialized.rdd.getNumPartitions() < cores else materialized
 
 
+def fan_out(table: DataFrame, factor: int) -> DataFrame:
+    """A small table in enough partitions for each of its rows to be turned into ``factor`` rows."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(cores, math.ceil(row_count(table) * factor / ROWS_WORTH_A_TASK))
+    return table.repartition(n_tasks) if n_tasks > 1 else table
+
+
 def row_count(df: DataFrame) -> int:
     """``df.count()``, remembered for as long as ``df`` lives, so that repeated size checks cost one job."""
     if df not in _row_counts:

@@ -11,13 +11,12 @@ from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # The tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -34,7 +34,7 @@ CONSTANT_ZONE, NULL_ZONE, UNKNOWN_ZONE = 800, 801, 999
 
 HEADER = ",".join(["zone_id", "year", "month", "day", *HOUR_COLUMNS])
 ONES = ",".join(["1"] * 24)
-# Deliberately corrupted files.
+# Deliberately corrupted files, made up for the tests.
 UPLOADS = [
     f"{HEADER}\n1,2008,2,30,{ONES}\n1,2008,2,30,{ONES}\n",
     f"\N{BYTE ORDER MARK}{HEADER}\r\n 2 ,2008,01,\"2\",{ONES}\r\n\r\n{HEADER}\r\n3,2008,1,1,{ONES}",

@@ -1,5 +1,6 @@
 """Properties of the plans and of the runtime that matter on a cluster."""
 
+import os
 import threading
 import time
 from types import SimpleNamespace
@@ -54,14 +55,27 @@ def test_a_large_lookup_does_not_gather_a_hot_key_in_one_task(spark, monkeypatch
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1500
 
 
-def test_checkpoints_go_to_the_configured_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in runtime.scratch_folder(spark, "anything")
+def stand_in_session(master: str, settings: dict[str, str]) -> SimpleNamespace:
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
+def test_scratch_data_goes_to_the_configured_folder():
+    session = stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs:///scratch"})
+    assert runtime.scratch_folder(session, "anything").startswith("hdfs:///scratch/anything-")
+
+
+def test_only_a_local_session_does_without_a_configured_folder():
+    assert os.path.isdir(runtime.shared_folder(stand_in_session("local[2]", {})))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        runtime.shared_folder(stand_in_session("yarn", {}))
+
+
+def test_a_small_table_is_divided_only_if_it_will_grow_large(spark):
+    table = spark.range(100, numPartitions=1)
+    assert runtime.fan_out(table, 10) is table
+    assert runtime.fan_out(table, 10**6).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 def test_a_step_is_computed_once_by_racing_threads(spark):
