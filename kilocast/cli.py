@@ -7,7 +7,9 @@ from types import ModuleType
 
 import kilocast
 from kilocast.jobs import evaluate_neighbours, forecast_month, forecast_week, import_uploads, map_stations
+from kilocast.models.boosting import METHODS
 from kilocast.session import get_session
+from kilocast.sources.tables import SchemaError
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -29,7 +31,7 @@ def build_parser() -> argparse.ArgumentParser:
     month = command("forecast-month", forecast_month)
     month.add_argument("--year", type=int)
     month.add_argument("--month", type=int)
-    month.add_argument("--method", choices=("binned", "exhaustive", "mllib"), help="how the trees are fitted")
+    month.add_argument("--method", choices=METHODS, help="how the trees are fitted")
 
     week = command("forecast-week", forecast_week)
     week.add_argument("--start", type=dt.date.fromisoformat, help="first day to forecast, as YYYY-MM-DD")
@@ -42,8 +44,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, say where its results are, and show the start of each report."""
-    arguments = vars(build_parser().parse_args(argv))
-    written = arguments.pop("job").run(get_session(), **arguments)
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
+    try:
+        written = arguments.pop("job").run(get_session(), **arguments)
+    except (SchemaError, FileExistsError) as problem:
+        parser.error(str(problem))
     for name, rows in written.items():
         print(f"{arguments['output_dir']}/{name}")
         if name.startswith("reports/"):

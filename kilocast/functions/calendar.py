@@ -1,5 +1,7 @@
 """Dates and hours. Every day has the hours 1 to 24, and hour 24 belongs to its own date."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,13 @@ def real_date(year: Column | str = "year", month: Column | str = "month", day: C
     return F.when(day.between(1, F.day(F.last_day(first))), F.date_add(first, day - 1))
 
 
+def is_before(date: dt.date) -> Column:
+    """Whether ``year``, ``month`` and ``day`` precede a date, in a form that scans can use to skip data."""
+    year, month, day = F.col("year"), F.col("month"), F.col("day")
+    earlier_that_year = (month < date.month) | ((month == date.month) & (day < date.day))
+    return (year < date.year) | ((year == date.year) & earlier_that_year)
+
+
 def date_parts(date: Column | str = "date") -> dict[str, Column]:
     """``year``, ``month`` and ``day`` of a date, ready for ``withColumns``."""
     return {"year": F.year(date), "month": F.month(date), "day": F.day(date)}

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilocast.models.arrays import matrix
-from kilocast.models.blocks import Block, map_blocks, pack
+from kilocast.models.blocks import Block, map_blocks
 from kilocast.models.trees import Boosting, Forest, Tree, boost_cells, histograms
 
 TREES_PER_HISTOGRAM = 50
@@ -29,12 +29,12 @@ MAX_DISTINCT_VALUES = 100_000
 GRID_POINTS = 8_192
 
 
-def fit_binned(rows: DataFrame, settings: Boosting) -> Forest | None:
-    """Fit to ``rows``, whose last column is the label and whose others are the features; None without rows."""
-    blocks, forest, grid = pack(rows), Forest(0.0), None
+def fit_binned(blocks: DataFrame, settings: Boosting) -> Forest | None:
+    """Fit to the training rows that ``kilocast.models.blocks.pack`` has packed; None if there are none."""
+    forest, grid = Forest(0.0), None
     marginals = _marginals(blocks, forest, grid)
     if marginals.shape[1] > MAX_DISTINCT_VALUES:
-        grid = _quantile_grid(rows)
+        grid = _quantile_grid(blocks)
         marginals = _marginals(blocks, forest, grid)
     if marginals.size == 0:
         return None
@@ -49,11 +49,16 @@ def fit_binned(rows: DataFrame, settings: Boosting) -> Forest | None:
     return forest
 
 
-def _quantile_grid(rows: DataFrame) -> list[np.ndarray]:
-    features = rows.columns[:-1]
-    n_points = min(GRID_POINTS, MAX_DISTINCT_VALUES // len(features))
-    quantiles = rows.approxQuantile(features, np.linspace(0, 1, n_points).tolist(), 0.5 / n_points)
-    return [np.unique(points) for points in quantiles]
+def _quantile_grid(blocks: DataFrame) -> list[np.ndarray]:
+    """For each feature, quantiles of the values that occur in the blocks."""
+
+    def distinct_values(block: Block) -> dict[str, np.ndarray]:
+        return {"feature": block.feature, "value": block.value}
+
+    values = map_blocks(blocks, Forest(0.0), distinct_values, "feature long, value double")
+    probs = F.lit(np.linspace(0, 1, GRID_POINTS))
+    quantiles = values.groupBy("feature").agg(F.percentile_approx("value", probs, 2 * GRID_POINTS))
+    return [np.unique(points) for _, points in sorted(quantiles.collect())]
 
 
 def _marginals(blocks: DataFrame, forest: Forest, grid: Sequence[np.ndarray] | None) -> np.ndarray:
@@ -68,7 +73,9 @@ def _marginals(blocks: DataFrame, forest: Forest, grid: Sequence[np.ndarray] | N
         return {"feature": block.feature, "value": value, "n": n[0], "s": s[0]}
 
     partials = map_blocks(blocks, forest, summarise, "feature long, value double, n double, s double")
-    totals = partials.groupBy("feature", "value").agg(F.sum("n"), F.sum("s")).limit(MAX_DISTINCT_VALUES + 1)
+    totals = partials.groupBy("feature", "value").sum("n", "s")
+    if grid is None:
+        totals = totals.limit(MAX_DISTINCT_VALUES + 1)
     return matrix(totals.toArrow().sort_by([("feature", "ascending"), ("value", "ascending")]).columns)
 
 

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from kilocast.columns import FEATURES, LABEL
 from kilocast.models.arrays import chunks, matrix
 from kilocast.models.binned_boosting import fit_binned
+from kilocast.models.blocks import pack
 from kilocast.models.exhaustive_boosting import fit_exhaustive
 from kilocast.models.trees import Boosting, Forest
 from kilocast.operators.splitting import SEED
 from kilocast.runtime import shared_folder
 
+METHODS = ("binned", "exhaustive", "mllib")
 MAX_DEPTH = 10
 
 
@@ -64,10 +66,10 @@ class BoostedTrees(
         method = self.getOrDefault(self.method)
         if method == "mllib":
             return self._fit_mllib(dataset, settings)
-        fitters = {"binned": fit_binned, "exhaustive": fit_exhaustive}
-        if method not in fitters:
+        if method not in METHODS:
             raise ValueError(f"Unknown boosting method: {method}")
-        forest = fitters[method](dataset.select(*self.getInputCols(), self.getLabelCol()), settings)
+        rows = dataset.select(*self.getInputCols(), self.getLabelCol())
+        forest = fit_binned(pack(rows), settings) if method == "binned" else fit_exhaustive(rows, settings)
         return BoostedTreesModel(
             inputCols=self.getInputCols(),
             predictionCol=self.getPredictionCol(),
@@ -101,10 +103,10 @@ class BoostedTreesModel(Model, HasInputCols, HasPredictionCol, DefaultParamsRead
         super().__init__()
         self._set(**params)
 
-    def getForest(self, n_trees: int | None = None) -> Forest | None:
-        """All trees or the first ``n_trees``; None if there were no training rows."""
+    def getForest(self) -> Forest | None:
+        """The trees; None if there were no training rows."""
         text = self.getOrDefault(self.forestJson)
-        return Forest.from_json(text).first(n_trees) if text else None
+        return Forest.from_json(text) if text else None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn(self.getPredictionCol(), forest_prediction(self.getForest(), self.getInputCols()))

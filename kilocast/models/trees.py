@@ -83,8 +83,8 @@ class Forest:
         """The predictions after all trees."""
         return sum((tree.predict(columns) for tree in self.trees), np.full(columns.shape[1], self.base))
 
-    def first(self, n_trees: int | None) -> "Forest":
-        """The model cut off after ``n_trees`` trees; None keeps them all."""
+    def first(self, n_trees: int) -> "Forest":
+        """The model cut off after ``n_trees`` trees."""
         return Forest(self.base, self.trees[:n_trees])
 
     def to_json(self) -> str:

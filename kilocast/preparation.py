@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilocast.columns import KEY, LABEL, LOAD, TEMP, Series
-from kilocast.functions.calendar import real_date
+from kilocast.functions.calendar import is_before
 from kilocast.models.pipeline import model_pipeline
 from kilocast.operators.correlation import Tiling, pair_correlation
 from kilocast.operators.deliveries import current_days
@@ -53,7 +53,7 @@ class History:
     @step
     def days(self) -> DataFrame:
         """Day rows of the latest deliveries."""
-        considered = self.raw if self.before is None else self.raw.where(real_date() < self.before)
+        considered = self.raw if self.before is None else self.raw.where(is_before(self.before))
         return materialize(current_days(considered, self.series.id_col).select(self.series.id_col, "date", "readings"))
 
     @step

@@ -83,6 +83,7 @@ def test_exhaustive_predictions_equal_brute_force(spark, odd_dir):
 @pytest.mark.parametrize(("method", "max_distinct"), [("binned", 100_000), ("binned", 150), ("mllib", 100_000)])
 def test_faster_methods_are_nearly_as_accurate(spark, monkeypatch, method, max_distinct):
     monkeypatch.setattr(binned_boosting, "MAX_DISTINCT_VALUES", max_distinct)
+    monkeypatch.setattr(binned_boosting, "GRID_POINTS", 50)
     x, y, rows = random_rows(spark, 2000)
     train, test = rows.where("id < 1500"), rows.where("id >= 1500")
     predicted = gbt_regress(train, test, ["a", "b", "c"], n_trees=20, method=method)

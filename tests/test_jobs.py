@@ -68,3 +68,9 @@ def test_week_job_from_the_command_line_accounts_for_every_hour(spark, csv_paths
     assert forecast.count() + left_out.count() == len(odd_tables.ZONES) * 3 * 24
     unmapped = spark.read.parquet(str(tmp_path / "reports/zones_without_station"))
     assert tuples(unmapped) == [(odd_tables.CONSTANT_ZONE,), (odd_tables.NULL_ZONE,)]
+
+
+def test_the_command_line_names_a_wrong_input(spark, csv_paths, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["map-stations", "--load", csv_paths[1], "--temp", csv_paths[1], "--output", str(tmp_path)])
+    assert "zone_id is absent" in capsys.readouterr().err

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from kilocast import runtime
+from kilocast.functions.calendar import is_before
 from kilocast.operators import deliveries, joins
 from kilocast.plans import datasets, forecasters, ingestion, weather
+from kilocast.preparation import FORECAST_START
 from kilocast.sources.tables import read_table
 from tests.helpers import physical_plan, tuples
 
@@ -22,6 +24,12 @@ def test_restatements_are_reduced_before_the_shuffle(spark, sample_dir):
     assert plan.count("Exchange") == 1 and "partial_max_by" in plan
 
 
+def test_a_cut_by_date_reaches_the_scan(spark, sample_dir):
+    past = read_table(spark, sample_dir, "load_history").where(is_before(FORECAST_START)).select("h1")
+    assert "PushedFilters: [Or(LessThan(year,2008)" in physical_plan(past)
+    assert "ReadSchema: struct<year:int,month:int,day:int,h1:double>" in physical_plan(past)
+
+
 def test_top_errors_are_limited_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 10, Partial" in physical_plan(forecasters.top_abs_errors(spark, sample_dir))
 

@@ -30,7 +30,7 @@ def test_a_history_survives_the_trip_through_csv(spark, odd_dir, tmp_path):
 
 
 def test_a_plain_export_needs_no_delivery_columns(spark, tmp_path):
-    lines = [f"note,{HEADER}", *[f'"a ""b"", c",7,2008,1,2,{ONES}'] * 2, f",x,2008,1,3,NA,{ONES[2:]}"]
+    lines = [f"note,{HEADER}", *[f'"a ""b"", c", 7 ,2008,1,2,{ONES}'] * 2, f",x,2008,1,3,NA,{ONES[2:]}"]
     (tmp_path / "load.csv").write_text("\N{BYTE ORDER MARK}" + "\r\n".join(lines), encoding="utf-8")
     rows = csv_files.scan_wide_csv(spark, str(tmp_path / "load.csv"), "zone_id")
     assert dict(rows.dtypes) == TABLES["load_history"]

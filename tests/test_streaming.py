@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -78,6 +79,22 @@ def test_shuffled_batches_with_a_replay_give_the_batch_result(
     assert_same_rows(run(spark, inbox.path, output), sql(odd_dir, name))
 
 
+def test_a_history_kept_by_day_rewrites_only_the_restated_day(spark, tmp_path):
+    inbox, history = Inbox(tmp_path / "in", "load_history"), odd_tables.build()["load_history"]
+    job = HistoryIngest(spark, str(tmp_path / "out"), by_day=True)
+    april = history.filter(pc.field("month") == 4)
+    is_restatement = (pc.field("day") == 28) & (pc.field("zone_id") == odd_tables.HOT_ZONE)
+
+    def data_files(rows: pa.Table) -> set[Path]:
+        inbox.deliver("load_history", rows)
+        job.catch_up(stream_table(spark, inbox.path, "load_history"))
+        return set((tmp_path / "out/zone_days").rglob("*.parquet"))
+
+    changed = data_files(april.filter(~is_restatement)) ^ data_files(april.filter(is_restatement))
+    assert {file.parent.name for file in changed} == {"day=28"}
+    assert_same_rows(job.read(), sql(inbox.path, "current_zone_days"))
+
+
 def readings(rows: list[dict], first_id: int) -> pa.Table:
     arrival = dt.datetime(2008, 6, 9)
     stamped = [{**row, "reading_id": number, "received_at": arrival} for number, row in enumerate(rows, first_id)]
