@@ -1,7 +1,7 @@
 """Outlier fences: a value is inside if it lies from ``q1 - k * iqr`` to ``q3 + k * iqr``, both inclusive."""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 from kilocast.functions.numeric import finite
 from kilocast.operators.joins import broadcast_if_small, look_up
-from kilocast.operators.quantiles import exact_quantiles, sorted_values, split_by_size
-from kilocast.runtime import materialize
+from kilocast.operators.quantiles import (
+    exact_quantiles,
+    quantiles_of_ranked,
+    ranked_values,
+    sorted_values,
+    split_by_size,
+)
+from kilocast.runtime import materialize, materialize_columnar, row_count
 
 FENCE_WIDTH = 1.5
 QUARTILES = {"q1": 0.25, "q3": 0.75}
@@ -112,15 +118,22 @@ def _trim(ordered: np.ndarray, k: float) -> tuple[int, int, int, float, float]:
 
 
 def _trim_across_tasks(days: DataFrame, id_col: str, k: float) -> DataFrame:
-    values = materialize(days.select(id_col, F.explode("readings").alias("value")).dropna())
-    steps, n_trims = None, 0
-    while not values.isEmpty():
-        inside = look_up(values, exact_fences(values, id_col, "value", k), [id_col], ["n_values", *FENCES])
-        inside = inside.where(is_inside(F.col("value")))
-        step = inside.groupBy(id_col, "n_values", *FENCES).agg(F.count("*").alias("n_kept"))
-        step = materialize(step.withColumn("n_rounds", F.lit(n_trims)))
-        shrinking = step.where(F.col("n_kept") < F.col("n_values"))
-        values = materialize(look_up(inside.select(id_col, "value"), shrinking, [id_col], []))
-        steps, n_trims = step if steps is None else steps.unionByName(step), n_trims + 1
+    """Rank the values once. What is left of a series is then a stretch of ranks: ``n_values`` after ``n_skipped``."""
+    ranked = materialize_columnar(ranked_values(days, [id_col], "readings"))
+    shrinking = materialize(ranked.groupBy(id_col).agg(F.lit(0).alias("n_skipped"), F.max("n_total").alias("n_values")))
+    steps = []
+    while row_count(shrinking):
+        left = look_up(ranked, shrinking, [id_col], ["n_skipped", "n_values"])
+        left = left.withColumns({"n_so_far": F.col("n_so_far") - F.col("n_skipped"), "n_total": F.col("n_values")})
+        left = left.where(F.col("n_so_far").between(1, F.col("n_total")))
+        limits = materialize(with_fences(quantiles_of_ranked(left, [id_col], QUARTILES), k))
+        step = look_up(left, limits, [id_col], FENCES).where(is_inside(F.col("value")))
+        step = step.groupBy(id_col, "n_values", *FENCES).agg(
+            F.lit(len(steps)).alias("n_rounds"),
+            F.sum("n").alias("n_kept"),
+            F.expr("min(n_skipped + n_so_far - n) AS n_skipped"),
+        )
+        steps.append(materialize_columnar(step))
+        shrinking = steps[-1].where("n_kept < n_values").withColumn("n_values", F.col("n_kept"))
     last = [F.max_by(name, "n_rounds").alias(name) for name in ("n_rounds", "n_kept", *FENCES)]
-    return steps.groupBy(id_col).agg(F.max("n_values").alias("n_readings"), *last)
+    return reduce(DataFrame.unionByName, steps).groupBy(id_col).agg(F.max("n_values").alias("n_readings"), *last)

@@ -25,7 +25,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value_col: str, probs: M
     """
     small, large = split_by_size(df, keys, value_col)
     quantiles = _by_sorting(small, keys, value_col, probs)
-    return quantiles if large is None else quantiles.unionByName(_by_ranking(large, keys, value_col, probs))
+    if large is None:
+        return quantiles
+    return quantiles.unionByName(quantiles_of_ranked(ranked_values(large, keys, value_col), keys, probs))
 
 
 def overall_quantiles(df: DataFrame, value_col: str, probs: Sequence[float]) -> list[float | None]:
@@ -64,6 +66,28 @@ def quantile_of_sorted(array_col: str, prob: float) -> Column:
     return _interpolate(lambda rank: F.get(array_col, rank.cast("int")), position, position % 1)
 
 
+def ranked_values(df: DataFrame, keys: Sequence[str], value_col: str) -> DataFrame:
+    """Each group's distinct ``value``s, with their count ``n``, the count ``n_so_far`` up to them, and ``n_total``."""
+    value = F.explode(value_col) if _holds_arrays(df, value_col) else F.col(value_col)
+    # Null stays in the tally with a count of zero, so that a group without values keeps its row.
+    tally = df.select(*keys, value.alias("value")).groupBy(*keys, "value").agg(F.count("value").alias("n"))
+    return with_running_totals(tally, keys, "value", ["n"])
+
+
+def quantiles_of_ranked(ranked: DataFrame, keys: Sequence[str], probs: Mapping[str, float]) -> DataFrame:
+    """Like ``exact_quantiles``, from the result of ``ranked_values``."""
+    n = F.max("n_total")
+
+    def value_at(rank: Column) -> Column:
+        return F.min(F.when(F.col("n_so_far") > rank, F.col("value")))
+
+    columns = [
+        _interpolate(value_at, (F.col("n_total") - 1) * prob, ((n - 1) * prob) % 1).alias(name)
+        for name, prob in probs.items()
+    ]
+    return ranked.groupBy(*keys).agg(n.alias("n_values"), *columns)
+
+
 def _holds_arrays(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, ArrayType)
 
@@ -77,19 +101,3 @@ def _by_sorting(df: DataFrame, keys: Sequence[str], value_col: str, probs: Mappi
     n_values = F.array_size("values").cast("long").alias("n_values")
     columns = [quantile_of_sorted("values", prob).alias(name) for name, prob in probs.items()]
     return sorted_values(df, keys, value_col).select(*keys, n_values, *columns)
-
-
-def _by_ranking(df: DataFrame, keys: Sequence[str], value_col: str, probs: Mapping[str, float]) -> DataFrame:
-    value = F.explode(value_col) if _holds_arrays(df, value_col) else F.col(value_col)
-    # Null stays in the tally with a count of zero, so that a group without values keeps its row.
-    tally = df.select(*keys, value.alias("_value")).groupBy(*keys, "_value").agg(F.count("_value").alias("_n"))
-    n = F.max("_n_total")
-
-    def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("_n_so_far") > rank, F.col("_value")))
-
-    columns = [
-        _interpolate(value_at, (F.col("_n_total") - 1) * prob, ((n - 1) * prob) % 1).alias(name)
-        for name, prob in probs.items()
-    ]
-    return with_running_totals(tally, keys, "_value", ["_n"]).groupBy(*keys).agg(n.alias("n_values"), *columns)

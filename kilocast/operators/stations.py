@@ -9,7 +9,7 @@ from kilocast.operators.correlation import Tiling, pair_correlation
 from kilocast.operators.joins import broadcast_if_small
 from kilocast.operators.quantiles import overall_quantiles
 from kilocast.operators.ranking import greatest_row
-from kilocast.runtime import materialize, row_count
+from kilocast.runtime import materialize_columnar, row_count
 
 # Correlations are compared at this many decimals, so that the order of summation can't break a tie.
 CORRELATION_DECIMALS = 10
@@ -75,6 +75,6 @@ def blend_stations(
         before = growing.select("zone_id", "step", "members", F.col("abs_corr").alias("_before"))
         improved = best.join(before, "zone_id").where(F.col("abs_corr") - F.col("_before") >= min_gain)
         grown = {"step": F.col("step") + 1, "members": F.array_append("members", F.col("station_id"))}
-        growing = materialize(improved.withColumns(grown).drop("_before"))
+        growing = materialize_columnar(improved.withColumns(grown).drop("_before"))
         steps = steps.unionByName(growing.select(*columns))
     return steps

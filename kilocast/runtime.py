@@ -48,13 +48,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a reliable checkpoint, for results that are read again or that end a loop step."""
+    """Compute ``df`` once into a reliable checkpoint, for results that are read again."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
 def materialize_columnar(df: DataFrame) -> DataFrame:
-    """Like ``materialize``, as Parquet: slower to write, but far smaller, and later passes read only their columns."""
+    """Like ``materialize``, as Parquet: slower to write, but far smaller, and later passes read only their columns.
+
+    Use it too for a table that a loop joins in its next step. A checkpoint keeps the planner's size estimate, which
+    each join multiplies, until planning does little else than multiply ever longer numbers. Files have a true size.
+    """
     path = scratch_folder(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,11 +1,13 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from collections.abc import Callable
+from functools import cache
 
 import pytest
 from pyspark.sql import SparkSession
 
-from kilocast.preparation import Preparation
+from kilocast.preparation import History, Preparation
 from kilocast.session import get_session
 from tests import odd_tables
 
@@ -15,8 +17,6 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -45,19 +45,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def preparations() -> dict[tuple, Preparation]:
-    return {}
+def remembering_readers() -> dict[type, Callable]:
+    return {owner: cache(owner.read) for owner in (History, Preparation)}
 
 
 @pytest.fixture
-def shared_preparation(monkeypatch: pytest.MonkeyPatch, preparations: dict[tuple, Preparation]) -> None:
+def shared_preparation(monkeypatch: pytest.MonkeyPatch, remembering_readers: dict[type, Callable]) -> None:
     """Prepare each data folder once for all tests that use this, instead of once per analysis."""
-    read = Preparation.read
-
-    def read_once(spark: SparkSession, *args, **kwargs) -> Preparation:
-        key = (*args, *kwargs.items())
-        if key not in preparations:
-            preparations[key] = read(spark, *args, **kwargs)
-        return preparations[key]
-
-    monkeypatch.setattr(Preparation, "read", read_once)
+    for owner, read in remembering_readers.items():
+        monkeypatch.setattr(owner, "read", read)

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import Phase, example, given, settings
 from hypothesis import strategies as st
@@ -81,6 +82,15 @@ def test_iterated_fences_equal_a_plain_loop(spark, odd_dir, monkeypatch, limit):
     assert tuples(cleaning.iterated_fences(spark, odd_dir)) == [pytest.approx(row) for row in expected]
 
 
+def test_an_oversized_series_can_be_trimmed_many_times_on_both_sides(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "MAX_VALUES_IN_MEMORY", 50)
+    series = {1: [(-1.06) ** power for power in range(260)], 2: [1.06**power for power in range(130)]}
+    expected = [(zone, *brute_force.iterated_fences(pd.Series(values))) for zone, values in series.items()]
+    assert max(row[2] for row in expected) >= 12
+    found = fences.iterated_fences(day_rows(spark, "zone_id", {**series, 3: [None] * 100}), "zone_id")
+    assert tuples(found) == [pytest.approx(row) for row in expected]
+
+
 def assert_rank_within(values, estimate, prob, error):
     assert values.min() <= estimate <= values.max()
     assert (values < estimate).sum() <= (prob + error) * len(values) + 1
