@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilocast.llm.arrays import cut_list, split_words
-from kilocast.llm.frames import add_computed, text_of
+from kilocast.llm.arrays import balanced_ranges, cut_list, split_words
+from kilocast.llm.frames import SLICE_BYTES, add_computed, text_of
 from kilocast.llm.logistic import Sparse, fit_logistic, sigmoid
 from kilocast.runtime import materialize_columnar
 
@@ -27,8 +27,11 @@ CATEGORY_SEEDS = {
     "threat": ("beat", "die", "hurt", "kill", "murder", "shoot", "stab"),
 }
 
-# The start of a word is a term too, which lets inflected forms share their evidence.
-STEM_CHARS = 4
+# The starts of a word are terms too, which lets inflected forms share their evidence.
+STEM_CHARS = (3, 4, 5, 6, 7)
+
+# A longer text has more chance hits. That is allowed for only up to this length, so that padding hides nothing.
+MAX_EXCUSING_WORDS = 1_000
 
 # A term is used if its log-likelihood ratio for some category reaches this.
 MIN_EVIDENCE = 6.0
@@ -51,7 +54,7 @@ class ToxicityChain:
         def compute(slices: Iterator[pa.Array]) -> Iterator[list]:
             terms = pa.array(self.terms, pa.string())
             for texts in slices:
-                counts, n_words = _term_counts(texts, terms)
+                counts, n_words, _ = _term_counts(texts, terms)
                 inputs, columns = _inputs(counts, n_words), []
                 for weights in self.weights:
                     columns.append(sigmoid(inputs.times(weights)) * (n_words > 0))
@@ -73,13 +76,15 @@ def labelled_sample(
     """``text`` and the 0/1 ``categories`` of at most ``max_examples`` labelled ids, chosen by a hash.
 
     Labels with a null id or category are ignored. Of an id's repeated rows the highest label and the first text in
-    sort order count.
+    sort order count. Equally labelled copies are one example, or the words of a much-copied text would look telling.
     """
     flags = [F.max((F.col(name).cast("double") > 0).cast("int")).alias(name) for name in categories]
     known = labels.dropna(subset=[id_col, *categories]).groupBy(F.col(id_col).alias("id")).agg(*flags)
     chosen = F.broadcast(known.orderBy(F.xxhash64("id"), "id").limit(max_examples))
     examples = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")).join(chosen, "id")
-    return examples.groupBy("id", *categories).agg(F.min("text").alias("text")).drop("id")
+    for same in (F.col("id"), _copy_signature(F.col("text"))):
+        examples = examples.groupBy(same.alias("id"), *categories).agg(F.min("text").alias("text"))
+    return examples.drop("id")
 
 
 def with_seeded_categories(
@@ -124,44 +129,54 @@ def fit_from_flags(docs: DataFrame, labels: DataFrame, flag: str = "toxic", max_
     return fit_chain(examples, [*CATEGORY_SEEDS, flag])
 
 
-def _terms_of(words: pa.Array) -> list[pa.Array]:
-    """For each word: itself in lower case and without the punctuation around it, and its stem."""
-    plain = pc.utf8_trim(pc.utf8_lower(words.cast(pa.string())), r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~¡«»¿‘’“”„…""")
-    return [plain, pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, STEM_CHARS), "*", "")]
+def _copy_signature(text: Column) -> Column:
+    """The two lowest hashes among a text and its long words, which copies share and most near copies too."""
+    parts = F.array_append(F.regexp_extract_all(text, F.lit(r"(?<!\S)\S{9,}"), 0), text)
+    return F.slice(F.sort_array(F.array_distinct(F.transform(parts, lambda part: F.xxhash64(part)))), 1, 2)
 
 
-def _term_counts(texts: pa.Array, terms: pa.Array) -> tuple[Sparse, np.ndarray]:
-    """How often each text holds each of the ``terms``, and how many words it has."""
-    words, cells, width = split_words(texts), [], max(1, len(terms))
-    for form in _terms_of(words.distinct):
-        numbers = pc.index_in(form, terms).fill_null(-1).to_numpy()[words.ids]
-        cells.append(words.text_no[numbers >= 0] * width + numbers[numbers >= 0])
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+def _terms_of(words: pa.Array) -> list[pa.Array]:
+    """For each word: itself in lower case and without the punctuation around it, and each shorter stem, or null."""
+    plain = pc.utf8_trim(pc.utf8_lower(words.cast(pa.string())), r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~¡«»¿‘’“”„…""")
+    lengths = pc.utf8_length(plain)
+    stems = [pc.utf8_slice_codeunits(pc.if_else(pc.greater(lengths, n), plain, None), 0, n) for n in STEM_CHARS]
+    return [plain, *(pc.binary_join_element_wise(stem, "*", "") for stem in stems)]
+
+
+def _term_counts(texts: pa.Array, terms: pa.Array | None = None) -> tuple[Sparse, np.ndarray, pa.Array]:
+    """How often each text holds each of the ``terms``, by default all that occur; its number of words; the terms."""
+    words = split_words(texts)
+    forms = pa.concat_arrays(_terms_of(words.distinct))
+    terms = forms.drop_null().unique() if terms is None else terms
+    numbers = pc.index_in(forms, terms).fill_null(-1).to_numpy().reshape(1 + len(STEM_CHARS), -1)
+    telling = (numbers >= 0).any(axis=0)[words.ids]
+    numbers = numbers[:, words.ids[telling]]
+    cells, counts = np.unique((words.text_no[telling] << 32 | numbers)[numbers >= 0], return_counts=True)
     n_words = np.bincount(words.text_no, minlength=len(texts))
-    return Sparse(cells // width, cells % width, counts, (len(texts), len(terms))), n_words
+    return Sparse(cells >> 32, cells & 0xFFFFFFFF, counts, (len(texts), len(terms))), n_words, terms
 
 
 def _inputs(counts: Sparse, n_words: np.ndarray) -> Sparse:
-    damped = counts._replace(values=np.log1p(counts.values))
-    return damped.with_column(np.log10(1.0 + n_words)).with_column(np.ones(len(n_words)))
+    length = np.log10(np.clip(n_words, 1, MAX_EXCUSING_WORDS) / MAX_EXCUSING_WORDS)
+    return counts._replace(values=np.log1p(counts.values)).with_column(length).with_column(np.ones(len(n_words)))
 
 
 def _telling_terms(examples: DataFrame, n_categories: int, n_folds: int, max_terms: int) -> tuple[list[str], np.ndarray]:
     """The terms that point to a category, and for each held-out fold whether the other folds alone show that."""
-
-    def distinct_terms(slices: Iterator[pa.Array]) -> Iterator[tuple]:
-        for texts in slices:
-            terms = pa.concat_arrays(_terms_of(split_words(texts).distinct)).unique()
-            counts, _ = _term_counts(texts, terms)
-            yield (cut_list(terms.take(counts.columns), np.searchsorted(counts.rows, np.arange(len(texts) + 1))),)
-
     folds, categories = range(n_folds + 1), range(n_categories)
-    seen = [F.count_if(F.col("fold") != fold).alias(f"n_{fold}") for fold in folds] + [
-        F.count_if((F.col("fold") != fold) & (F.col("labels")[category] == 1)).alias(f"hits_{fold}_{category}")
-        for fold in folds
-        for category in categories
-    ]
-    totals = examples.agg(*seen).first()
+    groups = {f"n_{fold}": F.col("fold") != fold for fold in folds}
+    groups |= {f"hits_{fold}_{n}": groups[f"n_{fold}"] & (F.col("labels")[n] == 1) for fold in folds for n in categories}
+    members, names = examples.select("text", *[held.cast("int").alias(name) for name, held in groups.items()]), list(groups)
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
+    totals = members.agg(*sums).first()
+
+    def examples_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in balanced_ranges(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
+                counts, _, terms = _term_counts(batch["text"][start:end])
+                holders = (counts.columns[batch[name].to_numpy()[start + counts.rows] == 1] for name in names)
+                columns = [np.bincount(held, minlength=len(terms)).astype(np.int32) for held in holders]
+                yield pa.record_batch([terms, *columns], ["term", *names])
 
     def evidence(fold: int, category: int) -> Column:
         rate = (totals[f"hits_{fold}_{category}"] + 0.5) / (totals[f"n_{fold}"] + 1)
@@ -169,8 +184,8 @@ def _telling_terms(examples: DataFrame, n_categories: int, n_folds: int, max_ter
         against = F.when(n > hits, (n - hits) * F.log((n - hits) / (n * (1 - rate)))).otherwise(0.0)
         return F.when(hits > n * rate, hits * F.log(hits / (n * rate)) + against).otherwise(0.0)
 
-    held = add_computed(examples, F.col("text"), distinct_terms, "terms array<string>")
-    counted = held.select("fold", "labels", F.explode_outer("terms").alias("term")).dropna().groupBy("term").agg(*seen)
+    partial = members.mapInArrow(examples_per_term, "term string" + "".join(f", {name} int" for name in names))
+    counted = partial.groupBy("term").agg(*sums)
     by_fold = F.array(*[F.array_max(F.array(*[evidence(fold, each) for each in categories])) for fold in folds])
     ranked = counted.select("term", by_fold.alias("evidence")).orderBy(F.array_max("evidence").desc(), "term")
     best = [row for row in ranked.limit(max_terms).collect() if max(row.evidence) >= MIN_EVIDENCE]
@@ -183,7 +198,7 @@ def _gather(examples: DataFrame, terms: list[str]) -> tuple[Sparse, np.ndarray,
 
     def compute(slices: Iterator[pa.Array]) -> Iterator[tuple]:
         for texts in slices:
-            counts, n_words = _term_counts(texts, pa.array(terms, pa.string()))
+            counts, n_words, _ = _term_counts(texts, pa.array(terms, pa.string()))
             offsets = np.searchsorted(counts.rows, np.arange(len(texts) + 1))
             yield cut_list(counts.columns, offsets), cut_list(counts.values, offsets), n_words
 
