@@ -24,7 +24,7 @@ from kilocast.runtime import materialize_columnar
 CATEGORY_SEEDS = {
     "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
     "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
-    "threat": ("beat", "die", "hurt", "kill", "murder", "shoot", "stab"),
+    "threat": ("hurt", "kill", "murder", "shoot", "strangle"),
 }
 
 # The starts of a word are terms too, which lets inflected forms share their evidence.
@@ -33,7 +33,8 @@ STEM_CHARS = (3, 4, 5, 6, 7)
 # A longer text has more chance hits. That is allowed for only up to this length, so that padding hides nothing.
 MAX_EXCUSING_WORDS = 1_000
 
-# A term is used if its log-likelihood ratio for some category reaches this.
+# A term is used if it multiplies the odds of some category by at least this, with this log-likelihood ratio.
+MIN_LIFT = 3.0
 MIN_EVIDENCE = 6.0
 
 
@@ -182,7 +183,8 @@ def _telling_terms(examples: DataFrame, n_categories: int, n_folds: int, max_ter
         rate = (totals[f"hits_{fold}_{category}"] + 0.5) / (totals[f"n_{fold}"] + 1)
         n, hits = F.col(f"n_{fold}"), F.col(f"hits_{fold}_{category}")
         against = F.when(n > hits, (n - hits) * F.log((n - hits) / (n * (1 - rate)))).otherwise(0.0)
-        return F.when(hits > n * rate, hits * F.log(hits / (n * rate)) + against).otherwise(0.0)
+        lifts = hits * (1 - rate) > MIN_LIFT * (n - hits) * rate
+        return F.when(lifts, hits * F.log(hits / (n * rate)) + against).otherwise(0.0)
 
     partial = members.mapInArrow(examples_per_term, "term string" + "".join(f", {name} int" for name in names))
     counted = partial.groupBy("term").agg(*sums)
