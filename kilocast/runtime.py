@@ -1,6 +1,8 @@
 """Keeping intermediate results on shared storage, and keeping the cluster's cores busy."""
 
 import atexit
+import contextlib
+import contextvars
 import functools
 import math
 import shutil
@@ -8,13 +10,15 @@ import tempfile
 import threading
 import uuid
 import weakref
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from kilocast.sources.files import Files
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,6 +27,7 @@ ROWS_WORTH_A_TASK = 100_000
 
 _folder_lock = threading.Lock()
 _row_counts: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
+_cleanup: contextvars.ContextVar[contextlib.ExitStack | None] = contextvars.ContextVar("cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,10 +52,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextlib.contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete what is materialized within this block or function when it ends. Nothing may read that afterwards."""
+    with contextlib.ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``scratch_folder`` that ends with the enclosing ``temporary_tables``, if there is one."""
+    return _deleted_later(spark, scratch_folder(spark, purpose))
+
+
+def _deleted_later(spark: SparkSession, path: str) -> str:
+    if cleanup := _cleanup.get():
+        cleanup.callback(Files(spark, path).delete, path)
+    return path
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, for results that are read again."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    _deleted_later(df.sparkSession, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
 def materialize_columnar(df: DataFrame) -> DataFrame:
@@ -59,11 +85,20 @@ def materialize_columnar(df: DataFrame) -> DataFrame:
     Use it too for a table that a loop joins in its next step. A checkpoint keeps the planner's size estimate, which
     each join multiplies, until planning does little else than multiply ever longer numbers. Files have a true size.
     """
-    path = scratch_folder(df.sparkSession, "table")
+    path = temporary_folder(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize_columnar`` for what ``compute`` returns. The tables that it made on the way are then deleted."""
+    path = temporary_folder(spark, "table")
+    with temporary_tables():
+        result = compute()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def spread(materialized: DataFrame) -> DataFrame:
     """The rows in one partition per core, ahead of work that multiplies them.
 
@@ -105,5 +140,6 @@ def step(compute: Callable[..., T]) -> property:
 def concurrently(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent calls at once, so that their small Spark jobs don't leave the cluster idle in turn."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+        inheriting = inheritable_thread_target(spark)
+        futures = [pool.submit(contextvars.copy_context().run, inheriting(call)) for call in calls]
         return [future.result() for future in futures]

@@ -1,19 +1,22 @@
-"""The few file operations that DataFrames lack, through the session's Hadoop file system. None of them deletes."""
+"""The few file operations that DataFrames lack, through the session's Hadoop file system."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # What Spark leaves in an output folder: data files, markers, checksums and partition folders.
 SPARK_OUTPUT = "{part-*,_*,.*,*=*}"
 
+NAMES_PER_PAGE = 100_000
+
 
 class Files:
     """The file system on which ``path`` lies."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_of = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._path_of(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
@@ -24,6 +27,14 @@ class Files:
         """The length of a file in bytes; 0 if there is none."""
         return self._system.getFileStatus(self._path_of(path)).getLen() if self.exists(path) else 0
 
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
+        stream = self._system.open(self._path_of(path))
+        try:
+            return bytes(self._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+        finally:
+            stream.close()
+
     def write(self, path: str, content: bytes) -> None:
         """Make ``content`` the content of a file."""
         stream = self._system.create(self._path_of(path), True)
@@ -32,11 +43,38 @@ class Files:
         finally:
             stream.close()
 
+    def publish(self, path: str, content: bytes) -> None:
+        """Create a file that readers see whole or not at all."""
+        self.write(f"{path}.pending", content)
+        if self.exists(path) or not self._system.rename(self._path_of(f"{path}.pending"), self._path_of(path)):
+            raise FileExistsError(f"{path} was created by another writer.")
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file from this file system to any other."""
+        settings, to = self._system.getConf(), self._path_of(target)
+        helper = self._jvm.org.apache.hadoop.fs.FileUtil
+        helper.copy(self._system, self._path_of(source), to.getFileSystem(settings), to, False, settings)
+
+    def delete(self, path: str) -> None:
+        """Delete a scratch folder that this run has made."""
+        self._system.delete(self._path_of(path), True)
+
+    def name_pages(self, folder: str, pattern: str = "*") -> Iterator[list[str]]:
+        """The sorted names of a folder's entries that match a glob pattern, hidden ones too, a page at a time."""
+        literal = re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder)
+        if matches := self._system.globStatus(self._path_of(f"{literal}/{pattern}")):
+            paths = self._jvm.scala.Predef.genericWrapArray(self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches))
+            for start in range(0, len(matches), NAMES_PER_PAGE):
+                page = paths.slice(start, start + NAMES_PER_PAGE).mkString("\0")
+                yield [path.rpartition("/")[2] for path in page.split("\0")]
+
+    def names(self, folder: str, pattern: str) -> list[str]:
+        """All ``name_pages`` at once, for patterns that match few entries."""
+        return [name for page in self.name_pages(folder, pattern) for name in page]
+
     def holds_only(self, path: str, pattern: str) -> bool:
         """Whether ``path`` is a folder whose entries all match a glob pattern."""
-        literal = re.sub(r"[*?\[\]{}]", r"\\\g<0>", path)
-        matches = self._system.globStatus(self._path_of(f"{literal}/{pattern}")) or ()
-        return len(matches) == len(self._system.listStatus(self._path_of(path)))
+        return sum(map(len, self.name_pages(path, pattern))) == len(self._system.listStatus(self._path_of(path)))
 
 
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
