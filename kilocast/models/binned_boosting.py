@@ -1,148 +1,173 @@
-"""Gradient boosting in a handful of passes over the rows, instead of one pass per tree level.
+"""Gradient boosting on binned features, by the same rules at every size.
 
-Spark first sums the current residuals by the values of each feature, which shows where thresholds are worth having.
-It then sums them into one joint histogram over those thresholds. For any tree that uses only these thresholds the
-histogram is as good as the rows themselves, so a whole batch of trees is fitted from it: every row counts, and the
-leaf values are exact. Its size is fixed by ``MAX_CELLS`` whatever the number of rows. The next batch of trees gets
-new thresholds from the new residuals.
+Each feature gets its own bins, whatever the other features look like. Spark then reduces the rows to cells, one count
+and label sum per combination of bins that occurs, which for squared loss is as good as the rows themselves. So the
+rows are read twice, and the many passes of boosting run over cells, whose number stops growing with the data. The
+cells stay on the executors, and a pass brings back only one histogram per node and feature.
 """
 
-import heapq
 import math
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from kilocast.models.arrays import matrix
-from kilocast.models.blocks import Block, map_blocks
-from kilocast.models.trees import Boosting, Forest, Tree, boost_cells, histograms
-
-TREES_PER_HISTOGRAM = 50
-MAX_CELLS = 65_536
-MAX_THRESHOLDS = 511
-
-# With more distinct values than this over all features, values are first snapped to a grid of quantiles.
-MAX_DISTINCT_VALUES = 100_000
-GRID_POINTS = 8_192
-
-
-def fit_binned(blocks: DataFrame, settings: Boosting) -> Forest | None:
-    """Fit to the training rows that ``kilocast.models.blocks.pack`` has packed; None if there are none."""
-    forest, grid = Forest(0.0), None
-    marginals = _marginals(blocks, forest, grid)
-    if marginals.shape[1] > MAX_DISTINCT_VALUES:
-        grid = _quantile_grid(blocks)
-        marginals = _marginals(blocks, forest, grid)
-    if marginals.size == 0:
+from kilocast.models.arrays import chunks, matrix
+from kilocast.models.levels import Level, grow_trees
+from kilocast.models.trees import Boosting, Forest, Tree, histograms
+from kilocast.operators.ranking import with_running_totals
+from kilocast.runtime import materialize
+
+MAX_BINS = 256
+
+# Cells are dealt out so that a task is worth its start, and to more tasks than cores only if they must be.
+MIN_TASK_CELLS = 150_000
+MAX_TASK_CELLS = 4_000_000
+
+# Cached residuals are brought up to date after this many trees; until then tasks subtract the newer trees.
+TREES_PER_UPDATE = 5
+HISTOGRAMS_PER_MERGE = 64
+
+
+@dataclass(frozen=True)
+class BinnedRows:
+    """Training rows as materialized ``cells`` of bin numbers with ``n`` and ``s``, and each feature's bin ``edges``."""
+
+    cells: DataFrame
+    edges: list[np.ndarray]
+    n_cells: int
+    mean: float
+
+    @classmethod
+    def of(cls, rows: DataFrame, max_bins: Sequence[int] = (MAX_BINS,)) -> "BinnedRows | None":
+        """Bin ``rows``, whose last column is the label and whose others are the features; None without rows."""
+        if not (edges := bin_edges(rows, max_bins)):
+            return None
+        names = [f"bin_{feature}" for feature in range(len(edges))]
+
+        def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for *features, label in chunks(batches):
+                bins = [np.searchsorted(cuts, values).astype(np.int16) for cuts, values in zip(edges, features)]
+                yield pa.record_batch([*bins, label], [*names, "label"])
+
+        binned = rows.mapInArrow(to_bins, "".join(f"{name} short, " for name in names) + "label double")
+        cells = materialize(binned.groupBy(*names).agg(F.count("*").alias("n"), F.sum("label").alias("s")))
+        return cls(cells, edges, *cells.agg(F.count("*"), F.sum("s") / F.sum("n")).first())
+
+
+def bin_edges(rows: DataFrame, max_bins: Sequence[int] = (MAX_BINS,)) -> list[np.ndarray]:
+    """Each feature's candidate thresholds, midway between its bins. ``max_bins`` has one entry, or one per feature.
+
+    Every value is a bin while there are bins enough. Otherwise bins hold equal shares of a weight that is half rows
+    and half squared labels, so a value with outstanding labels, such as a city among villages, keeps its own bin.
+    """
+    *features, label = rows.columns
+    if len(max_bins) not in (1, len(features)) or not all(2 <= limit < 2**15 for limit in max_bins):
+        raise ValueError("Give one number of bins, or one for each feature, from 2 to 32,767.")
+    limit = F.lit(np.resize(max_bins, len(features)).tolist())[F.col("feature")]
+    each = F.posexplode(F.array(*[F.col(name).cast("double") for name in features])).alias("feature", "value")
+    values = rows.select(each, F.col(label).alias("label")).groupBy("feature", "value").agg(
+        F.lit(1).alias("one"), F.count("*").alias("n"), (F.sum("label") * F.avg("label")).alias("mass")
+    )
+    ranked = with_running_totals(values, ["feature"], "value", ["one", "n", "mass"])
+    by_rows, by_mass = (F.expr(f"try_divide({name}_so_far - {name} / 2, {name}_total)") for name in ("n", "mass"))
+    shared = F.floor(limit * (by_rows + F.coalesce(by_mass, by_rows)) / 2)
+    bin_number = F.when(F.col("one_total") <= limit, F.col("one_so_far")).otherwise(shared)
+    bins = ranked.groupBy("feature", bin_number).agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    feature, _, low, high = matrix(bins.toArrow().sort_by("low").columns)
+    return [(high[feature == f][:-1] + low[feature == f][1:]) / 2 for f in np.unique(feature)]
+
+
+def fit_binned(binned: BinnedRows | None, settings: Boosting) -> Forest | None:
+    """Fit to binned rows; None if there are none. How the cells are divided doesn't change the trees."""
+    if binned is None:
         return None
-    feature, _, n, s = marginals
-    forest = Forest(float(s[feature == 0].sum() / n[feature == 0].sum()))
-
-    while missing := settings.n_trees - len(forest.trees):
-        edges = _choose_thresholds(_marginals(blocks, forest, grid) if forest.trees else marginals)
-        bins, counts, sums = _joint_histogram(blocks, forest, edges)
-        trees = boost_cells(bins, counts, sums, replace(settings, n_trees=min(missing, TREES_PER_HISTOGRAM)))
-        forest = Forest(forest.base, (*forest.trees, *(_on_values(tree, edges) for tree in trees)))
-    return forest
-
-
-def _quantile_grid(blocks: DataFrame) -> list[np.ndarray]:
-    """For each feature, quantiles of the values that occur in the blocks."""
-
-    def distinct_values(block: Block) -> dict[str, np.ndarray]:
-        return {"feature": block.feature, "value": block.value}
-
-    values = map_blocks(blocks, Forest(0.0), distinct_values, "feature long, value double")
-    probs = F.lit(np.linspace(0, 1, GRID_POINTS))
-    quantiles = values.groupBy("feature").agg(F.percentile_approx("value", probs, 2 * GRID_POINTS))
-    return [np.unique(points) for _, points in sorted(quantiles.collect())]
-
-
-def _marginals(blocks: DataFrame, forest: Forest, grid: Sequence[np.ndarray] | None) -> np.ndarray:
-    """Feature, value, row count and residual sum, sorted. One entry over the limit signals that a grid is needed."""
-
-    def summarise(block: Block) -> dict[str, np.ndarray]:
-        n, s = histograms(block.codes, np.intp(0), (1, len(block.value)), block.residuals)
-        value = block.value
-        if grid is not None:
-            nearest = _slot_bins(block, [_midpoints(points) for points in grid])
-            value = np.concatenate([points[nearest[block.feature == feature]] for feature, points in enumerate(grid)])
-        return {"feature": block.feature, "value": value, "n": n[0], "s": s[0]}
-
-    partials = map_blocks(blocks, forest, summarise, "feature long, value double, n double, s double")
-    totals = partials.groupBy("feature", "value").sum("n", "s")
-    if grid is None:
-        totals = totals.limit(MAX_DISTINCT_VALUES + 1)
-    return matrix(totals.toArrow().sort_by([("feature", "ascending"), ("value", "ascending")]).columns)
-
-
-def _slot_bins(block: Block, edges: Sequence[np.ndarray]) -> np.ndarray:
-    """For each of the block's distinct values, the bin in which it lies among its feature's edges."""
-    return np.concatenate([np.searchsorted(cuts, block.value[block.feature == f]) for f, cuts in enumerate(edges)])
-
-
-def _choose_thresholds(marginals: np.ndarray) -> list[np.ndarray]:
-    """Share out the cell budget: each further threshold goes to the feature with the most gain still unclaimed."""
-    ranked = [_rank_thresholds(*marginals[1:, marginals[0] == feature]) for feature in np.unique(marginals[0])]
-    unclaimed = [np.cumsum([0.0, *gains[::-1]])[::-1] for _, gains in ranked]
-    n_bins = [1] * len(ranked)
-    while True:
-        n_cells = math.prod(n_bins)
-        affordable = [
-            feature
-            for feature, bins in enumerate(n_bins)
-            if bins < len(unclaimed[feature]) and n_cells // bins * (bins + 1) <= MAX_CELLS
-        ]
-        if not affordable:
-            return [np.sort(thresholds[: bins - 1]) for (thresholds, _), bins in zip(ranked, n_bins)]
-        # Every feature gets one threshold first: it may matter only together with another.
-        n_bins[max(affordable, key=lambda f: (n_bins[f] == 1, unclaimed[f][n_bins[f] - 1]))] += 1
-
-
-def _rank_thresholds(values: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> tuple[list[float], list[float]]:
-    """One feature's thresholds and their gains, in the order in which a best-first tree on it would take them."""
-    n, s = np.cumsum([0, *counts]), np.cumsum([0, *sums])
-    midpoints, queue, thresholds, gains = _midpoints(values), [], [], []
-
-    def offer(start: int, end: int) -> None:
-        if end - start > 1:
-            n_all, n_left = n[end] - n[start], n[start + 1 : end] - n[start]
-            surplus = s[start + 1 : end] - s[start] - n_left * (s[end] - s[start]) / n_all
-            gain = surplus**2 * n_all / (n_left * (n_all - n_left))
-            heapq.heappush(queue, (-gain.max(), start, start + 1 + int(gain.argmax()), end))
-
-    offer(0, len(values))
-    while queue and len(thresholds) < MAX_THRESHOLDS:
-        loss, start, cut, end = heapq.heappop(queue)
-        thresholds.append(midpoints[cut - 1])
-        gains.append(-loss)
-        offer(start, cut)
-        offer(cut, end)
-    return thresholds, gains
-
-
-def _midpoints(values: np.ndarray) -> np.ndarray:
-    return (values[:-1] + values[1:]) / 2
-
-
-def _joint_histogram(
-    blocks: DataFrame, forest: Forest, edges: Sequence[np.ndarray]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The occupied cells: their bin along each feature, their row counts and their residual sums."""
-    shape = [len(cuts) + 1 for cuts in edges]
-
-    def summarise(block: Block) -> dict[str, np.ndarray]:
-        cell = np.ravel_multi_index(_slot_bins(block, edges).take(block.codes), shape)
-        n, s = np.bincount(cell), np.bincount(cell, block.residuals)
-        occupied = np.flatnonzero(n)
-        return {"cell": occupied, "n": n[occupied], "s": s[occupied]}
-
-    totals = map_blocks(blocks, forest, summarise, "cell long, n long, s double").groupBy("cell").sum("n", "s")
-    cell, n, s = matrix(totals.toArrow().sort_by("cell").columns)
-    return np.array(np.unravel_index(cell.astype(np.intp), shape), dtype=np.float32), n, s
+    widths, base = [len(cuts) + 1 for cuts in binned.edges], binned.mean
+    cores = binned.cells.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(cores, math.ceil(binned.n_cells / MIN_TASK_CELLS)), math.ceil(binned.n_cells / MAX_TASK_CELLS))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"block": [chunk.tobytes()]}) for chunk in chunks(batches))
+
+    def unpack(row: Row) -> _Cells:
+        *bins, counts, sums = np.frombuffer(row.block).reshape(len(widths) + 2, -1)
+        return _Cells(np.array(bins, np.int16), counts, sums - counts * base)
+
+    # A pass over a cached RDD of arrays needs no planning and decodes no rows, which would cost more than its sums.
+    blocks = binned.cells.repartition(n_tasks).mapInArrow(pack, "block binary").rdd.map(unpack)
+    trees = _grow_across_tasks(blocks, widths, settings) if n_tasks > 1 else _grow_in_one_task(blocks, widths, settings)
+    return Forest(base, tuple(_on_values(tree, binned.edges) for tree in trees))
+
+
+class _Cells(NamedTuple):
+    bins: np.ndarray
+    counts: np.ndarray
+    residuals: np.ndarray
+
+    def after(self, trees: Sequence[Tree]) -> "_Cells":
+        return self._replace(residuals=self.residuals - self.counts * Forest(0.0, tuple(trees)).predict(self.bins))
+
+    def histograms(self, tree: Tree, widths: Sequence[int]) -> np.ndarray:
+        """Counts and residual sums by leaf of ``tree`` and by bin, with the features side by side."""
+        leaves, n_leaves = tree.leaves(self.bins), len(tree.value)
+        return np.concatenate(
+            [
+                histograms([bins], leaves, (n_leaves, width), self.residuals, self.counts)
+                for bins, width in zip(self.bins, widths)
+            ],
+            axis=2,
+        )
+
+
+def _level(widths: Sequence[int], totals: np.ndarray) -> Level:
+    return Level(np.repeat(np.arange(len(widths)), widths), np.concatenate([np.arange(n) for n in widths]), *totals)
+
+
+def _grow_across_tasks(blocks: RDD, widths: Sequence[int], settings: Boosting) -> list[Tree]:
+    """Lost blocks are computed again from the materialized cells and the trees so far."""
+    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), HISTOGRAMS_PER_MERGE)))
+    cached, n_applied = [blocks.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)], 0
+
+    def measure(finished: Sequence[Tree], tree: Tree) -> Level:
+        nonlocal n_applied
+        if len(due := finished[n_applied:]) == TREES_PER_UPDATE:
+            cached.append(cached[-1].map(lambda block: tuple(_Cells(*block).after(due))))
+            cached[-1].persist(StorageLevel.MEMORY_AND_DISK)
+            n_applied = len(finished)
+        newer = finished[n_applied:]
+        partial = cached[-1].map(lambda block: _Cells(*block).after(newer).histograms(tree, widths))
+        totals = partial.treeReduce(np.add, depth)
+        while len(cached) > 1:
+            cached.pop(0).unpersist()
+        return _level(widths, totals)
+
+    try:
+        return grow_trees(measure, settings)
+    finally:
+        for held in cached:
+            held.unpersist()
+
+
+def _grow_in_one_task(blocks: RDD, widths: Sequence[int], settings: Boosting) -> list[Tree]:
+    """The same passes for cells that are too few to divide, so that no histograms need to be exchanged."""
+
+    def grow(held: list[_Cells]) -> str:
+        n_applied = 0
+
+        def measure(finished: Sequence[Tree], tree: Tree) -> Level:
+            nonlocal held, n_applied
+            held, n_applied = [block.after(finished[n_applied:]) for block in held], len(finished)
+            return _level(widths, sum(block.histograms(tree, widths) for block in held))
+
+        return Forest(0.0, tuple(grow_trees(measure, settings))).to_json()
+
+    (forest,) = blocks.mapPartitions(lambda held: [grow(list(held))]).collect()
+    return list(Forest.from_json(forest).trees)
 
 
 def _on_values(tree: Tree, edges: Sequence[np.ndarray]) -> Tree:

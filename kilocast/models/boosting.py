@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from kilocast.columns import FEATURES, LABEL
 from kilocast.models.arrays import chunks, matrix
-from kilocast.models.binned_boosting import fit_binned
-from kilocast.models.blocks import pack
+from kilocast.models.binned_boosting import MAX_BINS, BinnedRows, fit_binned
 from kilocast.models.exhaustive_boosting import fit_exhaustive
 from kilocast.models.trees import Boosting, Forest
 from kilocast.operators.splitting import SEED
-from kilocast.runtime import shared_folder
+from kilocast.runtime import shared_folder, temporary_tables
 
 METHODS = ("binned", "exhaustive", "mllib")
 MAX_DEPTH = 10
@@ -42,23 +41,26 @@ class BoostedTrees(
 
     ``method`` decides which thresholds are considered, and so what fitting costs:
 
-    * ``binned``: thresholds picked from the residuals; two passes over the rows per 50 trees.
-    * ``exhaustive``: every threshold; about two passes per tree of depth 3.
+    * ``binned``: those between at most ``maxBins`` bins of each feature. Two passes reduce the rows to cells, and a
+      tree of depth 3 takes about two passes over those.
+    * ``exhaustive``: every threshold; about two passes over the rows per tree of depth 3.
     * ``mllib``: Spark's ``GBTRegressor`` with 256 quantile bins; one pass per tree level. Only this uses ``seed``.
 
     Features and label must be finite.
     """
 
     maxDepth = Param(Params._dummy(), "maxDepth", "levels of splits in a tree", TypeConverters.toInt)
+    maxBins = Param(Params._dummy(), "maxBins", "bins of every feature, or of each in turn", TypeConverters.toListInt)
     method = Param(Params._dummy(), "method", "binned, exhaustive or mllib", TypeConverters.toString)
 
     @keyword_only
     def __init__(self, **params):
         super().__init__()
         self._setDefault(inputCols=list(FEATURES), labelCol=LABEL, predictionCol="y_pred", method="binned", seed=SEED)
-        self._setDefault(maxIter=Boosting.n_trees, stepSize=Boosting.rate, maxDepth=Boosting.depth)
+        self._setDefault(maxIter=Boosting.n_trees, stepSize=Boosting.rate, maxDepth=Boosting.depth, maxBins=[MAX_BINS])
         self._set(**params)
 
+    @temporary_tables()
     def _fit(self, dataset: DataFrame) -> Model:
         settings = Boosting(self.getMaxIter(), self.getStepSize(), self.getOrDefault(self.maxDepth))
         if settings.n_trees < 0 or not 1 <= settings.depth <= MAX_DEPTH:
@@ -69,7 +71,10 @@ class BoostedTrees(
         if method not in METHODS:
             raise ValueError(f"Unknown boosting method: {method}")
         rows = dataset.select(*self.getInputCols(), self.getLabelCol())
-        forest = fit_binned(pack(rows), settings) if method == "binned" else fit_exhaustive(rows, settings)
+        if method == "binned":
+            forest = fit_binned(BinnedRows.of(rows, self.getOrDefault(self.maxBins)), settings)
+        else:
+            forest = fit_exhaustive(rows, settings)
         return BoostedTreesModel(
             inputCols=self.getInputCols(),
             predictionCol=self.getPredictionCol(),

@@ -13,8 +13,9 @@ from kilocast.jobs.forecast_week import forecast_all_zones
 from kilocast.models import binned_boosting, exhaustive_boosting, per_zone
 from kilocast.models.boosting import BoostedTrees
 from kilocast.models.pipeline import forecast_period, gbt_regress
+from kilocast.models.trees import Boosting
 from kilocast.operators.features import forecast_grid
-from kilocast.plans import boosting, cleaning, live, neighbours, weather
+from kilocast.plans import boosting, cleaning, datasets, live, neighbours, weather
 from kilocast.preparation import FORECAST_START, Preparation
 from tests import brute_force
 from tests.brute_force import r2
@@ -80,17 +81,35 @@ def test_exhaustive_predictions_equal_brute_force(spark, odd_dir):
     assert found["y_pred"].to_numpy() == pytest.approx(exhaustive(rows["train"], rows["test"])[-1], rel=1e-9, abs=1e-6)
 
 
-@pytest.mark.parametrize(("method", "max_distinct"), [("binned", 100_000), ("binned", 150), ("mllib", 100_000)])
-def test_faster_methods_are_nearly_as_accurate(spark, monkeypatch, method, max_distinct):
-    monkeypatch.setattr(binned_boosting, "MAX_DISTINCT_VALUES", max_distinct)
-    monkeypatch.setattr(binned_boosting, "GRID_POINTS", 50)
+@pytest.mark.parametrize(("method", "max_bins"), [("binned", [256]), ("binned", [9, 50, 2]), ("mllib", [256])])
+def test_faster_methods_are_nearly_as_accurate(spark, method, max_bins):
     x, y, rows = random_rows(spark, 2000)
-    train, test = rows.where("id < 1500"), rows.where("id >= 1500")
-    predicted = gbt_regress(train, test, ["a", "b", "c"], n_trees=20, method=method)
+    regressor = BoostedTrees(inputCols=["a", "b", "c"], maxIter=20, method=method, maxBins=max_bins)
+    predicted = regressor.fit(rows.where("id < 1500")).transform(rows.where("id >= 1500")).select("id", "y_pred")
     expected = brute_force.boosted_stages(x[:1500], y[:1500], x[1500:], 20)[-1]
     assert r2(y[1500:], by_key(predicted, ["id"])["y_pred"]) >= r2(y[1500:], expected) - 0.02
 
 
+def test_more_zones_take_no_thresholds_from_other_features_and_a_city_keeps_its_own_bin(spark):
+    def edges(n_zones: int) -> list[list[float]]:
+        features = [f"id % {n_zones} AS zone_id", "id % 101 AS temperature", "id % 24 + 1 AS hour"]
+        rows = spark.range(250_000).selectExpr(*features, "if(zone_id = 7, 1e4, 1) AS load")
+        return [cuts.tolist() for cuts in binned_boosting.bin_edges(rows)]
+
+    few, many = edges(20), edges(120_000)
+    assert few[1:] == many[1:] == [np.arange(0.5, 100).tolist(), np.arange(1.5, 24).tolist()]
+    assert len(few[0]) == 19 and len(many[0]) < binned_boosting.MAX_BINS and {6.5, 7.5} <= set(many[0])
+
+
+def test_the_trees_do_not_depend_on_how_cells_are_divided_among_tasks(spark, monkeypatch):
+    x, _, rows = random_rows(spark, 2000)
+    binned = binned_boosting.BinnedRows.of(rows.drop("id"))
+    in_one_task = binned_boosting.fit_binned(binned, Boosting(12))
+    monkeypatch.setattr(binned_boosting, "MAX_TASK_CELLS", 500)
+    divided = binned_boosting.fit_binned(binned, Boosting(12))
+    assert divided.predict(x.T) == pytest.approx(in_one_task.predict(x.T), rel=1e-9)
+
+
 def test_bad_settings_are_refused(spark):
     rows = frame(spark, [(0, 0)], "x double, load double")
     for settings in ({"method": "magic"}, {"maxDepth": 0}, {"maxIter": -1}):
@@ -194,6 +213,17 @@ def test_the_backtest_learns_only_from_earlier_days(spark, odd_dir):
     assert found.mae <= found.rmse
 
 
+def test_the_backtest_holds_at_all_four_origins(spark, sample_dir):
+    found = sorted(boosting.rolling_backtest(spark, sample_dir).collect())
+    assert [row.origin for row in found] == [dt.date(2008, 5, day) for day in (4, 11, 18, 25)]
+    for row in found:
+        table = by_key(datasets.time_split_table(spark, sample_dir, row.origin))
+        age = (pd.to_datetime(table[["year", "month", "day"]]) - pd.Timestamp(row.origin)).dt.days
+        train, test = table[age < 0], table[age.between(0, 6)]
+        assert (row.n_train, row.n_test) == (len(train), len(test))
+        assert row.r2 >= r2(test["load"], exhaustive(train, test)[-1]) - 0.02
+
+
 def test_models_are_compared_on_the_same_split(spark, odd_dir):
     gbt, knn = sorted(boosting.compare_models(spark, odd_dir).collect())
     boosted = {row.split: row.r2 for row in boosting.boosted_scores(spark, odd_dir).collect()}
