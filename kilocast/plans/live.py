@@ -16,41 +16,44 @@ from kilocast.streaming.feed import DailyLoad, FenceAlerts, ModellingRows, Stati
 from kilocast.streaming.history import HistoryIngest
 from kilocast.streaming.scoring import RequestScoring
 
+# A backlog is worked off in batches of about this many bytes of input files for each core.
+BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def ingest_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The current delivery of every zone-day, however late or out of order the deliveries come."""
     job = HistoryIngest(spark, output_dir or scratch_folder(spark, "history-ingest"))
-    return job.catch_up(stream_table(spark, data_dir, "load_history"))
+    return job.catch_up(_stream(spark, data_dir, "load_history"))
 
 
 def fence_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One alert for each live reading outside its zone's historical fences."""
     fences = History.read(spark, data_dir, LOAD).fences
     job = FenceAlerts(spark, output_dir or scratch_folder(spark, "fence-alerts"), fences)
-    return job.catch_up(stream_table(spark, data_dir, "load_feed"))
+    return job.catch_up(_stream(spark, data_dir, "load_feed"))
 
 
 def daily_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each zone's daily energy and peak from the feed, with corrections applied and late readings counted."""
     job = DailyLoad(spark, output_dir or scratch_folder(spark, "daily-load"))
-    return job.catch_up(stream_table(spark, data_dir, "load_feed"))
+    return job.catch_up(_stream(spark, data_dir, "load_feed"))
 
 
 def modelling_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fresh modelling rows from the feed, cleaned and matched with temperatures by what the histories say."""
     job = ModellingRows(spark, output_dir or scratch_folder(spark, "live-rows"), Preparation.read(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "load_feed"))
+    return job.catch_up(_stream(spark, data_dir, "load_feed"))
 
 
 def station_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The station that best explains each zone's live load, and whether that differs from the station map."""
     job = StationDrift(spark, output_dir or scratch_folder(spark, "station-drift"), Preparation.read(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "load_feed"))
+    return job.catch_up(_stream(spark, data_dir, "load_feed"))
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each outside forecaster's daily errors against the feed."""
-    streams = [stream_table(spark, data_dir, name) for name in ("load_feed", "outside_forecasts")]
+    streams = [_stream(spark, data_dir, name) for name in ("load_feed", "outside_forecasts")]
     job = ForecastAccuracy(spark, output_dir or scratch_folder(spark, "forecast-accuracy"))
     return job.catch_up(loads_and_predictions(*streams))
 
@@ -60,4 +63,9 @@ def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_dir or scratch_folder(spark, "request-scoring")
     once(spark, f"{output_dir}/model/_SAVED", lambda: save_boosted_model(spark, data_dir, output_dir))
     job = RequestScoring.with_saved_model(spark, output_dir, f"{output_dir}/model")
-    return job.catch_up(stream_table(spark, data_dir, "forecast_requests"))
+    return job.catch_up(_stream(spark, data_dir, "forecast_requests"))
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return stream_table(spark, data_dir, name, maxBytesPerTrigger=batch_bytes)

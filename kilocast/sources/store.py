@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kilocast.operators.ranking import greatest_row
-from kilocast.runtime import materialize
 from kilocast.sources.files import Files, once, replacing
 
 Partition = tuple[int, ...]
@@ -23,11 +21,12 @@ def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet table at ``path``, or no rows if nothing was written there yet."""
     columns = StructType.fromDDL(schema)
     if not Files(spark, path).exists(path):
-        return _no_rows(spark, columns)
+        return no_rows(spark, columns)
     return spark.read.schema(columns).parquet(path).select(*columns.names)
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
     return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
@@ -51,7 +50,7 @@ class DatedTable:
         """The whole table, or just these partitions, which may be given by their leading columns alone."""
         folders = self._existing(partitions)
         if not folders:
-            return _no_rows(self._spark, self._schema)
+            return no_rows(self._spark, self._schema)
         rows = self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*folders)
         return rows.select(*self._schema.names)
 
@@ -60,15 +59,6 @@ class DatedTable:
         content = rows.select(*self._schema.names)
         once(self._spark, f"{self._path}/_FILLED", lambda: write_table(content, self._path, self._partition_by))
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
-        """Make ``rows`` the content of ``partitions``, which must include all of theirs. Others are left alone."""
-        rows, stored = rows.select(*self._schema.names), self._existing(partitions)
-        if stored:
-            rows = materialize(rows)
-            for emptied in set(stored) - set(map(self._folder, self.partitions_of(rows))):
-                write_table(rows.drop(*self._partition_by).limit(0), emptied)
-        self._write(rows, "overwrite")
-
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[Partition]:
         """Rewrite the partitions of ``rows`` as ``combine(stored, rows)``, and return those partitions.
 
@@ -88,11 +78,6 @@ class DatedTable:
             self._write(merged, "overwrite")
         return partitions
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Partition]:
-        """Merge so that each key keeps the row, stored or new, that sorts last by ``order``."""
-        rows = rows.select(*self._schema.names)
-        return self.merge(rows, lambda stored, new: greatest_row(stored.unionByName(new), keys, order))
-
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> list[Partition]:
         """Append one row for each key that isn't stored yet, so a replay adds nothing. Returns the partitions."""
         if partitions := self.partitions_of(rows):

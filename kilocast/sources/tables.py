@@ -1,4 +1,4 @@
-"""The six input tables and their declared schemas."""
+"""The seven input tables and their declared schemas."""
 
 from collections.abc import Mapping
 
@@ -16,11 +16,13 @@ def wide_columns(id_col: str) -> dict[str, str]:
 
 DELIVERY_COLUMNS = {"delivery_id": "bigint", "received_at": "timestamp_ntz"}
 ZONE_HOUR_COLUMNS = {"zone_id": "bigint", **dict.fromkeys(TIME, "int")}
+FEED_COLUMNS = {**ZONE_HOUR_COLUMNS, "load": "double", "reading_id": "bigint", "received_at": "timestamp_ntz"}
 
 TABLES: dict[str, Columns] = {
     "load_history": {**wide_columns("zone_id"), **DELIVERY_COLUMNS},
     "temp_history": {**wide_columns("station_id"), **DELIVERY_COLUMNS},
-    "load_feed": {**ZONE_HOUR_COLUMNS, "load": "double", "reading_id": "bigint", "received_at": "timestamp_ntz"},
+    "load_feed": FEED_COLUMNS,
+    "shifted_feed": FEED_COLUMNS,
     "outside_forecasts": {
         **ZONE_HOUR_COLUMNS,
         "predicted_load": "double",

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep Parquet tables up to date.
 
 A restatement may arrive at any time and must still count, so no watermark could ever release a state store. These
-jobs remember things in date-partitioned tables instead, and a batch reads and rewrites only the dates it mentions.
+jobs remember things in tables of deltas instead: a batch appends its own rows, and the results that they change.
 Every write is safe to replay, which with the query's checkpoint gives exactly-once results across restarts.
 
 Each job is a class that owns one folder: ``start`` returns the running query, and ``read`` the current result.

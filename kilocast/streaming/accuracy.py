@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilocast.columns import DAY, KEY
-from kilocast.functions.errors import mean_absolute_error, root_mean_square_error
 from kilocast.operators.accuracy import attach_actuals
-from kilocast.operators.deliveries import FORECAST_ORDER, READING_ORDER, usable_predictions, usable_readings
+from kilocast.operators.deliveries import FORECAST_ORDER, usable_predictions, usable_readings
 from kilocast.runtime import concurrently
+from kilocast.sources.deltas import Touched
 from kilocast.sources.tables import TABLES
-from kilocast.streaming.base import READING_COLUMNS, StreamingJob
+from kilocast.streaming.base import StreamingJob
 
 
 def loads_and_predictions(feed: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def loads_and_predictions(feed: DataFrame, forecasts: DataFrame) -> DataFrame:
 class ForecastAccuracy(StreamingJob):
     """Keeps each forecaster's errors per day in ``daily_accuracy``, from ``loads_and_predictions``.
 
-    Either side may come first, and either may be corrected later: the days concerned are then scored again.
+    Either side may come first, and either may be corrected later: the zone-days concerned are then scored again,
+    and their days are added up from the stored sums of all zones.
     """
 
     COLUMNS = {
@@ -32,27 +33,50 @@ class ForecastAccuracy(StreamingJob):
         **dict.fromkeys(("bias", "mae", "rmse"), "double"),
         **dict.fromkeys(DAY, "int"),
     }
+    SUM_COLUMNS = {
+        "forecaster": "string",
+        "zone_id": "bigint",
+        **dict.fromkeys(DAY, "int"),
+        "n_rows": "bigint",
+        **dict.fromkeys(("signed", "absolute", "squared"), "double"),
+    }
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._readings = self._table("readings", READING_COLUMNS)
-        self._predictions = self._table("predictions", {**TABLES["outside_forecasts"], "date": "date"})
-        self._daily = self._table("daily_accuracy", self.COLUMNS)
+        self._readings = self._readings_table()
+        forecasts = TABLES["outside_forecasts"]
+        self._predictions = self._table("predictions", forecasts, ["forecaster", *KEY], FORECAST_ORDER)
+        self._sums = self._table("error_sums", self.SUM_COLUMNS, ["forecaster", "zone_id", *DAY])
+        self._daily = self._table("daily_accuracy", self.COLUMNS, ["forecaster", *DAY])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        upserts = [
-            partial(self._readings.upsert, usable_readings(batch), KEY, READING_ORDER),
-            partial(self._predictions.upsert, usable_predictions(batch), ["forecaster", *KEY], FORECAST_ORDER),
+        readings, predictions = usable_readings(batch), usable_predictions(batch)
+        steps = [
+            partial(Touched.by, readings.unionByName(predictions), ["zone_id", *DAY]),
+            partial(self._readings.append, readings, batch_id),
+            partial(self._predictions.append, predictions, batch_id),
         ]
-        dates = sorted(set().union(*concurrently(self.spark, upserts)))
-        predictions = self._predictions.read(dates).withColumnRenamed("predicted_load", "y_pred")
-        daily = attach_actuals(predictions, self._readings.read(dates)).groupBy("forecaster", "date", *DAY).agg(
+        zone_days = concurrently(self.spark, steps)[0]
+
+        error = F.col("y_true") - F.col("predicted_load")
+        matched = attach_actuals(self._predictions.read(zone_days), self._readings.read(zone_days))
+        sums = matched.groupBy("forecaster", "zone_id", *DAY).agg(
             F.count("*").alias("n_rows"),
-            F.avg(F.col("y_true") - F.col("y_pred")).alias("bias"),
-            mean_absolute_error().alias("mae"),
-            root_mean_square_error().alias("rmse"),
+            F.sum(error).alias("signed"),
+            F.sum(F.abs(error)).alias("absolute"),
+            F.sum(error * error).alias("squared"),
+        )
+        self._sums.append(sums, batch_id)
+
+        n_rows = F.sum("n_rows")
+        daily = self._sums.read(Touched.by(zone_days.keys, DAY)).groupBy("forecaster", *DAY).agg(
+            F.make_date(*DAY).alias("date"),
+            n_rows.alias("n_rows"),
+            (F.sum("signed") / n_rows).alias("bias"),
+            (F.sum("absolute") / n_rows).alias("mae"),
+            F.sqrt(F.sum("squared") / n_rows).alias("rmse"),
         )
-        self._daily.replace(daily, dates)
+        self._daily.append(daily, batch_id)
 
     def read(self) -> DataFrame:
         return self._daily.read().drop(*DAY)

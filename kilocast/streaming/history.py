@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kilocast.columns import DAY, MONTH
+from kilocast.columns import DAY
 from kilocast.operators.deliveries import DELIVERY_ORDER, accepted, day_fault, rejected
 from kilocast.operators.reshape import finite_readings, to_wide
 from kilocast.runtime import concurrently
@@ -13,19 +13,16 @@ from kilocast.streaming.base import StreamingJob
 
 
 class HistoryIngest(StreamingJob):
-    """Upserts a stream of wide load deliveries into ``zone_days``; faulty ones go to ``quarantine``.
+    """Upserts a stream of wide load deliveries into ``zone_days``; faulty ones go to ``quarantine``."""
 
-    The table is divided by month, or ``by_day`` where a month is too much to rewrite for one batch.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, by_day: bool = False):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._zone_days = self._table("zone_days", TABLES["load_history"], DAY if by_day else MONTH)
+        self._zone_days = self._table("zone_days", TABLES["load_history"], ["zone_id", *DAY], DELIVERY_ORDER)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         fault = day_fault("zone_id")
         days = accepted(batch, fault).select("zone_id", "date", finite_readings().alias("readings"), *DELIVERY_ORDER)
-        upsert = partial(self._zone_days.upsert, to_wide(days), ["zone_id", *DAY], DELIVERY_ORDER)
+        upsert = partial(self._zone_days.append, to_wide(days), batch_id)
         concurrently(self.spark, [upsert, partial(self._append, "quarantine", rejected(batch, fault), batch_id)])
 
     def read(self) -> DataFrame:

@@ -1,15 +1,17 @@
 """Streams end with the batch result for any order and batching of their input, across failures and restarts."""
 
 import datetime as dt
+from itertools import islice
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.ml import PipelineModel
+from pyspark.sql import Row
 
 from kilocast.models.pipeline import forecast
 from kilocast.plans import live
@@ -79,20 +81,38 @@ def test_shuffled_batches_with_a_replay_give_the_batch_result(
     assert_same_rows(run(spark, inbox.path, output), sql(odd_dir, name))
 
 
-def test_a_history_kept_by_day_rewrites_only_the_restated_day(spark, tmp_path):
-    inbox, history = Inbox(tmp_path / "in", "load_history"), odd_tables.build()["load_history"]
-    job = HistoryIngest(spark, str(tmp_path / "out"), by_day=True)
-    april = history.filter(pc.field("month") == 4)
-    is_restatement = (pc.field("day") == 28) & (pc.field("zone_id") == odd_tables.HOT_ZONE)
+def stored_files(folder: Path) -> dict[Path, int]:
+    return {file: pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")}
 
-    def data_files(rows: pa.Table) -> set[Path]:
-        inbox.deliver("load_history", rows)
-        job.catch_up(stream_table(spark, inbox.path, "load_history"))
-        return set((tmp_path / "out/zone_days").rglob("*.parquet"))
 
-    changed = data_files(april.filter(~is_restatement)) ^ data_files(april.filter(is_restatement))
-    assert {file.parent.name for file in changed} == {"day=28"}
-    assert_same_rows(job.read(), sql(inbox.path, "current_zone_days"))
+@pytest.mark.parametrize(
+    ("run", "streamed", "name", "n_tables"),
+    [
+        (live.ingest_history, "load_history", "current_zone_days", 1),
+        (live.daily_load, "load_feed", "daily_load", 2),
+        (live.modelling_rows, "load_feed", "live_modelling_rows", 2),
+        (live.station_drift, "load_feed", "station_drift", 3),
+        (live.forecast_accuracy, "load_feed", "daily_accuracy", 4),
+    ],
+)
+def test_a_few_late_rows_write_a_few_rows(spark, odd_dir, tmp_path, run, streamed, name, n_tables):
+    inbox, output, rows = Inbox(tmp_path / "in", streamed), tmp_path / "out", odd_tables.build()[streamed]
+    inbox.deliver(streamed, rows[18:])
+    run(spark, inbox.path, str(output))
+    before = stored_files(output)
+    inbox.deliver(streamed, rows[:18])
+    assert_same_rows(run(spark, inbox.path, str(output)), sql(odd_dir, name))
+    after = stored_files(output)
+    assert before.items() < after.items() and sum(after.values()) - sum(before.values()) <= 18 * n_tables
+
+
+def test_compaction_between_batches_keeps_the_result(spark, odd_dir, tmp_path):
+    inbox, job = Inbox(tmp_path / "in", "load_history"), HistoryIngest(spark, str(tmp_path / "out"))
+    for half in range(2):
+        inbox.deliver_half(half)
+    job.start(stream_table(spark, inbox.path, "load_history", maxFilesPerTrigger=1), compact_every=2).awaitTermination()
+    assert any("/base-" in file for file in job.read().inputFiles())
+    assert_same_rows(job.read(), sql(odd_dir, "current_zone_days"))
 
 
 def readings(rows: list[dict], first_id: int) -> pa.Table:
@@ -101,6 +121,17 @@ def readings(rows: list[dict], first_id: int) -> pa.Table:
     return pa.Table.from_pylist(stamped, odd_tables.schema("load_feed"))
 
 
+def test_a_reading_is_late_from_a_microsecond_after_72_hours(spark, tmp_path):
+    inbox, deadline = Inbox(tmp_path / "in", "load_feed"), dt.datetime(2008, 6, 5)
+    arrivals = [(1, 10.0, deadline), (2, 30.0, deadline), (2, 99.0, deadline + dt.timedelta(microseconds=1))]
+    rows = [
+        dict(zone_id=1, year=2008, month=6, day=1, hour=hour, load=load, reading_id=number, received_at=arrival)
+        for number, (hour, load, arrival) in enumerate(arrivals)
+    ]
+    inbox.deliver("load_feed", pa.Table.from_pylist(rows, odd_tables.schema("load_feed")))
+    assert tuples(live.daily_load(spark, inbox.path)) == [(1, dt.date(2008, 6, 1), 2, 40, 30, 2, 1)]
+
+
 def test_a_correction_outside_the_fences_removes_the_only_hour_of_its_day(spark, odd_dir, tmp_path):
     inbox, (row,) = Inbox(tmp_path / "in", "load_feed"), sql(odd_dir, "live_modelling_rows").slice(0, 1).to_pylist()
     job = ModellingRows(spark, str(tmp_path / "out"), Preparation.read(spark, odd_dir))
@@ -151,3 +182,35 @@ def test_drift_releases_a_better_model_which_later_batches_use(spark, odd_dir, t
     assert tuples(spark.read.parquet(f"{job.folder}/releases"), "version") == [(0,), (2,)]
     assert spark.read.parquet(f"{job.folder}/forecasts").count() == calm.n_rows + drifting.n_rows + recovered.n_rows
     assert job.current_model().uid == PipelineModel.load(f"{job.folder}/models/2").uid
+
+
+def replay(spark, odd_dir: str, folder: Path, batches: list[list[dict]], **policy: float) -> list[Row]:
+    """The retraining log after these batches of readings, all of which must get a forecast."""
+    inbox, history = Inbox(folder / "in", "load_feed"), Preparation.read(spark, odd_dir, loads_before=FORECAST_START)
+    job = Retraining(spark, str(folder / "out"), history, RetrainingPolicy(**policy))
+    for number, rows in enumerate(batches):
+        inbox.deliver("load_feed", readings(rows, 10_000 * number))
+        job.catch_up(stream_table(spark, inbox.path, "load_feed"))
+    assert spark.read.parquet(f"{job.folder}/forecasts").dropna().count() == sum(map(len, batches))
+    return sorted(job.read().collect())
+
+
+def may_hours(odd_dir: str, first_day: int, factor: float) -> list[dict]:
+    hours = [row for row in sql(odd_dir, "feature_table").to_pylist() if row["month"] == 5 and row["day"] >= first_day]
+    return [{**row, "load": row["load"] * factor} for row in sorted(hours, key=itemgetter("day", "hour", "zone_id"))]
+
+
+@pytest.mark.parametrize("sizes", [(400, 200), (47, 47, 47, 47, 47)])
+def test_a_lasting_threefold_shift_is_learned_from_batches_of_any_size(spark, odd_dir, tmp_path, sizes):
+    hours = iter(may_hours(odd_dir, 20, 3.0))
+    first, *_, last = log = replay(spark, odd_dir, tmp_path, [list(islice(hours, size)) for size in sizes])
+    assert first.outside_share > 0.7 and first.judged == (sizes[0] >= RetrainingPolicy.min_rows)
+    assert next(row for row in log if row.judged).released_version
+    assert last.outside_share < 0.25 and last.error < 0.03
+    assert last.expected_error <= first.expected_error * 1.25
+
+
+def test_lone_spikes_cause_no_release(spark, odd_dir, tmp_path):
+    hours = [{**row, "load": 1e7} if n % 20 == 0 else row for n, row in enumerate(may_hours(odd_dir, 28, 1.0))]
+    (entry,) = replay(spark, odd_dir, tmp_path, [hours], tolerance=1.5)
+    assert entry.judged and entry.outside_share >= 0.05 and not entry.drifted and entry.released_version is None
