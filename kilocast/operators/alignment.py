@@ -14,9 +14,6 @@ from kilocast.runtime import materialize, row_count
 # A matrix row is put together from slices of this many series.
 SLICE_WIDTH = 4_096
 
-# One matrix row holds every series, at 8 bytes each. Beyond this many, only ``pivot_slices`` is practical.
-MAX_MATRIX_WIDTH = 20_000_000
-
 
 def common_timestamps(left: DataFrame, right: DataFrame, on: Sequence[str] = TIME) -> DataFrame:
     """The distinct times that occur in both tables. Each side is reduced to its times before they meet."""
@@ -30,9 +27,9 @@ def align_series(left: DataFrame, right: DataFrame, on: Sequence[str] = TIME) ->
 
 
 def pair_series(load: DataFrame, temp: DataFrame, on: Sequence[str] = TIME) -> DataFrame:
-    """Each hourly load beside each station's ``temp`` for that hour, for plotting or for statistics of one's own.
+    """Each hourly load beside each row of ``temp`` for that hour, for plotting or for statistics of one's own.
 
-    The result has a row per zone, station and hour. Correlations don't need it: see ``pair_correlation``.
+    Loads are multiplied by the stations, so pass just a few per hour. Correlations don't need the pairs at all.
     """
     return look_up(load, temp, on, ["station_id", "temp"])
 
@@ -44,29 +41,35 @@ def series_order(df: DataFrame, id_col: str) -> DataFrame:
     return materialize(numbered.select(id_col, (F.col("_one_so_far") - 1).alias("position")))
 
 
-def pivot_slices(df: DataFrame, id_col: str, value_col: str, ids: DataFrame) -> DataFrame:
-    """The hour-by-series matrix in pieces of bounded width: time, ``position`` of the first entry, and ``values``.
+def pivot_slices(df: DataFrame, id_col: str, value_col: str, ids: DataFrame, width: int) -> DataFrame:
+    """The hour-by-series matrix in pieces of ``width`` series: time, ``position`` of the first, and their ``values``.
 
-    ``ids`` gives each series its position, as ``series_order`` does. Two values for one cell fail the job.
+    ``ids`` gives each series its position, as ``series_order`` does. A piece has a row for the hours in which one of
+    its series has a value. Two values for one cell fail the job.
     """
     cells = look_up(df, ids, [id_col], ["position"])
-    start = (F.col("position") - F.col("position") % SLICE_WIDTH).alias("_start")
+    start = (F.col("position") - F.col("position") % width).alias("_start")
     cell = F.struct("position", F.array(value_col).alias("values"))
     slices = cells.groupBy(*TIME, start).agg(F.sort_array(F.collect_list(cell)).alias("_pieces"))
     values = _lay_out(F.col("_pieces"), F.col("_start"), f"A {id_col} has two values for one hour")
-    return slices.select(*TIME, F.col("_start").alias("position"), values.alias("values"))
+    slices = slices.select(*TIME, F.col("_start").alias("position"), values.alias("values"))
+    return _filled_up(slices, F.least(F.lit(width), row_count(ids) - F.col("position")))
 
 
 def pivot_series(df: DataFrame, id_col: str, value_col: str, ids: DataFrame | None = None) -> DataFrame:
-    """One row per hour, whose ``values`` has an entry for every series in ``ids``: its reading, or null."""
+    """One row per hour, whose ``values`` has an entry for every series in ``ids``: its reading, or null.
+
+    A row takes 8 bytes per series. For millions of series, prefer ``pivot_slices``.
+    """
     ids = series_order(df, id_col) if ids is None else ids
-    width = row_count(ids)
-    if width > MAX_MATRIX_WIDTH:
-        raise ValueError(f"{width} series don't fit in one row; use pivot_slices.")
     pieces = F.sort_array(F.collect_list(F.struct("position", "values"))).alias("_pieces")
-    hours = pivot_slices(df, id_col, value_col, ids).groupBy(*TIME).agg(pieces)
+    hours = pivot_slices(df, id_col, value_col, ids, SLICE_WIDTH).groupBy(*TIME).agg(pieces)
     hours = hours.select(*TIME, _lay_out(F.col("_pieces"), F.lit(0), "Slices overlap").alias("values"))
-    return hours.withColumn("values", F.concat("values", missing_values(width - F.array_size("values"))))
+    return _filled_up(hours, F.lit(row_count(ids)))
+
+
+def _filled_up(rows: DataFrame, width: Column) -> DataFrame:
+    return rows.withColumn("values", F.concat("values", missing_values(width - F.array_size("values"))))
 
 
 def _lay_out(pieces: Column, start: Column, overlap_message: str) -> Column:

@@ -17,12 +17,17 @@ from pyspark.sql import functions as F
 
 from kilocast.columns import HOURS_PER_DAY
 from kilocast.functions.numeric import drop_undefined
-from kilocast.runtime import fan_out
+from kilocast.operators.joins import broadcast_if_small
+from kilocast.runtime import fan_out, materialize, row_count
 
 # Day rows per tile, at about 200 bytes each.
 MAX_STATION_DAYS = 20_000
 MAX_ZONE_DAYS = 200_000
 
+# Estimates use every this many hours, which must divide a day, and count only if they rest on enough of them.
+HOUR_STEP = 4
+MIN_SAMPLED_HOURS = 1_500
+
 # Count, means and centred sums of squares and products, of load (x) and temperature (y) over their shared hours.
 MOMENTS = ("n", "mean_x", "mean_y", "sxx", "syy", "sxy")
 
@@ -56,15 +61,40 @@ def pair_correlation(
     by: Sequence[str] = (),
     tiling: Tiling | None = None,
     blend_col: str | None = None,
-    sample_hours: int | None = None,
 ) -> DataFrame:
     """``n_hours``, ``corr`` and ``abs_corr`` per zone, ``by`` columns and station, over the hours both have.
 
     Pairs with fewer than two shared hours or a constant side have no correlation and no row. See ``pair_moments``
     for the options.
     """
-    moments = pair_moments(load_days, temp_days, by, tiling, blend_col, sample_hours)
-    return correlations_from_moments(moments, by)
+    return correlations_from_moments(pair_moments(load_days, temp_days, by, tiling, blend_col), by)
+
+
+def estimate_correlation(load_days: DataFrame, temp_days: DataFrame, tiling: Tiling) -> DataFrame:
+    """Like ``pair_correlation``, from a few hours of each day, which are picked before anything is shuffled.
+
+    The hours move on by one each day, so the sample covers all days and all times of day. Pairs that it covers poorly
+    are computed from all hours, so the same pairs have a correlation either way: those of sparse stations, on the few
+    dates that these have, and those of zones that lack an estimate with any of the other stations.
+    """
+    hours = [f"readings[pmod(unix_date(date), {HOUR_STEP}) + {hour}]" for hour in range(0, HOURS_PER_DAY, HOUR_STEP)]
+    thinned = [days.withColumn("readings", F.array(*map(F.expr, hours))) for days in (load_days, temp_days)]
+    estimates = materialize(pair_correlation(*thinned, tiling=tiling).where(F.col("n_hours") >= MIN_SAMPLED_HOURS))
+    covered = materialize(estimates.select("station_id").distinct())
+    counts = estimates.groupBy("zone_id").count()
+    settled = broadcast_if_small(materialize(counts.where(F.col("count") == row_count(covered))), "zone_id")
+
+    doubtful_days = materialize(load_days.join(settled, "zone_id", "left_anti"))
+    pairs = estimates.join(settled, "zone_id", "left_semi").unionByName(pair_correlation(doubtful_days, temp_days))
+
+    varies = F.expr("min(array_min(readings)) < max(array_max(readings)) AS varies")
+    sparse = temp_days.groupBy("station_id").agg(varies).where("varies").join(covered, "station_id", "left_anti")
+    sparse_days = materialize(temp_days.join(broadcast_if_small(materialize(sparse)), "station_id", "left_semi"))
+    if not row_count(sparse_days):
+        return pairs
+    dates = broadcast_if_small(sparse_days, "date")
+    on_those_dates = load_days.join(settled, "zone_id", "left_semi").join(dates, "date", "left_semi")
+    return pairs.unionByName(pair_correlation(on_those_dates, sparse_days, tiling=tiling))
 
 
 def pair_moments(
@@ -73,7 +103,6 @@ def pair_moments(
     by: Sequence[str] = (),
     tiling: Tiling | None = None,
     blend_col: str | None = None,
-    sample_hours: int | None = None,
 ) -> DataFrame:
     """Mergeable ``MOMENTS`` per zone, ``by`` columns, station and period.
 
@@ -84,8 +113,6 @@ def pair_moments(
         tiling: measured from the inputs if not given.
         blend_col: an array column of station ids, constant within a zone. Each other station is then averaged
             with these, over the hours that all of them have.
-        sample_hours: estimate from about this many evenly spread hours per zone and period. Pairs that the sample
-            covers poorly are still computed from all hours, so the same pairs have a correlation either way.
     """
     tiling = tiling or Tiling.measure(load_days, temp_days)
     groups = ["zone_id", *by]
@@ -96,7 +123,7 @@ def pair_moments(
     temps = fan_out(temp_days, tiling.n_buckets).select(period, every_bucket, "station_id", "date", "readings")
 
     def reduce_tile(load_tile: pa.Table, temp_tile: pa.Table) -> pa.Table:
-        return _tile_moments(load_tile, temp_tile, groups, blend_col, sample_hours)
+        return _tile_moments(load_tile, temp_tile, groups, blend_col)
 
     ids = [*load_days.select(*groups).dtypes, *temp_days.select("station_id").dtypes]
     schema = ", ".join([f"`{name}` {kind}" for name, kind in ids] + [f"{name} double" for name in MOMENTS])
@@ -124,19 +151,20 @@ def correlations_from_moments(moments: DataFrame, by: Sequence[str] = ()) -> Dat
     return drop_undefined(merged.select(*pair, "n_hours", corr.alias("corr"), F.abs(corr).alias("abs_corr")), ["corr"])
 
 
-def _tile_moments(
-    loads: pa.Table, temps: pa.Table, groups: Sequence[str], blend_col: str | None, sample_hours: int | None
-) -> pa.Table:
+def _tile_moments(loads: pa.Table, temps: pa.Table, groups: Sequence[str], blend_col: str | None) -> pa.Table:
+    if not (loads.num_rows and temps.num_rows):
+        return pa.table({})
+    width = len(temps["readings"][0])
     stations, station_slot = np.unique(temps["station_id"].to_numpy(), return_inverse=True)
     dates, date_slot = np.unique(temps["date"].to_numpy(), return_inverse=True)
-    weather = np.full((len(stations), len(dates), HOURS_PER_DAY), np.nan)
+    weather = np.full((len(stations), len(dates), width), np.nan)
     weather[station_slot, date_slot] = _readings(temps)
-    weather = weather.reshape(len(stations), len(dates) * HOURS_PER_DAY)
+    weather = weather.reshape(len(stations), len(dates) * width)
 
     loads = loads.filter(np.isin(loads["date"].to_numpy(), dates))
     loads = loads.sort_by([(name, "ascending") for name in (*groups, "date")])
     readings = _readings(loads)
-    hour_slot = np.searchsorted(dates, loads["date"].to_numpy())[:, None] * HOURS_PER_DAY + np.arange(HOURS_PER_DAY)
+    hour_slot = np.searchsorted(dates, loads["date"].to_numpy())[:, None] * width + np.arange(width)
     starts = _group_starts(loads, groups)
 
     moments = np.zeros((len(starts), len(stations), len(MOMENTS)))
@@ -152,7 +180,7 @@ def _tile_moments(
                 continue
             candidates = (weather + weather[members].sum(axis=0)) / (members.sum() + 1)
             candidates[members] = np.nan
-        moments[group] = _sampled_moments(x, candidates, hours, sample_hours)
+        moments[group] = _moments(x, candidates.take(hours, axis=1))
 
     group, station = np.nonzero(moments[:, :, 0])
     ids = loads.select(groups).take(starts[group])
@@ -161,7 +189,7 @@ def _tile_moments(
 
 
 def _readings(days: pa.Table) -> np.ndarray:
-    return days["readings"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, HOURS_PER_DAY)
+    return days["readings"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(days), -1)
 
 
 def _group_starts(ordered: pa.Table, groups: Sequence[str]) -> np.ndarray:
@@ -172,21 +200,6 @@ def _group_starts(ordered: pa.Table, groups: Sequence[str]) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
-def _sampled_moments(x: np.ndarray, weather: np.ndarray, hours: np.ndarray, size: int | None) -> np.ndarray:
-    if size is None or len(x) <= size:
-        return _moments(x, weather.take(hours, axis=1))
-    # One random hour from each of `size` equal stretches; a fixed stride could lock onto one time of day.
-    bounds = np.linspace(0, len(x), size + 1).astype(int)
-    picks = np.random.default_rng(len(x)).integers(bounds[:-1], bounds[1:])
-    moments = _moments(x[picks], weather.take(hours[picks], axis=1))
-    n, _, _, sxx, syy, _ = moments.T
-    doubtful = (n < size / 2) | (sxx == 0) | (syy == 0)
-    weight = len(x) / size
-    moments *= [weight, 1, 1, weight, weight, weight]
-    moments[doubtful] = _moments(x, weather[doubtful].take(hours, axis=1))
-    return moments
-
-
 def _moments(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """``MOMENTS`` of ``x`` with each row of ``y``, in which NaN marks a missing hour.
 

@@ -9,14 +9,14 @@ from kilocast.columns import KEY, LOAD, MONTH, TEMP, TIME
 from kilocast.functions.calendar import date_parts
 from kilocast.functions.numeric import missing_values
 from kilocast.operators import alignment, correlation, deliveries, features, stations
+from kilocast.operators.joins import broadcast_if_small
 from kilocast.operators.reshape import by_source
 from kilocast.preparation import FORECAST_START, History, Preparation
 from kilocast.runtime import concurrently, materialize, row_count, scratch_folder
 from kilocast.sources.store import write_table
 from kilocast.sources.tables import read_table
 
-# Hours per zone from which stations are estimated; the standard error of r is then about 0.02 at most.
-SAMPLE_HOURS = 2_500
+BLOCK_WIDTH = 64
 
 
 def station_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def approx_station_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """A nearly best station for each zone, from an evenly spread sample of its hours."""
     prepared = Preparation.read(spark, data_dir)
     load, temp = prepared.histories
-    estimates = correlation.pair_correlation(load.clean, temp.clean, tiling=prepared.tiling, sample_hours=SAMPLE_HOURS)
+    estimates = correlation.estimate_correlation(load.clean, temp.clean, prepared.tiling)
     return stations.best_station(estimates).select("zone_id", "station_id", "corr")
 
 
@@ -102,9 +102,12 @@ def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_weather_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current feed reading beside every station's clean temperature of that hour, as points for scatter plots."""
+    """Each current feed reading beside the coldest and the warmest station of its hour, as points for scatter plots."""
     readings = deliveries.current_readings(read_table(spark, data_dir, "load_feed"))
-    pairs = alignment.pair_series(readings, History.read(spark, data_dir, TEMP).hours)
+    station = F.struct("temp", "station_id")
+    ends = F.array_distinct(F.array(F.min(station), F.max(station))).alias("ends")
+    extremes = History.read(spark, data_dir, TEMP).hours.groupBy(*TIME).agg(ends).select(*TIME, F.inline("ends"))
+    pairs = alignment.pair_series(readings, materialize(extremes))
     return pairs.select(*KEY, "station_id", "load", "temp")
 
 
@@ -114,9 +117,7 @@ def pivot_series(spark: SparkSession, data_dir: str, output_dir: str | None = No
     prepared = Preparation.read(spark, data_dir)
 
     def matrix(history: History, name: str) -> tuple[DataFrame, int]:
-        series = history.series
-        ids = alignment.series_order(history.fences.where("n_values > 0"), series.id_col)
-        write_table(ids, f"{output_dir}/series_order/{series.source}")
+        series, ids = history.series, _stored_order(history, output_dir)
         rows = alignment.pivot_series(history.hours, series.id_col, series.value_col, ids)
         return rows.withColumnRenamed("values", name), row_count(ids)
 
@@ -125,3 +126,35 @@ def pivot_series(spark: SparkSession, data_dir: str, output_dir: str | None = No
     widths = {"loads": n_zones, "temps": n_stations}
     filled = {name: F.coalesce(name, missing_values(F.lit(width))) for name, width in widths.items()}
     return loads.join(temps, list(TIME), "full").withColumns(filled)
+
+
+def pivot_slices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = BLOCK_WIDTH
+) -> DataFrame:
+    """The clean series as hour-by-series blocks of at most ``width`` entries, which suits any number of zones.
+
+    The series at ``position`` p of the stored ``series_order`` is entry ``p % width`` of slice ``p // width``.
+    """
+    output_dir = output_dir or scratch_folder(spark, "matrices")
+    prepared = Preparation.read(spark, data_dir)
+
+    def blocks(history: History) -> DataFrame:
+        series, ids = history.series, _stored_order(history, output_dir)
+        rows = alignment.pivot_slices(history.hours, series.id_col, series.value_col, ids, width)
+        firsts = broadcast_if_small(ids.where(F.col("position") % width == 0))
+        return rows.join(firsts, "position").select(
+            F.lit(series.source).alias("source"),
+            F.expr(f"position div {width}").alias("slice"),
+            *TIME,
+            F.col(series.id_col).alias("first_id"),
+            F.col("values").alias("readings"),
+        )
+
+    loads, temps = concurrently(spark, [partial(blocks, prepared.load), partial(blocks, prepared.temp)])
+    return loads.unionByName(temps)
+
+
+def _stored_order(history: History, output_dir: str) -> DataFrame:
+    ids = alignment.series_order(history.fences.where("n_values > 0"), history.series.id_col)
+    write_table(ids, f"{output_dir}/series_order/{history.series.source}")
+    return ids
