@@ -7,7 +7,7 @@ from kilocast.columns import KEY, LOAD
 from kilocast.functions.errors import percentage_errors, r_squared, residual_errors, with_errors
 from kilocast.functions.numeric import drop_undefined
 from kilocast.operators import accuracy, deliveries
-from kilocast.operators.joins import look_up
+from kilocast.operators.joins import broadcast_if_small, look_up
 from kilocast.operators.reshape import to_hours
 from kilocast.preparation import History, Preparation
 from kilocast.runtime import materialize
@@ -23,9 +23,10 @@ SKETCH_ACCURACY = 2_000
 
 def errors_against_history(forecasts: DataFrame, load: History) -> DataFrame:
     """Each forecaster's latest usable predictions beside the clean loads of their zone-hours, with all errors."""
-    predictions = deliveries.current_predictions(forecasts, BY).withColumnRenamed("predicted_load", "y_pred")
-    # Only the predicted days of the history are turned into hours and shuffled. The calendar bounds their number.
-    dates = F.broadcast(deliveries.usable_predictions(forecasts).select("date").distinct())
+    current = deliveries.current_predictions(forecasts, BY)
+    predictions = materialize(current.select(*BY, *KEY, "date", F.col("predicted_load").alias("y_pred")))
+    # Only the predicted days of the history are turned into hours and shuffled.
+    dates = broadcast_if_small(materialize(predictions.select("date").distinct()))
     actuals = to_hours(load.clean.join(dates, "date", "left_semi"), "load")
     return with_errors(accuracy.attach_actuals(predictions, actuals).select(*BY, *KEY, "y_true", "y_pred"))
 
