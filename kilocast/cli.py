@@ -6,7 +6,15 @@ from collections.abc import Sequence
 from types import ModuleType
 
 import kilocast
-from kilocast.jobs import evaluate_neighbours, forecast_month, forecast_week, import_uploads, map_stations
+from kilocast.jobs import (
+    evaluate_neighbours,
+    forecast_month,
+    forecast_week,
+    import_uploads,
+    map_stations,
+    merge_uploads,
+    verify_week,
+)
 from kilocast.models.boosting import METHODS
 from kilocast.session import get_session
 from kilocast.sources.tables import SchemaError
@@ -33,9 +41,16 @@ def build_parser() -> argparse.ArgumentParser:
     month.add_argument("--month", type=int)
     month.add_argument("--method", choices=METHODS, help="how the trees are fitted")
 
-    week = command("forecast-week", forecast_week)
-    week.add_argument("--start", type=dt.date.fromisoformat, help="first day to forecast, as YYYY-MM-DD")
-    week.add_argument("--days", dest="n_days", type=int, help="number of days to forecast")
+    week, review = command("forecast-week", forecast_week), command("verify-week", verify_week)
+    review.add_argument("--feed", dest="feed_path", required=True, help="true loads, as Parquet")
+    for options in (week, review):
+        options.add_argument("--start", type=dt.date.fromisoformat, help="first day to forecast, as YYYY-MM-DD")
+        options.add_argument("--days", dest="n_days", type=int, help="number of days to forecast")
+
+    merge = command("merge-uploads", merge_uploads, histories=False)
+    merge.add_argument("--folder", required=True, help="CSV files")
+    merge.add_argument("--load", dest="load_path", required=True, help="load history to start from, CSV or *.parquet")
+    merge.add_argument("--arrivals", dest="arrivals_path", help="Parquet table of file, file_id and received_at")
 
     command("evaluate-neighbours", evaluate_neighbours).add_argument("--k", type=int, help="number of neighbours")
     command("import-uploads", import_uploads, histories=False).add_argument("--folder", required=True, help="CSV files")

@@ -1,5 +1,5 @@
 """Whole batch jobs, from input paths to a folder of results. ``python -m kilocast`` runs them.
 
 Each job's ``run`` returns what it wrote, by its path within the output folder. A rerun replaces those results and
-leaves everything else in the folder alone.
+leaves everything else in the folder alone. A job deletes its scratch tables when it ends.
 """

@@ -4,15 +4,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kilocast.jobs.common import accuracy_reports, preparation_reports, read_histories, run_parts, write_reports
+from kilocast.jobs.common import accuracy_reports, preparation_reports, run_parts, take_in, write_reports
 from kilocast.models.boosting import BoostedTrees
 from kilocast.operators.features import filter_period
 from kilocast.operators.splitting import SPLITS
-from kilocast.preparation import FORECAST_START, Preparation
-from kilocast.runtime import materialize
+from kilocast.preparation import FORECAST_START
+from kilocast.runtime import materialize_columnar, temporary_tables
 from kilocast.sources.csv_files import write_predictions_csv
 
 
+@temporary_tables()
 def run(
     spark: SparkSession,
     load_path: str,
@@ -27,10 +28,10 @@ def run(
     The forecast covers the month's modelling rows. An hour whose placeholder load was cleaned away has none, so
     many zones can be absent; ``forecast_week`` covers them all.
     """
-    prepared = Preparation.of(*read_histories(spark, load_path, temp_path))
+    prepared, intake = take_in(spark, load_path, temp_path)
 
     def model_and_forecast() -> dict[str, DataFrame]:
-        predictions = materialize(prepared.predictions(prepared.fit(BoostedTrees(method=method)), *SPLITS))
+        predictions = materialize_columnar(prepared.predictions(prepared.fit(BoostedTrees(method=method)), *SPLITS))
         forecast = filter_period(predictions, year, month).withColumnRenamed("y_pred", "predicted_load")
         return run_parts(
             spark,
@@ -39,4 +40,4 @@ def run(
         )
 
     reports = {**preparation_reports(prepared), "reports/stage_counts": partial(prepared.stage_counts, year, month)}
-    return run_parts(spark, partial(write_reports, spark, reports, output_dir), model_and_forecast)
+    return run_parts(spark, partial(write_reports, spark, {**intake, **reports}, output_dir), model_and_forecast)

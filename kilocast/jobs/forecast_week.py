@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilocast.columns import KEY
-from kilocast.jobs.common import quarantines, read_histories, run_parts, write_reports
+from kilocast.jobs.common import run_parts, take_in, write_reports
 from kilocast.models.boosting import BoostedTrees
 from kilocast.models.pipeline import forecast
 from kilocast.operators.features import forecast_grid
-from kilocast.preparation import FORECAST_DAYS, FORECAST_START, Preparation
-from kilocast.runtime import materialize, scratch_folder
+from kilocast.preparation import FORECAST_DAYS, FORECAST_START
+from kilocast.runtime import materialize, scratch_folder, temporary_tables
 from kilocast.sources.csv_files import write_predictions_csv
 from kilocast.sources.tables import table_path
 
 
+@temporary_tables()
 def run(
     spark: SparkSession,
     load_path: str,
@@ -29,16 +30,15 @@ def run(
 
     Loads from ``start`` on are placeholders, and are dropped before anything is learned.
     """
-    load, temp = read_histories(spark, load_path, temp_path)
-    prepared = Preparation.of(load, temp, loads_before=start)
+    prepared, intake = take_in(spark, load_path, temp_path, loads_before=start)
     grid = forecast_grid(prepared.best_stations, prepared.temp.clean, start, n_days)
     hours = materialize(forecast(prepared.fit(BoostedTrees()), grid, [*KEY, "station_id", "temperature"]))
 
     predicted = F.col("predicted_load").isNotNull()
     reason = F.when(F.col("temperature").isNull(), "no_temperature").otherwise("no_training_rows").alias("reason")
-    zones = load.select("zone_id").dropna().distinct()
+    zones = prepared.load.raw.select("zone_id").dropna().distinct()
     reports = {
-        **quarantines(prepared),
+        **intake,
         "forecast_details": lambda: hours.where(predicted),
         "reports/hours_without_forecast": lambda: hours.where(~predicted).select(*KEY, "station_id", reason),
         "reports/zones_without_station": lambda: zones.join(prepared.best_stations, "zone_id", "left_anti"),

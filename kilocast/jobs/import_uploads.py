@@ -5,12 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from kilocast.jobs.common import write_reports
-from kilocast.runtime import materialize
-from kilocast.sources.uploads import lines_of_folder, parse_lines, readable_rows, rejected_lines
+from kilocast.runtime import materialize, temporary_tables
+from kilocast.sources.uploads import file_report, lines_of_folder, parse_lines, readable_rows, rejected_lines
 
 
+@temporary_tables()
 def run(spark: SparkSession, folder: str, output_dir: str) -> dict[str, DataFrame]:
-    """Write ``zone_days``, and quarantine the rejected files and lines with their reasons."""
+    """Write ``zone_days`` and a report on every file, and quarantine rejected files and lines with their reasons."""
     parsed = materialize(parse_lines(lines_of_folder(spark, folder)))
-    outputs = {"zone_days": partial(readable_rows, parsed), "quarantine/uploads": partial(rejected_lines, parsed)}
-    return write_reports(spark, outputs, output_dir)
+    outputs = {"zone_days": readable_rows, "quarantine/uploads": rejected_lines, "reports/files": file_report}
+    return write_reports(spark, {name: partial(output, parsed) for name, output in outputs.items()}, output_dir)

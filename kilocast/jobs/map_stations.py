@@ -1,23 +1,13 @@
 """Find the weather station that best explains each zone's load, and store the map."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from kilocast.columns import LOAD, TEMP
-from kilocast.jobs.common import preparation_reports, read_histories, write_reports
-from kilocast.operators.deliveries import repeated_days
-from kilocast.operators.stations import corr_quantiles
-from kilocast.preparation import Preparation
+from kilocast.jobs.common import preparation_reports, take_in, write_reports
+from kilocast.runtime import temporary_tables
 
 
+@temporary_tables()
 def run(spark: SparkSession, load_path: str, temp_path: str, output_dir: str) -> dict[str, DataFrame]:
     """Write ``station_map``, with reports on repeated days, stage counts, link strength and weak zones."""
-    load, temp = read_histories(spark, load_path, temp_path)
-    prepared = Preparation.of(load, temp)
-    reports = {
-        **preparation_reports(prepared),
-        "reports/repeated_days": partial(repeated_days, {LOAD: load, TEMP: temp}),
-        "reports/link_quantiles": lambda: corr_quantiles(prepared.best_stations),
-    }
-    return write_reports(spark, reports, output_dir)
+    prepared, intake = take_in(spark, load_path, temp_path)
+    return write_reports(spark, {**preparation_reports(prepared), **intake}, output_dir)

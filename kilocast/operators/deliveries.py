@@ -73,6 +73,12 @@ def current_predictions(forecasts: DataFrame, by: Sequence[str] = ()) -> DataFra
     return greatest_row(usable_predictions(forecasts), [*by, *KEY], FORECAST_ORDER)
 
 
+def conflicting_hours() -> Column:
+    """Aggregate over wide rows: on how many hours they hold different finite values."""
+    values = [f"if(abs({label}) < double('inf'), {label}, null)" for label in HOUR_COLUMNS]
+    return F.expr(" + ".join(f"if(min({value}) < max({value}), 1, 0)" for value in values))
+
+
 def repeated_days(histories: Mapping[Series, DataFrame]) -> DataFrame:
     """Series-days with several rows, and on how many hours those rows hold different finite values.
 
@@ -87,9 +93,8 @@ def repeated_days(histories: Mapping[Series, DataFrame]) -> DataFrame:
     )
     repeated = materialize(counts.where(F.col("n_rows") > 1))
     rows = look_up(placed, repeated, day, ["n_rows", "n_deliveries", "_latest"])
-    values = [f"if(abs({label}) < double('inf'), {label}, null)" for label in HOUR_COLUMNS]
     return rows.groupBy(*day, "n_rows", "n_deliveries").agg(
-        F.expr(" + ".join(f"if(min({value}) < max({value}), 1, 0)" for value in values)).alias("n_conflict_hours"),
+        conflicting_hours().alias("n_conflict_hours"),
         F.max(F.when(F.col("received_at") == F.col("_latest"), F.col("delivery_id"))).alias("latest_delivery_id"),
     )
 

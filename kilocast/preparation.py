@@ -25,7 +25,7 @@ from kilocast.operators.fences import blank_outliers, exact_fences
 from kilocast.operators.quality import stage_counts
 from kilocast.operators.reshape import to_hours
 from kilocast.operators.splitting import only, split_train_val_test
-from kilocast.operators.stations import best_station, flag_strong
+from kilocast.operators.stations import best_station, corr_quantiles, flag_strong
 from kilocast.runtime import concurrently, materialize, row_count, spread, step
 from kilocast.sources.tables import read_table
 
@@ -147,6 +147,11 @@ class Preparation:
         """Each zone's winning pair."""
         return materialize(best_station(self.correlations))
 
+    @step
+    def link_quantiles(self) -> DataFrame:
+        """Quantiles of the winning pairs' ``abs_corr``."""
+        return corr_quantiles(self.best_stations)
+
     @step
     def station_map(self) -> DataFrame:
         """``zone_id``, ``station_id``, ``corr``, ``abs_corr`` and ``strong``."""

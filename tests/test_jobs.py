@@ -1,14 +1,20 @@
 """The whole jobs, from CSV files to their output folders."""
 
+import datetime as dt
+
+import numpy as np
 import pytest
 
 from kilocast import cli
-from kilocast.columns import KEY
-from kilocast.jobs import evaluate_neighbours, forecast_month, map_stations
+from kilocast.columns import FEATURES, KEY
+from kilocast.jobs import evaluate_neighbours, forecast_month, map_stations, merge_uploads, verify_week
+from kilocast.runtime import shared_folder
 from kilocast.sources.csv_files import read_predictions_csv, write_wide_csv
-from kilocast.sources.tables import read_table
-from tests import odd_tables
-from tests.helpers import assert_same_rows, by_key, sql, tuples
+from kilocast.sources.files import Files
+from kilocast.sources.tables import ddl, read_table
+from tests import brute_force, odd_tables
+from tests.helpers import assert_same_rows, by_key, frame, sql, tuples
+from tests.odd_tables import HEADER, ONES
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +31,7 @@ def test_mapping_job(spark, odd_dir, csv_paths, tmp_path):
         "station_map": "station_map",
         "reports/weak_zones": "weak_zones",
         "reports/link_quantiles": "corr_quantiles",
+        "reports/first_loads": "first_clean_loads",
         "reports/repeated_days": "duplicate_series_days",
     }
     for path, name in statements.items():
@@ -35,7 +42,12 @@ def test_mapping_job(spark, odd_dir, csv_paths, tmp_path):
 
 
 def test_neighbour_job(spark, odd_dir, csv_paths, tmp_path):
+    scratch = shared_folder(spark)
+    before = set(Files(spark, scratch).names(scratch, "*"))
     written = evaluate_neighbours.run(spark, *csv_paths, str(tmp_path))
+    assert set(Files(spark, scratch).names(scratch, "*")) <= before
+    median = by_key(sql(odd_dir, "corr_quantiles"), ["prob"])["value"][1]
+    assert tuples(written["reports/strong_threshold"]) == [(0.5, pytest.approx(median))]
     assert_same_rows(written["reports/r2"], sql(odd_dir, "knn_scores"))
     assert_same_rows(written["reports/split_sizes"], sql(odd_dir, "split_counts"))
 
@@ -56,6 +68,12 @@ def test_forecast_job_replaces_its_earlier_forecast(spark, odd_dir, csv_paths, t
     assert min(score for (score,) in tuples(written["reports/r2"], "r2")) > 0.95
     assert (tmp_path / "notes.txt").exists()
 
+    train = sql(odd_dir, "random_split").to_pandas().query("split == 'train'")
+    month, features = by_key(sql(odd_dir, "modelling_month")), list(FEATURES)
+    exhaustive = brute_force.boosted_stages(train[features], train["load"], month[features])[-1]
+    distance = by_key(read_predictions_csv(spark, str(tmp_path / "forecast")))["predicted_load"] - exhaustive
+    assert np.sqrt(np.mean(distance**2)) <= 0.01 * train["load"].std()
+
 
 def test_week_job_from_the_command_line_accounts_for_every_hour(spark, csv_paths, tmp_path, capsys):
     paths = ["--load", csv_paths[0], "--temp", csv_paths[1], "--output", str(tmp_path)]
@@ -74,3 +92,76 @@ def test_the_command_line_names_a_wrong_input(spark, csv_paths, tmp_path, capsys
     with pytest.raises(SystemExit):
         cli.main(["map-stations", "--load", csv_paths[1], "--temp", csv_paths[1], "--output", str(tmp_path)])
     assert "zone_id is absent" in capsys.readouterr().err
+
+
+def test_every_broken_history_line_and_hidden_file_is_accounted_for(spark, csv_paths, tmp_path):
+    # Deliberately corrupted lines, made up for the test.
+    long, short, quoted = f"7,2008,5,1,12,480,{ONES[2:]},x", "7,2008,5,2,1,2,3", f'7,2008,5,3,"12,480",NA,,{ONES[6:]},'
+    restated = [f"7,2008,5,4,{ONES},", f"7,2008,5,4,2,{ONES[2:]},"]
+    (folder := tmp_path / "load").mkdir()
+    (folder / "my export.csv").write_text("\n".join([f"{HEADER},note", long, short, quoted, *restated]))
+    (folder / "_x.csv").write_text(HEADER)
+
+    written = map_stations.run(spark, str(folder), csv_paths[1], str(tmp_path / "out"))
+    broken = [("my export.csv", line, "wrong_field_count") for line in (long, short)]
+    assert tuples(written["quarantine/load_lines"]) == [("_x.csv", None, "hidden_name"), *broken]
+    assert tuples(written["reports/unreadable_load_fields"]) == [("my export.csv", quoted, 2)]
+    assert tuples(written["reports/repeated_days"].where("source = 'load'"), "day", "n_conflict_hours") == [(4, 1)]
+    assert dict(tuples(written["reports/stage_counts"], "stage", "n_rows"))["raw_load"] == 3
+
+
+def test_uploads_of_any_name_are_merged_once_and_all_are_accounted_for(spark, tmp_path):
+    def day(number: int, first_hour: object) -> str:
+        return f"7,2008,2,{number},{first_hour},{ONES[2:]}"
+
+    # Files made up for the test: their ids, their days of arrival in March, and their lines.
+    uploads = {
+        "_x.csv": (1, 3, [HEADER, day(1, 10), day(1, 11), day(30, 12), "7,2008"]),
+        ".y": (2, 2, [HEADER, day(1, 20), day(2, 21), day(4, 22)]),
+        "a+b %20[1].csv": (3, 2, [HEADER, day(4, "NA")]),
+        "empty.csv": (4, 9, []),
+        "_empty": (5, 9, []),
+        "header.csv": (6, 9, [HEADER]),
+    }
+    (tmp_path / "inbox").mkdir()
+    for name, (_, _, lines) in uploads.items():
+        (tmp_path / "inbox" / name).write_text("\n".join(lines))
+    arrivals = [(name, file_id, dt.datetime(2008, 3, arrival)) for name, (file_id, arrival, _) in uploads.items()]
+    table = frame(spark, arrivals, ddl(merge_uploads.ARRIVAL_COLUMNS))
+    table.write.parquet(str(tmp_path / "arrivals"))
+    stored = [f"{HEADER},received_at", *(f"{day(number, 0)},2008-03-02T00:00:00" for number in (1, 2, 3))]
+    (tmp_path / "load.csv").write_text("\n".join(stored))
+
+    for _ in range(2):
+        written = merge_uploads.run(spark, *(str(tmp_path / name) for name in ("inbox", "load.csv", "out", "arrivals")))
+        assert tuples(written["history"], "day", "h1", "action", "file_id", "n_lines", "conflict") == [
+            (1, 11, "replaced", 1, 3, True),
+            (2, 0, "kept", None, 1, False),
+            (3, 0, "kept", None, 0, False),
+            (4, None, "inserted", 3, 2, False),
+        ]
+    assert tuples(written["quarantine/uploads"], "file", "reason") == [
+        ("_empty", "no_header"),
+        ("_x.csv", "impossible_date"),
+        ("_x.csv", "wrong_field_count"),
+        ("empty.csv", "no_header"),
+    ]
+    counts = dict.fromkeys(uploads, (0, 0, 0)) | {"_x.csv": (2, 2, 0), ".y": (3, 0, 0), "a+b %20[1].csv": (1, 0, 1)}
+    assert {row[0]: row[1:] for row in tuples(written["reports/files"])} == counts
+    assert tuples(written["reports/conflicting_days"], "day") == [(1,)]
+
+
+def test_both_week_forecasts_are_judged_against_the_feed(spark, odd_dir, empty_dir):
+    hours, features = by_key(sql(odd_dir, "forecast_week_features")), list(FEATURES)
+    train = sql(odd_dir, "split_without_placeholders").to_pandas().query("split == 'train'")
+    hours["gbt"] = brute_force.boosted_stages(train[features], train["load"], hours[features])[-1]
+    hours["knn"] = by_key(sql(odd_dir, "knn_forecast"))["predicted_load"]
+    hours = hours.merge(sql(odd_dir, "current_readings").to_pandas()[[*KEY, "load"]], how="left")
+
+    found = sorted(verify_week.zone_verdicts(spark, odd_dir).collect())
+    for row, (zone, own) in zip(found, hours.groupby("zone_id"), strict=True):
+        knn, gbt = own["load"] - own["knn"], own["load"] - own["gbt"]
+        assert row[:5] == pytest.approx((zone, len(own), knn.count(), knn.mean(), knn.abs().mean()))
+        assert row[5:7] == pytest.approx((gbt.mean(), gbt.abs().mean()), abs=0.01 * train["load"].std())
+        assert row.better == ("gbt" if row.gbt_mae < row.knn_mae else "knn")
+    assert verify_week.zone_verdicts(spark, empty_dir).collect() == []

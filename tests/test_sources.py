@@ -7,10 +7,14 @@ from py4j.protocol import Py4JJavaError
 
 from kilocast.columns import HOUR_COLUMNS
 from kilocast.jobs import import_uploads
+from kilocast.operators.deliveries import current_days
+from kilocast.operators.ranking import greatest_row
 from kilocast.plans import datasets, ingestion
 from kilocast.sources import csv_files
+from kilocast.sources.deltas import DeltaTable, Touched
+from kilocast.sources.files import Files
 from kilocast.sources.store import DatedTable, write_table
-from kilocast.sources.tables import TABLES, SchemaError, conform, read_table
+from kilocast.sources.tables import TABLES, SchemaError, conform, ddl, read_table
 from kilocast.sources.uploads import UPLOAD_COLUMNS
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, sql, tuples
@@ -35,7 +39,16 @@ def test_a_plain_export_needs_no_delivery_columns(spark, tmp_path):
     rows = csv_files.scan_wide_csv(spark, str(tmp_path / "load.csv"), "zone_id")
     assert dict(rows.dtypes) == TABLES["load_history"]
     assert tuples(rows, "zone_id", "day", "h1", "h24") == [(None, 3, None, 1), (7, 2, 1, 1), (7, 2, 1, 1)]
-    assert rows.select("delivery_id", "received_at").dropna().distinct().count() == 2
+    assert rows.select("delivery_id", "received_at").dropna().distinct().count() == 3
+
+
+def test_the_last_line_of_a_plain_export_wins_also_across_splits(spark, tmp_path):
+    lines = [f"7,2008,1,{number % 20 + 1},{number},{ONES[2:]}" for number in range(200)]
+    (tmp_path / "load.csv").write_text("\n".join([HEADER, *lines]))
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "3k")
+    days = current_days(csv_files.scan_wide_csv(small_splits, str(tmp_path / "load.csv"), "zone_id"), "zone_id")
+    assert tuples(days.selectExpr("readings[0]")) == [(number,) for number in range(180, 200)]
 
 
 def test_csv_columns_are_never_silently_swapped(spark, tmp_path):
@@ -111,7 +124,8 @@ class TestDatedTable:
         return table
 
     def upsert(self, spark, table, rows) -> None:
-        table.upsert(frame(spark, rows, self.SCHEMA), ["id", "day"], ["version"])
+        new = frame(spark, rows, self.SCHEMA)
+        table.merge(new, lambda stored, offered: greatest_row(stored.union(offered), ["id", "day"], ["version"]))
 
     def test_an_upsert_rewrites_only_its_partitions(self, spark, table, tmp_path):
         untouched = set((tmp_path / "table/day=2").iterdir())
@@ -131,16 +145,48 @@ class TestDatedTable:
         self.upsert(spark, table, [(1, 2, 1)])
         assert tuples(table.read()) == [(1, 2, 1), (2, 5, 1), (3, 1, 2)]
 
-    def test_replacing_can_empty_a_partition(self, spark, table):
-        table.replace(frame(spark, [(9, 9, 3)], self.SCHEMA), [(1,), (3,)])
-        assert tuples(table.read()) == [(3, 1, 2), (9, 9, 3)]
-
     def test_appending_twice_adds_once(self, spark, table):
         for _ in range(2):
             table.append_new(frame(spark, [(1, 1, 1), (7, 1, 1), (7, 1, 1)], self.SCHEMA), ["id"])
         assert tuples(table.read([(1,)])) == [(1, 1, 1), (2, 5, 1), (7, 1, 1)]
 
 
+class TestDeltaTable:
+    COLUMNS = dict.fromkeys(("id", "year", "month", "day", "version"), "int")
+    KEYS = list(COLUMNS)[:-1]
+
+    def rows(self, spark, *entries):
+        return frame(spark, [(key, 2008, month, 1, version) for key, month, version in entries], ddl(self.COLUMNS))
+
+    def test_the_greatest_version_counts_before_and_after_compaction(self, spark, tmp_path):
+        table = DeltaTable(spark, str(tmp_path), self.COLUMNS, self.KEYS, ["version"])
+        table.append(self.rows(spark, (1, 1, 1), (2, 1, 5), (3, 2, 1)), 0)
+        for _ in range(2):
+            table.append(self.rows(spark, (1, 1, 2), (2, 1, 4)), 1)
+        earlier_reader = table.read()
+        table.compact()
+        for reader in (earlier_reader, table.read()):
+            assert tuples(reader, "id", "version") == [(1, 2), (2, 5), (3, 1)]
+        assert (len(earlier_reader.inputFiles()), len(table.read().inputFiles())) == (3, 2)
+
+        one_key = table.read(Touched.by(self.rows(spark, (2, 1, 0)), self.KEYS))
+        assert tuples(one_key, "id") == [(2,)] and len(one_key.inputFiles()) == 1
+
+    def test_an_unfinished_batch_is_invisible_and_replacing_can_remove_a_key(self, spark, tmp_path, monkeypatch):
+        def stop(*_):
+            raise InterruptedError
+
+        table, first = DeltaTable(spark, str(tmp_path), self.COLUMNS, self.KEYS), self.rows(spark, (1, 1, 7), (2, 2, 7))
+        table.append(first, 0)
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Files, "publish", stop)
+            table.append(self.rows(spark, (9, 1, 9)), 1)
+        assert tuples(table.read()) == tuples(first)
+        table.replace(Touched.by(first, self.KEYS), self.rows(spark, (1, 1, 3)), 1)
+        table.compact()
+        assert tuples(table.read(), "id", "version") == [(1, 3)]
+
+
 @pytest.mark.parametrize(
     ("job", "name"), [(ingestion.hourly_load, "hourly_load"), (ingestion.upsert_hourly_load, "merged_hourly_load")]
 )
