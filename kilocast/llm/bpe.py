@@ -33,7 +33,9 @@ def encode(docs: DataFrame, tokenizer: str | None = None, text_col: str = "text"
     return _encoded(docs, tokenizer, text_col, packed, with_decoding=False)
 
 
-def round_trip(docs: DataFrame, tokenizer: str | None = None, text_col: str = "text", packed: bool = False) -> DataFrame:
+def round_trip(
+    docs: DataFrame, tokenizer: str | None = None, text_col: str = "text", packed: bool = False
+) -> DataFrame:
     """``encode`` followed by ``decode``, in one Python worker instead of two."""
     return _encoded(docs, tokenizer, text_col, packed, with_decoding=True)
 

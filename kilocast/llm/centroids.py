@@ -91,7 +91,8 @@ class CentroidGraph:
     def of(cls, centroids: np.ndarray, sizes: np.ndarray) -> "CentroidGraph":
         """Links run both ways, and a ring through all centroids keeps the graph connected."""
         n, degree = len(centroids), min(GRAPH_DEGREE + 1, len(centroids))
-        nearest = [np.argpartition(-centroids[block] @ centroids.T, degree - 1)[:, :degree] for block in row_blocks(n, n)]
+        cosines = (centroids[block] @ centroids.T for block in row_blocks(n, n))
+        nearest = [np.argpartition(-block, degree - 1)[:, :degree].copy() for block in cosines]
         targets = np.column_stack([np.concatenate(nearest), np.roll(np.arange(n), 1)]).ravel()
         sources = np.repeat(np.arange(n), degree + 1)
         links = np.unique(np.r_[sources * n + targets, targets * n + sources])

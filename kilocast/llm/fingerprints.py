@@ -88,7 +88,8 @@ def compare_in_tiles(
 
     step = max(1, slice_rows // SAMPLED_PER_SLICE)
     sampled = members.where(F.pmod(F.xxhash64(F.lit("sample"), identity), F.lit(step)) == 0)
-    sizes = sampled.groupBy(F.col("bucket").alias("key")).agg(F.ceil(F.count("*") * step / slice_rows).alias("n_slices"))
+    n_slices = F.ceil(F.count("*") * step / slice_rows).alias("n_slices")
+    sizes = sampled.groupBy(F.col("bucket").alias("key")).agg(n_slices)
     members = attach(members, F.col("bucket"), materialize_columnar(sizes.where(F.col("n_slices") > 1)))
 
     members = members.withColumn("other", F.explode_outer(F.sequence(F.lit(0), F.col("n_slices") - 1)))

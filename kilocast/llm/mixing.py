@@ -55,7 +55,11 @@ def plan_mix(
     target = _filled_target(sources, max_epochs, budget)
     epochs = F.coalesce(F.floor(F.try_divide(target, F.col("source_size"))), F.lit(0))
     quotas = sources.select(
-        digest(F.col("source")).alias("key"), "source_size", "n_documents", target.alias("target"), epochs.alias("epochs")
+        digest(F.col("source")).alias("key"),
+        "source_size",
+        "n_documents",
+        target.alias("target"),
+        epochs.alias("epochs"),
     )
 
     plan = unused_name(docs, "plan")
@@ -86,7 +90,8 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
         return sources.withColumn("weight", F.coalesce(F.try_element_at(table, digest(F.col("source"))), F.lit(0.0)))
 
     # Sources may be as many as web sites, so they are ranked across sorted partitions rather than in one task.
-    ordered = materialize(sources.orderBy(F.asc_nulls_last("source")).withColumn("row", F.monotonically_increasing_id()))
+    ordered = sources.orderBy(F.asc_nulls_last("source"))
+    ordered = materialize(ordered.withColumn("row", F.monotonically_increasing_id()))
     partition = F.shiftright("row", ROW_NUMBER_BITS).cast("int")
     counts = dict(ordered.groupBy(partition).count().collect())
     before = [0, *accumulate(counts.get(number, 0) for number in range(max(counts, default=0)))]
@@ -112,7 +117,8 @@ def _filled_target(sources: DataFrame, max_epochs: int, budget: float) -> Column
 def _last_draws(sizes: DataFrame, quotas: DataFrame) -> DataFrame:
     """For each source ``key``: the highest draw that its fractional epoch takes, found by a two-level running sum."""
     rows = attach(sizes.withColumn("key", digest(F.col("source"))), F.col("key"), quotas)
-    bits = F.least(F.greatest(F.ceil(F.log2(F.col("n_documents") / DOCUMENTS_PER_RANGE)), F.lit(1)), F.lit(MAX_RANGE_BITS))
+    enough_bits = F.ceil(F.log2(F.col("n_documents") / DOCUMENTS_PER_RANGE))
+    bits = F.least(F.greatest(enough_bits, F.lit(1)), F.lit(MAX_RANGE_BITS))
     rows = rows.select(
         "key",
         "draw",

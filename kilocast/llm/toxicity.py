@@ -8,6 +8,7 @@ only the counts of those terms are gathered for fitting. Scoring reads whole tex
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from kilocast.llm.arrays import balanced_ranges, cut_list, split_words
 from kilocast.llm.frames import SLICE_BYTES, add_computed, text_of
 from kilocast.llm.logistic import Sparse, fit_logistic, sigmoid
-from kilocast.runtime import materialize_columnar
+from kilocast.runtime import materialize_columnar, temporary_tables
 
 # Words that tell which kind of toxicity a text is, once a label has said that it is toxic.
 CATEGORY_SEEDS = {
@@ -96,9 +97,11 @@ def with_seeded_categories(
     def holds(words: Sequence[str]) -> Column:
         return F.col("text").rlike(rf"(?iu)\b(?:{'|'.join(map(re.escape, words))})\b")
 
-    return examples.withColumns({name: ((F.col(flag) == 1) & holds(words)).cast("int") for name, words in seeds.items()})
+    flagged = F.col(flag) == 1
+    return examples.withColumns({name: (flagged & holds(words)).cast("int") for name, words in seeds.items()})
 
 
+@temporary_tables()
 def fit_chain(
     examples: DataFrame, categories: Sequence[str], n_folds: int = 3, max_terms: int = 2_000, penalty: float = 0.1
 ) -> ToxicityChain:
@@ -124,7 +127,9 @@ def fit_chain(
     return ToxicityChain(tuple(categories), terms, chain)
 
 
-def fit_from_flags(docs: DataFrame, labels: DataFrame, flag: str = "toxic", max_examples: int = 20_000) -> ToxicityChain:
+def fit_from_flags(
+    docs: DataFrame, labels: DataFrame, flag: str = "toxic", max_examples: int = 20_000
+) -> ToxicityChain:
     """A chain of the seeded categories and then ``flag``, for labels that only say whether a document is toxic."""
     examples = with_seeded_categories(labelled_sample(docs, labels, [flag], max_examples), flag)
     return fit_chain(examples, [*CATEGORY_SEEDS, flag])
@@ -162,12 +167,16 @@ def _inputs(counts: Sparse, n_words: np.ndarray) -> Sparse:
     return counts._replace(values=np.log1p(counts.values)).with_column(length).with_column(np.ones(len(n_words)))
 
 
-def _telling_terms(examples: DataFrame, n_categories: int, n_folds: int, max_terms: int) -> tuple[list[str], np.ndarray]:
+def _telling_terms(
+    examples: DataFrame, n_categories: int, n_folds: int, max_terms: int
+) -> tuple[list[str], np.ndarray]:
     """The terms that point to a category, and for each held-out fold whether the other folds alone show that."""
     folds, categories = range(n_folds + 1), range(n_categories)
     groups = {f"n_{fold}": F.col("fold") != fold for fold in folds}
-    groups |= {f"hits_{fold}_{n}": groups[f"n_{fold}"] & (F.col("labels")[n] == 1) for fold in folds for n in categories}
-    members, names = examples.select("text", *[held.cast("int").alias(name) for name, held in groups.items()]), list(groups)
+    for fold, category in product(folds, categories):
+        groups[f"hits_{fold}_{category}"] = groups[f"n_{fold}"] & (F.col("labels")[category] == 1)
+    names = list(groups)
+    members = examples.select("text", *[groups[name].cast("int").alias(name) for name in names])
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
     totals = members.agg(*sums).first()
 

@@ -123,7 +123,10 @@ def _with_longest_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
     url = F.col("url")
     tries = urls.select(
-        digest(url).alias("key"), page_identity(url).alias("page"), host_of(url).alias("host"), path_of(url).alias("path")
+        digest(url).alias("key"),
+        page_identity(url).alias("page"),
+        host_of(url).alias("host"),
+        path_of(url).alias("path"),
     )
     suffixes = F.transform(
         F.sequence(F.lit(1), F.lit(most_labels)),

@@ -69,7 +69,7 @@ class Sphere:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``postings`` has each ``id`` and ``vector`` with its ``lists``. ``recall`` was measured at ``ratio`` and ``k``."""
+    """``postings`` has each ``id`` and ``vector`` with its ``lists``. ``recall`` was measured at this ``ratio``."""
 
     postings: DataFrame
     sphere: Sphere
@@ -98,7 +98,8 @@ class VectorIndex:
         layout = F.broadcast(materialize_columnar(shards.join(shares, "page")))
 
         def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-            parts = {own: F.pmod(F.xxhash64("id"), F.col(own)), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}
+            every_other = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+            parts = {own: F.pmod(F.xxhash64("id"), F.col(own)), other: every_other}
             return rows.join(layout, "page").withColumns(parts)
 
         keys = ("page", "shard", "share")
@@ -159,7 +160,8 @@ def build_index(vectors: DataFrame, k: int = 20, settings: IndexSettings = Index
     graph = CentroidGraph.of(centroids, np.array([sizes.get(n, 0) for n in range(len(centroids))]))
 
     trial = _sample(vectors, n_vectors, settings.calibration_queries, "calibration")
-    return VectorIndex(postings, sphere, graph, k, *_calibrate(postings, sphere, graph, trial, k, settings.target_recall))
+    ratio, recall = _calibrate(postings, sphere, graph, trial, k, settings.target_recall)
+    return VectorIndex(postings, sphere, graph, k, ratio, recall)
 
 
 def _sample(vectors: DataFrame, n_vectors: int, size: int, purpose: str) -> pa.Table:

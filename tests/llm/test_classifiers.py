@@ -84,7 +84,8 @@ def plain_signals(text: str) -> tuple[int, ...]:
     windows = [tuple(words[n : n + 5]) for n in range(len(words) - 4)]
     times = Counter(windows)
     repeated = {n + shift for n, window in enumerate(windows) if times[window] > 1 for shift in range(5)}
-    return len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+    n_symbols = len(re.findall("[#*$%&|<>]", text))
+    return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 @pytest.mark.parametrize("batch_rows", ["1", "10000"])
@@ -93,7 +94,8 @@ def test_signals_equal_plain_counting(spark, batch_rows):
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     parts = ["a ", "a ", "a ", "b ", "é#\n", "\n", "\r\n", " ", "<😀> "]
     texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(150))]
-    found = tuples(quality.add_signals(with_clashes(documents(session, texts), "n_words")), "doc_id", *quality.SIGNALS[:5])
+    signals = quality.add_signals(with_clashes(documents(session, texts), "n_words"))
+    found = tuples(signals, "doc_id", *quality.SIGNALS[:5])
     assert [row[1:] for row in found] == [plain_signals(text or "") for text in texts]
 
 

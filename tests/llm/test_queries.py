@@ -92,7 +92,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, larger_dir, tmp_path, m
     tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
     raw, civil, trimmed, distinct, mixed = inputs
 
-    labels, kept = dict(tuples(queries.read(spark, larger_dir, "labels"), "doc_id", "toxic")), {row.doc_id for row in civil}
+    labels = dict(tuples(queries.read(spark, larger_dir, "labels"), "doc_id", "toxic"))
+    kept = {row.doc_id for row in civil}
     assert np.mean([(doc_id in kept) != toxic for doc_id, toxic in labels.items()]) >= 0.95 and len(civil) < len(raw)
 
     lines = Counter(line for row in trimmed if (row.doc_id or 0) > 0 for line in row.text.split("\n"))
@@ -104,4 +105,4 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, larger_dir, tmp_path, m
 
     assert Counter(row.doc_id for row in tokens) == Counter(row.doc_id for row in mixed)
     assert all(row.lossless and row.n_tokens == len(row.ids) for row in tokens)
-    assert {(row.rejected, row.row, row.size, row.n_lines) for row in tokens} == {("rejected", "row", "size", "n_lines")}
+    assert all(row[name] == name for row in tokens for name in ("rejected", "row", "size", "n_lines"))

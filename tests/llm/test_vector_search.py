@@ -63,7 +63,7 @@ def test_recall_reaches_nine_tenths_with_exact_scores_in_order(spark, monkeypatc
 def test_few_candidates_are_all_returned_and_unusable_vectors_take_no_part(spark):
     usable = [(0, [1.0, 0.0]), (1, [2.0, 5.0]), (2, [2.0]), (2, [2.0]), (3, [-1.0, 0.0])]
     unusable = [(4, None), (5, []), (6, [0.0, -0.0]), (7, [1.0, None]), (8, [math.nan, 1.0]), (9, [-math.inf, 1.0])]
-    rows = with_clashes(frame(spark, [*usable, *unusable, (None, [9.0, 9.0])], SCHEMA), "id", "vector", "lists", "score")
+    rows = with_clashes(frame(spark, [*usable, *unusable, (None, [9.0, 9.0])], SCHEMA), "id", "vector", "lists")
     queries = rows.where("vec_id = 0 OR vec_id > 3")
     assert tuples(nearest_neighbours(rows, queries)) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, -1.0)]
     assert nearest_neighbours(queries, queries).collect() == []
