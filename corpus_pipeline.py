@@ -3,6 +3,8 @@
 Each stage takes the documents that the one before it kept, and all but the last return the same columns.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from kilocast.llm.mixing import plan_mix, repeat_copies
 from kilocast.llm.queries import MAX_DIFFERING_BITS, MAX_EPOCHS, SHINGLE_WORDS, SOURCE_WEIGHTS, read
 from kilocast.llm.simhash import drop_near_duplicates
 from kilocast.llm.toxicity import fit_from_flags
-from kilocast.runtime import materialize_columnar
+from kilocast.runtime import materialize_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     for _, stage in earlier:
-        docs = materialize_columnar(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
 
 
