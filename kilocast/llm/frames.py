@@ -13,7 +13,11 @@ from kilocast.llm.arrays import balanced_ranges
 from kilocast.operators.joins import look_up
 
 # Tasks need a multiple of the text they work on as temporary memory, so they take it in slices of this size.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 6 << 20
+
+# Spark holds an Arrow batch several times over outside the heap, and by default lets one of texts grow to 64 MB.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 
 SliceFunction = Callable[[Iterator[pa.Array]], Iterator[Sequence]]
 
@@ -58,8 +62,10 @@ def add_computed(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` yields for each slice of ``source``, a column without nulls.
 
-    Only ``source`` travels to Python, and nothing is shuffled.
+    Only ``source`` travels to Python, and nothing is shuffled. A session without a ``BATCH_SETTING`` gets one.
     """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))
 
@@ -77,6 +83,7 @@ def add_computed(
                 for values, field in zip(columns, fields, strict=True)
             ]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
+        pa.default_memory_pool().release_unused()
 
     result = unused_name(rows, "result")
     unpacked = {name: F.col(result)[name] for name in added.names}
