@@ -105,6 +105,8 @@ class CentroidGraph:
         """
         found = np.arange(0, len(self.centroids), max(1, len(self.centroids) // N_ENTRIES))
         away, waiting = distances(self.centroids[found] @ point), np.ones(len(found), bool)
+        unseen = np.ones(len(self.centroids), bool)
+        unseen[found] = False
         for stretch in (1.0, ratio):
             while True:
                 order = np.argsort(away)
@@ -113,7 +115,9 @@ class CentroidGraph:
                 frontier = waiting & (away <= max(radius, away[order[:BEAM_WIDTH][-1]]))
                 if not frontier.any():
                     break
-                new = np.setdiff1d(np.concatenate([self.neighbours[node] for node in found[frontier]]), found)
+                offered = np.concatenate([self.neighbours[node] for node in found[frontier].tolist()])
+                new = np.flatnonzero(np.bincount(offered[unseen[offered]]))
+                unseen[new] = False
                 found = np.concatenate([found, new])
                 away = np.concatenate([away, distances(self.centroids[new] @ point)])
                 waiting = np.concatenate([waiting & ~frontier, np.ones(len(new), bool)])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kilocast.llm.arrays import cut_list
 from kilocast.llm.centroids import CentroidGraph, balanced_centroids, closure_lists, distances, row_blocks, unit
 from kilocast.llm.frames import add_computed
-from kilocast.runtime import materialize_columnar
+from kilocast.runtime import fan_out, materialize_columnar
 
 # Lists with close numbers form a page, to which a vector or query travels once. A task meets one shard of a page's
 # vectors with one share of its queries, so neither a crowded nor a popular list is a hot key.
@@ -89,7 +89,8 @@ class VectorIndex:
         def scan(posted: pa.Table, asking: pa.Table) -> pa.Table:
             return pa.table(_scan_page(sphere, posted, asking, k).packed())
 
-        queries = queries.withColumn("vector", F.slice("vector", 1, sphere.dimensions))
+        queries = materialize_columnar(queries.withColumn("vector", F.slice("vector", 1, sphere.dimensions)))
+        queries = fan_out(queries, len(graph.centroids))
         probes = add_computed(queries, F.col("vector"), choose_lists, "lists array<int>", SLICE_NUMBERS)
         posted, asking = _by_page(self.postings), _by_page(materialize_columnar(probes))
         shards = posted.groupBy("page").agg(F.ceil(F.count("*") / VECTORS_PER_SHARD).alias("shard"))
