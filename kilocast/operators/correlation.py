@@ -26,7 +26,7 @@ MAX_ZONE_DAYS = 200_000
 
 # Estimates use every this many hours, which must divide a day, and count only if they rest on enough of them.
 HOUR_STEP = 4
-MIN_SAMPLED_HOURS = 1_500
+MIN_SAMPLED_HOURS = 500
 
 # Count, means and centred sums of squares and products, of load (x) and temperature (y) over their shared hours.
 MOMENTS = ("n", "mean_x", "mean_y", "sxx", "syy", "sxy")
