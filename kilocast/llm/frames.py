@@ -19,6 +19,9 @@ SLICE_BYTES = 6 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 
+# The bitmap by which ``possibly_among`` filters has at most this many 64-bit words.
+BITMAP_WORDS = 1 << 20
+
 SliceFunction = Callable[[Iterator[pa.Array]], Iterator[Sequence]]
 
 
@@ -57,6 +60,15 @@ def attach(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     return joined.withColumns({name: F.col(found)[name] for name in added}).drop(key_name, found)
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is ``wanted``, and some others. A bitmap of bounded size thins them ahead of a join."""
+    word = F.pmod(F.xxhash64(key), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(F.xxhash64(key), 58).cast("int"))
+    number, bits = unused_name(rows, "word"), unused_name(rows, "bits")
+    bitmap = wanted.groupBy(word.alias(number)).agg(F.bit_or(bit).alias(bits))
+    return rows.join(F.broadcast(bitmap), (word == F.col(number)) & (bit.bitwiseAND(F.col(bits)) != 0), "left_semi")
+
+
 def add_computed(
     rows: DataFrame, source: Column, compute: SliceFunction, schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:

@@ -19,8 +19,8 @@ from kilocast.llm.arrays import offsets_of
 from kilocast.llm.components import component_minimum
 from kilocast.llm.edit_distance import within_edits
 from kilocast.llm.fingerprints import Tiles, compare_in_tiles, majority_bits, segment_masks, with_every_mask
-from kilocast.llm.frames import add_computed, attach, document_key, text_of, unused_name
-from kilocast.runtime import materialize_columnar, row_count
+from kilocast.llm.frames import add_computed, attach, document_key, possibly_among, text_of, unused_name
+from kilocast.runtime import materialize_columnar, materialize_result, row_count
 
 SLICE_ROWS = 2048
 SLICE_ROWS_WITH_TEXT = 512
@@ -80,19 +80,11 @@ def dedup_lines(
     null, with no lines. Rows with the same id and text are one document, and get the same result.
     """
     texts = docs.select(document_key(id_col, text_col).alias("document"), text_of(text_col).alias("text"))
-    occurrences = materialize_columnar(sketch_lines(texts))
-    place = F.struct("document", "line_no")
-    lines = occurrences.groupBy("key", "fingerprint").agg(F.min(place).alias("value"), F.count("*").alias("n_places"))
-    lines = materialize_columnar(lines)
-
-    links = _verified_links(_suspects_with_text(texts, lines, match), match)
-    offers = component_minimum(links, lines).union(lines.where(F.col("n_places") > 1).select("key", "value"))
-    keepers = materialize_columnar(offers.groupBy("key").agg(F.min("value").alias("keeper")))
-    removed = attach(occurrences, F.col("key"), keepers).where(place != F.col("keeper"))
-    removed = materialize_columnar(removed.select("document", F.col("line_no").alias("mark")))
-
+    removed = materialize_result(docs.sparkSession, lambda: _removed_lines(texts, match))
     key, gone, parts = (unused_name(docs, name) for name in ("document", "gone", "parts"))
-    marked = docs.withColumn(key, document_key(id_col, text_col)).join(_by_document(removed).toDF(key, gone), key, "left")
+    lists = _by_document(removed).toDF(key, gone)
+    lists = F.broadcast(lists) if row_count(removed) <= MAX_BROADCAST_LINES else lists
+    marked = docs.withColumn(key, document_key(id_col, text_col)).join(lists, key, "left")
     marked = marked.withColumn(parts, F.split(F.col(text_col).cast("string"), "\n"))
     n_lines = F.array_size(parts)
     rest = F.transform(F.array_except(F.sequence(F.lit(0), n_lines - 1), F.col(gone)), lambda n: F.col(parts)[n])
@@ -139,10 +131,21 @@ def _features(line: bytes, words: Sequence[bytes]) -> set[bytes]:
     return {line[start : start + WINDOW_BYTES] for start in range(len(line) - WINDOW_BYTES + 1)}
 
 
-def _by_document(marks: DataFrame) -> DataFrame:
-    """The ``mark`` values of each document as one list, which is no longer than the document has lines."""
-    lists = marks.groupBy("document").agg(F.collect_set("mark").alias("marks"))
-    return F.broadcast(lists) if row_count(marks) <= MAX_BROADCAST_LINES else lists
+def _removed_lines(texts: DataFrame, match: LineMatch) -> DataFrame:
+    """``document`` and ``line_no`` of every occurrence but the first of its group."""
+    occurrences, place = materialize_columnar(sketch_lines(texts)), F.struct("document", "line_no")
+    lines = occurrences.groupBy("key", "fingerprint").agg(F.min(place).alias("value"), F.count("*").alias("n_places"))
+    lines = materialize_columnar(lines)
+
+    links = _verified_links(_suspects_with_text(texts, lines, match), match)
+    offers = component_minimum(links, lines).union(lines.where(F.col("n_places") > 1).select("key", "value"))
+    keepers = materialize_columnar(offers.groupBy("key").agg(F.min("value").alias("keeper")))
+    return attach(occurrences, F.col("key"), keepers).where(place != F.col("keeper")).select("document", "line_no")
+
+
+def _by_document(places: DataFrame) -> DataFrame:
+    """The line numbers of each document as one list, which is no longer than the document has lines."""
+    return places.groupBy("document").agg(F.collect_set("line_no").alias("line_nos"))
 
 
 def _suspects_with_text(texts: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
@@ -160,9 +163,10 @@ def _suspects_with_text(texts: DataFrame, lines: DataFrame, match: LineMatch) ->
     suspects = attach(lines, F.col("fingerprint"), found).where(F.col("mask_nos").isNotNull())
     suspects = materialize_columnar(suspects.select("value.*", "key", "fingerprint", "mask_nos"))
 
-    wanted = texts.join(_by_document(suspects.select("document", F.col("line_no").alias("mark"))), "document")
-    split = wanted.select("document", "marks", F.explode(F.array(F.split("text", "\n"))).alias("parts"))
-    picked = F.transform("marks", lambda n: F.struct(n.alias("line_no"), F.col("parts")[n].alias("line")))
+    wanted = possibly_among(texts, suspects, "document").join(_by_document(suspects), "document")
+    # Exploding a one-element array makes Spark split each text once, however many of its lines are picked.
+    split = wanted.select("document", "line_nos", F.explode(F.array(F.split("text", "\n"))).alias("parts"))
+    picked = F.transform("line_nos", lambda n: F.struct(n.alias("line_no"), F.col("parts")[n].alias("line")))
     fetched = split.select("document", F.inline(picked)).distinct()
     return materialize_columnar(suspects.join(fetched, ["document", "line_no"]).drop("document", "line_no"))
 
