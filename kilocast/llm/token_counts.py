@@ -5,6 +5,7 @@ encoded in batches of about equal bytes, and only their lengths are kept.
 """
 
 import json
+import os
 import re
 from collections.abc import Iterator
 from itertools import pairwise, repeat
@@ -59,6 +60,8 @@ def count_tokens(
 
 class _JsonTokenizer:
     def __init__(self, content: bytes, piece_bytes: int):
+        # A task has one core, and the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._piece_bytes = Tokenizer.from_buffer(content), piece_bytes
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
