@@ -4,7 +4,7 @@ Cut the fingerprints into ``max_bits + 1`` segments and place these in a ring. I
 ``max_bits`` bits, then from some segment onwards every chain of consecutive segments stays within its proportional
 share of them: no differing bit in the first, one in the first two, two in the first three, and so on. The first links
 of a chain are enforced by the shuffle key, the next ones prune pairs inside the tasks, and only the pairs that remain
-get the full Hamming check.
+get the full Hamming check. The more fingerprints there are, the more links go into the key, so buckets stay small.
 """
 
 from collections.abc import Iterator
@@ -19,11 +19,15 @@ from xxhash import xxh64_intdigest
 from kilocast.llm.components import component_minimum, unite
 from kilocast.llm.fingerprints import BITS, Tiles, compare_in_tiles, majority_bits, segment_masks, with_every_mask
 from kilocast.llm.frames import add_computed, attach, document_key, text_of, unused_name
-from kilocast.runtime import materialize_columnar
+from kilocast.runtime import materialize_columnar, row_count
 
 SHINGLE_SEED = 42
 SLICE_ROWS = 2048
 
+# How many links of a chain the shuffle key may hold, and as how many comparisons one shuffled row counts.
+KEYED_LINKS = range(2, 6)
+COMPARISONS_PER_ROW = 64
+
 
 def add_fingerprints(docs: DataFrame, text_col: str = "text", shingle_words: int = 4) -> DataFrame:
     """Add ``fingerprint``: the bits, as a signed long, that most XXH64 hashes of a text's word shingles have set.
@@ -65,14 +69,26 @@ def chain_masks(max_bits: int, keyed_links: int) -> list[tuple[int, int]]:
     ]
 
 
-def near_links(fingerprints: DataFrame, max_bits: int = 4, keyed_links: int = 2) -> DataFrame:
+def cheapest_keyed_links(n_fingerprints: int, max_bits: int) -> int:
+    """The key length with the least expected work: a longer key needs more masks, but leaves fewer chance pairs."""
+
+    def work(keyed_links: int) -> float:
+        masks = chain_masks(max_bits, keyed_links)
+        return sum(COMPARISONS_PER_ROW + n_fingerprints / 2 ** (mask.bit_count() + 1) for _, mask in masks)
+
+    return min(KEYED_LINKS, key=work)
+
+
+def near_links(fingerprints: DataFrame, max_bits: int = 4, keyed_links: int | None = None) -> DataFrame:
     """Links ``(a, b)`` that connect the distinct ``fingerprint`` values just as all pairs within ``max_bits`` would.
 
     Tasks emit spanning forests rather than pairs. ``keyed_links`` doesn't change the result: at four bits, 2 sends
-    each fingerprint to 10 buckets of 19 bits, and 3, which suits billions of documents, to 25 buckets of 25 bits.
+    each fingerprint to 10 buckets of about 19 bits, 3 to 25 of 25 bits, and 4 to 70 of 32 bits. By default the
+    fingerprints are counted, and the ``cheapest_keyed_links`` are used.
     """
     if not 0 <= max_bits < BITS // 2:
         raise ValueError(f"max_bits must lie between 0 and {BITS // 2 - 1}.")
+    keyed_links = keyed_links or cheapest_keyed_links(row_count(fingerprints), max_bits)
     starts, masks = zip(*chain_masks(max_bits, keyed_links))
     n_segments = max_bits + 1
     ring = segment_masks(n_segments) * 2
@@ -104,7 +120,7 @@ def near_duplicate_groups(
     text_col: str = "text",
     shingle_words: int = 4,
     max_bits: int = 4,
-    keyed_links: int = 2,
+    keyed_links: int | None = None,
 ) -> DataFrame:
     """For each row: its id, ``fingerprint`` and ``component_id``, the smallest id that a chain of near copies reaches.
 
@@ -121,7 +137,7 @@ def drop_near_duplicates(
     text_col: str = "text",
     shingle_words: int = 4,
     max_bits: int = 4,
-    keyed_links: int = 2,
+    keyed_links: int | None = None,
 ) -> DataFrame:
     """Of each of the ``near_duplicate_groups``, the one row with the smallest id. A hash decides among equal ids."""
     rows = _with_first_of_group(docs, id_col, text_col, shingle_words, max_bits, keyed_links)
@@ -140,7 +156,7 @@ def drop_near_duplicates(
 
 
 def _with_first_of_group(
-    docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int, keyed_links: int
+    docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int, keyed_links: int | None
 ) -> DataFrame:
     """Equal fingerprints are merged before the search, so that a group of exact copies is one node of any size."""
     texts = docs.select(document_key(id_col, text_col).alias("document"), F.col(text_col).alias("text"))

@@ -66,7 +66,7 @@ def test_a_long_path_and_a_hub_contract_to_their_minimum(spark, monkeypatch):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.sets(st.integers(0, 63), max_size=6), st.integers(1, 4))
+@given(st.sets(st.integers(0, 63), max_size=6), st.integers(1, max(simhash.KEYED_LINKS)))
 def test_close_fingerprints_always_share_a_bucket_in_which_their_chain_is_viable(bits, keyed_links):
     differing, ring = sum(1 << bit for bit in bits), simhash.segment_masks(len(bits) + 1) * 2
     assert any(
@@ -76,7 +76,14 @@ def test_close_fingerprints_always_share_a_bucket_in_which_their_chain_is_viable
     )
 
 
-@pytest.mark.parametrize(("slice_rows", "keyed_links"), [(2048, 3), (16, 2)])
+def test_keys_lengthen_with_the_corpus_so_that_buckets_stay_small():
+    chosen = {n: simhash.cheapest_keyed_links(n, 4) for n in (0, *(10**power for power in range(14)))}
+    assert list(chosen.values()) == sorted(chosen.values()) and set(chosen.values()) == set(simhash.KEYED_LINKS)
+    for n, keyed_links in chosen.items():
+        assert all(n / 2 ** mask.bit_count() < simhash.SLICE_ROWS for _, mask in simhash.chain_masks(4, keyed_links))
+
+
+@pytest.mark.parametrize(("slice_rows", "keyed_links"), [(2048, 5), (2048, 4), (2048, 3), (16, 2)])
 def test_links_connect_what_all_pairs_would_also_in_crowded_buckets(spark, monkeypatch, slice_rows, keyed_links):
     monkeypatch.setattr(simhash, "SLICE_ROWS", slice_rows)
     rng, session = random.Random(3), spark.newSession()
