@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilocast.llm.frames import attach
-from kilocast.runtime import materialize_columnar, row_count
+from kilocast.runtime import materialize_columnar, materialize_result, row_count
 
 MAX_LINKS_IN_A_TASK = 500_000
 
@@ -22,22 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Nodes are numbers or digests. Links may be repeated or reversed; loops and those with a null end are ignored.
     """
-    links = materialize_columnar(links.select("a", "b").where(F.col("a") != F.col("b")))
-    levels = []
-    while row_count(links) > (MAX_LINKS_IN_A_TASK if levels else 0):
-        leaders = materialize_columnar(_leaders(links, seed=len(levels)))
-        levels.append(leaders)
-        for end in ("a", "b"):
-            links = attach(links, F.col(end), leaders).withColumn(end, F.col("leader")).drop("leader")
-        links = links.where(F.col("a") != F.col("b"))
-        links = materialize_columnar(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-    node = links.schema["a"].dataType.simpleString()
-    labels = links.coalesce(1).mapInArrow(_label_remainder, f"key {node}, component {node}")
-    for leaders in reversed(levels):
-        labelled = attach(leaders, F.col("leader"), materialize_columnar(labels))
-        labels = labelled.select("key", F.coalesce("component", "leader").alias("component"))
-    return materialize_columnar(labels)
+    return materialize_result(links.sparkSession, lambda: _contracted_labels(links))
 
 
 def component_minimum(links: DataFrame, values: DataFrame) -> DataFrame:
@@ -57,6 +42,25 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = above
 
 
+def _contracted_labels(links: DataFrame) -> DataFrame:
+    links = materialize_columnar(links.select("a", "b").where(F.col("a") != F.col("b")))
+    levels = []
+    while row_count(links) > (MAX_LINKS_IN_A_TASK if levels else 0):
+        leaders = materialize_columnar(_leaders(links, seed=len(levels)))
+        levels.append(leaders)
+        for end in ("a", "b"):
+            links = attach(links, F.col(end), leaders).withColumn(end, F.col("leader")).drop("leader")
+        links = links.where(F.col("a") != F.col("b"))
+        links = materialize_columnar(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+
+    node = links.schema["a"].dataType.simpleString()
+    labels = links.coalesce(1).mapInArrow(_label_remainder, f"key {node}, component {node}")
+    for leaders in reversed(levels):
+        labelled = attach(leaders, F.col("leader"), materialize_columnar(labels))
+        labels = labelled.select("key", F.coalesce("component", "leader").alias("component"))
+    return labels
+
+
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """The first of each node and its neighbours. Tasks aggregate before the shuffle, so a hub isn't a hot key."""
     first = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a")).otherwise(F.col("b"))

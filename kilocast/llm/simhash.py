@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 from kilocast.llm.components import component_minimum, unite
 from kilocast.llm.fingerprints import BITS, Tiles, compare_in_tiles, majority_bits, segment_masks, with_every_mask
 from kilocast.llm.frames import add_computed, attach, document_key, text_of, unused_name
-from kilocast.runtime import materialize_columnar, row_count
+from kilocast.runtime import materialize_columnar, materialize_result, row_count
 
 SHINGLE_SEED = 42
 SLICE_ROWS = 2048
@@ -140,12 +140,16 @@ def drop_near_duplicates(
     keyed_links: int | None = None,
 ) -> DataFrame:
     """Of each of the ``near_duplicate_groups``, the one row with the smallest id. A hash decides among equal ids."""
-    rows = _with_first_of_group(docs, id_col, text_col, shingle_words, max_bits, keyed_links)
     stays, key = unused_name(docs, "stays"), document_key(id_col, text_col)
-    grouped = rows.where("grouped").groupBy(F.col("document").alias("key"))
-    counted = grouped.agg(F.bool_or(F.col("document") == F.col("first")).alias(stays), F.count("*").alias("n_rows"))
-    exceptions = materialize_columnar(counted.where(~F.col(stays) | (F.col("n_rows") > 1)).drop("n_rows"))
 
+    def dropped_or_repeated() -> DataFrame:
+        rows = _with_first_of_group(docs, id_col, text_col, shingle_words, max_bits, keyed_links)
+        is_first = F.bool_or(F.col("document") == F.col("first")).alias(stays)
+        grouped = rows.where("grouped").groupBy(F.col("document").alias("key"))
+        counted = grouped.agg(is_first, F.count("*").alias("n_rows"))
+        return counted.where(~F.col(stays) | (F.col("n_rows") > 1)).drop("n_rows")
+
+    exceptions = materialize_result(docs.sparkSession, dropped_or_repeated)
     marked = attach(docs, key, exceptions)
     kept = marked.where(F.col(stays).isNull()).drop(stays)
     if exceptions.where(F.col(stays)).isEmpty():
@@ -158,14 +162,19 @@ def drop_near_duplicates(
 def _with_first_of_group(
     docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int, keyed_links: int | None
 ) -> DataFrame:
-    """Equal fingerprints are merged before the search, so that a group of exact copies is one node of any size."""
+    """For each row: its ``document`` and ``fingerprint``, whether it is ``grouped``, and its group's ``first``."""
     texts = docs.select(document_key(id_col, text_col).alias("document"), F.col(text_col).alias("text"))
     rows = materialize_columnar(add_fingerprints(texts, "text", shingle_words).drop("text"))
+    firsts = materialize_result(docs.sparkSession, lambda: _first_by_fingerprint(rows, max_bits, keyed_links))
+    marked = attach(rows, F.col("fingerprint"), firsts)
+    return marked.withColumns({"grouped": F.col("first").isNotNull(), "first": F.coalesce("first", "document")})
+
+
+def _first_by_fingerprint(rows: DataFrame, max_bits: int, keyed_links: int | None) -> DataFrame:
+    """Equal fingerprints are merged before the search, so that a group of exact copies is one node of any size."""
     by_fingerprint = rows.groupBy(F.col("fingerprint").alias("key"))
     distinct = materialize_columnar(by_fingerprint.agg(F.min("document").alias("value"), F.count("*").alias("n_rows")))
 
     links = near_links(distinct.select(F.col("key").alias("fingerprint")), max_bits, keyed_links)
     offers = component_minimum(links, distinct).union(distinct.where(F.col("n_rows") > 1).select("key", "value"))
-    firsts = materialize_columnar(offers.groupBy("key").agg(F.min("value").alias("first")))
-    rows = attach(rows, F.col("fingerprint"), firsts)
-    return rows.withColumns({"grouped": F.col("first").isNotNull(), "first": F.coalesce("first", "document")})
+    return offers.groupBy("key").agg(F.min("value").alias("first"))

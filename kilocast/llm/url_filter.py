@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kilocast.llm.components import component_minimum
 from kilocast.llm.frames import attach, digest, text_of
-from kilocast.runtime import materialize_columnar
+from kilocast.runtime import materialize_columnar, materialize_result
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -80,10 +80,24 @@ def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame, url_col:
     could escape by naming an allowed one as canonical. A null or malformed URL has an empty host and path and is
     allowed. Rules and aliases that hold a null are ignored.
     """
+    url = text_of(url_col)
+    decided = materialize_result(pages.sparkSession, lambda: _decisions(pages.select(url.alias("url")), rules, aliases))
+    return attach(pages, digest(url), decided).withColumns(
+        {
+            "host": host_of(url),
+            "path": path_of(url),
+            "rule": F.concat(F.right(host_of(url), F.col("rule.host")), F.left(path_of(url), F.col("rule.path"))),
+            "verdict": F.coalesce("verdict", F.lit(ALLOW)),
+            "reason": F.coalesce("reason", F.lit("default")),
+        }
+    )
+
+
+def _decisions(urls: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The digest ``key``, ``rule``, ``verdict`` and ``reason`` of each URL that a rule or a blocked alias decides."""
     aliases = materialize_columnar(aliases.select("url", "target").dropna())
     ends = aliases.select(F.explode(F.array("url", "target")))
-    urls = pages.select(text_of(url_col).alias("url")).union(ends).distinct()
-    judged = materialize_columnar(_with_longest_rule(urls, rules))
+    judged = materialize_columnar(_with_longest_rule(urls.union(ends).distinct(), rules))
 
     blocked = judged.where((F.col("action") == BLOCK) & F.col("page").isNotNull())
     blocked = blocked.select(F.col("page").alias("key"), F.lit(True).alias("value"))
@@ -92,17 +106,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame, url_col:
 
     reason = F.when(F.col("action").isNotNull(), "rule").when(F.col("value"), "alias")
     decided = attach(judged, F.col("page"), tainted).where(reason.isNotNull())
-    decided = decided.select("key", "rule", F.coalesce("action", F.lit(BLOCK)).alias("verdict"), reason.alias("reason"))
-    url = text_of(url_col)
-    return attach(pages, digest(url), materialize_columnar(decided)).withColumns(
-        {
-            "host": host_of(url),
-            "path": path_of(url),
-            "rule": F.concat(F.right(host_of(url), F.col("rule.host")), F.left(path_of(url), F.col("rule.path"))),
-            "verdict": F.coalesce("verdict", F.lit(ALLOW)),
-            "reason": F.coalesce("reason", F.lit("default")),
-        }
-    )
+    return decided.select("key", "rule", F.coalesce("action", F.lit(BLOCK)).alias("verdict"), reason.alias("reason"))
 
 
 def _with_longest_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from kilocast.llm import queries
 from kilocast.llm.vocabulary import tokenizer_file
+from kilocast.runtime import shared_folder
+from kilocast.sources.files import Files
 from kilocast.sources.tables import table_path
 from tests.helpers import assert_same_rows, frame, physical_plan, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
@@ -64,6 +66,16 @@ def test_row_by_row_reports_read_two_columns_and_visit_python_once(spark, sample
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
 
 
+@pytest.mark.parametrize("report", [queries.near_duplicates, queries.url_verdicts, queries.deduplicated_lines])
+def test_graph_reports_leave_only_the_tables_that_their_result_reads(spark, larger_dir, report):
+    scratch = shared_folder(spark)
+    before = set(Files(spark, scratch).names(scratch, "table-*"))
+    result = report(spark, larger_dir)
+    left = set(Files(spark, scratch).names(scratch, "table-*")) - before
+    assert left and left <= {path.split("/")[-2] for path in result.inputFiles()}
+    assert result.collect()
+
+
 def test_url_rules_equal_their_sql(spark, larger_dir):
     with duckdb.connect() as connection:
         connection.sql(f"CREATE VIEW pages AS SELECT * FROM '{table_path(larger_dir, 'pages')}'")
