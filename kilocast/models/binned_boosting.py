@@ -3,12 +3,14 @@
 Each feature gets its own bins, whatever the other features look like. Spark then reduces the rows to cells, one count
 and label sum per combination of bins that occurs, which for squared loss is as good as the rows themselves. So the
 rows are read twice, and the many passes of boosting run over cells, whose number stops growing with the data. The
-cells stay on the executors, and a pass brings back only one histogram per node and feature.
+cells stay on the executors, and a pass brings back only histograms. Starting a pass costs far more than its sums, so it
+also counts every pair of features, from which the next level of the tree follows without another pass.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +35,11 @@ MAX_TASK_CELLS = 4_000_000
 TREES_PER_UPDATE = 5
 HISTOGRAMS_PER_MERGE = 64
 
+# Histograms of feature pairs are sent while they take at most 8 MB a task; otherwise each level gets its own pass.
+MAX_PAIR_SLOTS = 500_000
+
+Pairs = Sequence[tuple[int, int]]
+
 
 @dataclass(frozen=True)
 class BinnedRows:
@@ -112,39 +119,81 @@ class _Cells(NamedTuple):
     def after(self, trees: Sequence[Tree]) -> "_Cells":
         return self._replace(residuals=self.residuals - self.counts * Forest(0.0, tuple(trees)).predict(self.bins))
 
-    def histograms(self, tree: Tree, widths: Sequence[int]) -> np.ndarray:
-        """Counts and residual sums by leaf of ``tree`` and by bin, with the features side by side."""
+    def histograms(self, tree: Tree, widths: Sequence[int], pairs: Pairs = ()) -> np.ndarray:
+        """Counts and residual sums by leaf of ``tree`` and by bin: the features side by side, then the ``pairs``."""
         leaves, n_leaves = tree.leaves(self.bins), len(tree.value)
+        crossed = [(self.bins[f].astype(np.int32) * widths[g] + self.bins[g], widths[f] * widths[g]) for f, g in pairs]
         return np.concatenate(
             [
                 histograms([bins], leaves, (n_leaves, width), self.residuals, self.counts)
-                for bins, width in zip(self.bins, widths)
+                for bins, width in [*zip(self.bins, widths), *crossed]
             ],
             axis=2,
         )
 
 
+class _Pass(NamedTuple):
+    """The ``totals`` that a pass found in the leaves of ``tree``, after ``n_finished`` trees."""
+
+    n_finished: int
+    tree: Tree
+    pairs: Pairs
+    totals: np.ndarray
+
+    def covers(self, n_finished: int, deeper: Tree) -> bool:
+        """Whether pairs were counted, and ``deeper`` is the same tree with one more level."""
+        n_splits = len(deeper.feature) // 2
+        above = n_finished, len(deeper.value) // 2, list(zip(deeper.feature, deeper.threshold))[:n_splits]
+        own = self.n_finished, len(self.tree.value), list(zip(self.tree.feature, self.tree.threshold))
+        return bool(self.pairs) and above == own
+
+    def children(self, deeper: Tree, widths: Sequence[int]) -> np.ndarray:
+        """The histograms of the leaves of ``deeper``: its parents' pair tables, summed on each side of their split."""
+        ends = np.cumsum([*widths, *(widths[f] * widths[g] for f, g in self.pairs)])
+        parts, tables = np.split(self.totals, ends[:-1], axis=2), {}
+        for (f, g), part in zip(self.pairs, parts[len(widths) :]):
+            tables[f, g] = part.reshape(2, -1, widths[f], widths[g])
+            tables[g, f] = tables[f, g].swapaxes(2, 3)
+
+        found, n_above = [], len(self.tree.feature)
+        for parent, (f, threshold) in enumerate(zip(deeper.feature[n_above:], deeper.threshold[n_above:])):
+            right = np.arange(widths[f]) > threshold
+            for side in (~right, right):
+                others = [tables[f, g][:, parent, side].sum(axis=1) for g in range(len(widths)) if g != f]
+                found.append(np.hstack([*others[:f], parts[f][:, parent] * side, *others[f:]]))
+        return np.stack(found, axis=1)
+
+
 def _level(widths: Sequence[int], totals: np.ndarray) -> Level:
     return Level(np.repeat(np.arange(len(widths)), widths), np.concatenate([np.arange(n) for n in widths]), *totals)
 
 
+def _pairs_worth_counting(tree: Tree, widths: Sequence[int], settings: Boosting) -> Pairs:
+    """All pairs of features, or none on a tree's last level or if their histograms would be too large."""
+    pairs, n_leaves = list(combinations(range(len(widths)), 2)), len(tree.value)
+    n_slots = n_leaves * sum(widths[f] * widths[g] for f, g in pairs)
+    return pairs if n_leaves < 2 ** (settings.depth - 1) and n_slots <= MAX_PAIR_SLOTS else []
+
+
 def _grow_across_tasks(blocks: RDD, widths: Sequence[int], settings: Boosting) -> list[Tree]:
     """Lost blocks are computed again from the materialized cells and the trees so far."""
     depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), HISTOGRAMS_PER_MERGE)))
-    cached, n_applied = [blocks.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)], 0
+    cached, n_applied, last = [blocks.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)], 0, None
 
     def measure(finished: Sequence[Tree], tree: Tree) -> Level:
-        nonlocal n_applied
+        nonlocal n_applied, last
+        if last and last.covers(len(finished), tree):
+            return _level(widths, last.children(tree, widths))
         if len(due := finished[n_applied:]) == TREES_PER_UPDATE:
             cached.append(cached[-1].map(lambda block: tuple(_Cells(*block).after(due))))
             cached[-1].persist(StorageLevel.MEMORY_AND_DISK)
             n_applied = len(finished)
-        newer = finished[n_applied:]
-        partial = cached[-1].map(lambda block: _Cells(*block).after(newer).histograms(tree, widths))
-        totals = partial.treeReduce(np.add, depth)
+        newer, pairs = finished[n_applied:], _pairs_worth_counting(tree, widths, settings)
+        partial = cached[-1].map(lambda block: _Cells(*block).after(newer).histograms(tree, widths, pairs))
+        last = _Pass(len(finished), tree, pairs, partial.treeReduce(np.add, depth))
         while len(cached) > 1:
             cached.pop(0).unpersist()
-        return _level(widths, totals)
+        return _level(widths, last.totals[:, :, : sum(widths)])
 
     try:
         return grow_trees(measure, settings)

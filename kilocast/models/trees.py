@@ -139,7 +139,8 @@ def best_splits(feature: np.ndarray, value: np.ndarray, counts: np.ndarray, sums
     useful = best[:, 0] > 1e-24 * n * mean**2
     surplus, n_left = surplus[nodes, slot] * useful, n_left[nodes, slot]
     children = np.column_stack([mean + surplus / np.maximum(n_left, 1), mean - surplus / np.maximum(n - n_left, 1)])
-    return Splits(feature[slot], np.where(useful, (value[slot] + value[following]) / 2, np.inf), children.ravel())
+    threshold = np.where(useful, (value[slot] + value[following]) / 2, np.inf)
+    return Splits(np.where(useful, feature[slot], 0), threshold, children.ravel())
 
 
 def boost_cells(columns: np.ndarray, counts: np.ndarray, sums: np.ndarray, settings: Boosting) -> list[Tree]:

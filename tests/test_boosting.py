@@ -110,6 +110,28 @@ def test_the_trees_do_not_depend_on_how_cells_are_divided_among_tasks(spark, mon
     assert divided.predict(x.T) == pytest.approx(in_one_task.predict(x.T), rel=1e-9)
 
 
+@pytest.mark.parametrize("depth", [3, 5])
+def test_pair_histograms_save_passes_and_change_no_tree(spark, monkeypatch, depth):
+    columns = ["id % 37 AS a", "id % 11 AS b", "id % 3 AS c", "1 AS d", "sin(id % 37) * (id % 11) + id % 3 AS label"]
+    binned = binned_boosting.BinnedRows.of(spark.range(1_000).selectExpr(*columns))
+    expected = binned_boosting.fit_binned(binned, Boosting(4, depth=depth))
+
+    passes, choose = [], binned_boosting._pairs_worth_counting
+    monkeypatch.setattr(binned_boosting, "_pairs_worth_counting", lambda *args: passes.append(args) or choose(*args))
+    monkeypatch.setattr(binned_boosting, "MAX_TASK_CELLS", 500)
+
+    def passes_with(max_slots: int) -> int:
+        monkeypatch.setattr(binned_boosting, "MAX_PAIR_SLOTS", max_slots)
+        passes.clear()
+        found = binned_boosting.fit_binned(binned, Boosting(4, depth=depth))
+        for ours, theirs in zip(found.trees, expected.trees, strict=True):
+            assert (ours.feature, ours.threshold) == (theirs.feature, theirs.threshold)
+            assert ours.value == pytest.approx(theirs.value)
+        return len(passes)
+
+    assert passes_with(100_000) <= 0.7 * passes_with(0)
+
+
 def test_bad_settings_are_refused(spark):
     rows = frame(spark, [(0, 0)], "x double, load double")
     for settings in ({"method": "magic"}, {"maxDepth": 0}, {"maxIter": -1}):
