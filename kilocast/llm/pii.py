@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from ipaddress import AddressValueError, IPv6Address
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -39,6 +40,14 @@ def is_ip(span: str) -> bool:
     return all(len(part) <= 3 and int(part) <= 255 for part in parts)
 
 
+def is_ipv6(span: str) -> bool:
+    """A well-formed address outside the reserved ranges, in which the ``a::b`` of source code falls."""
+    try:
+        return not IPv6Address(span).is_reserved
+    except AddressValueError:
+        return False
+
+
 def is_phone(span: str) -> bool:
     """10 to 15 digits."""
     return 10 <= len(_digits(span)) <= 15
@@ -82,6 +91,22 @@ class Recognizer:
 
 
 PHONE_WORDS = ("phone", "tel", "telephone", "mobile", "call", "fax", "telefon", "téléphone", "teléfono")
+CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex", "kreditkarte", "carte", "tarjeta")
+IP_WORDS = ("ip", "host", "client", "login")
+
+# The countries whose IBANs end on a full group of four, by their number of groups after the check digits. Nothing but
+# that number tells such an IBAN from a short word that follows it, as "BIC" or "EUR" often does.
+FULL_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+IBAN_FORMS = (
+    *(rf"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{n}}}" for n, countries in FULL_IBAN_GROUPS.items()),
+    r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+)
 
 # Possessive quantifiers and (*SKIP) don't change what matches. They keep the search linear on very long runs.
 RECOGNIZERS = (
@@ -94,19 +119,12 @@ RECOGNIZERS = (
         base=True,
         trigger="@",
     ),
-    Recognizer("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", is_ip, 0.6, ("ip", "host", "client", "login"), base=True),
-    Recognizer(
-        "card",
-        r"[0-9](?:[ -]?[0-9])++",
-        is_card,
-        0.7,
-        ("card", "credit", "debit", "visa", "mastercard", "amex", "kreditkarte", "carte", "tarjeta"),
-        base=True,
-    ),
+    Recognizer("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", is_ip, 0.6, IP_WORDS, base=True),
+    Recognizer("card", r"[0-9](?:[ -]?[0-9])++", is_card, 0.7, CARD_WORDS, base=True),
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", is_phone, 0.6, PHONE_WORDS, base=True),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        rf"\b(?=[A-Z]{{2}}[0-9])(?:{'|'.join(IBAN_FORMS)})\b",
         is_iban,
         0.85,
         ("iban", "bank", "account", "konto", "compte", "cuenta"),
@@ -116,6 +134,23 @@ RECOGNIZERS = (
     Recognizer(
         "local_phone", r"(?<![\w+-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b", is_phone, 0.3, PHONE_WORDS
     ),
+    # An expiry date or security code beside a card number spoils the checksum of the whole run of digits.
+    Recognizer(
+        "embedded_card",
+        r"\b(?:[2-6][0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|3[47][0-9]{2}([ -]?)[0-9]{6}\2[0-9]{5})\b",
+        is_card,
+        0.4,
+        (*CARD_WORDS, "cvv", "cvc", "exp"),
+        trigger="([0-9][ -]?){15}",
+    ),
+    Recognizer(
+        "ipv6",
+        r"\b[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){2,7}+(?!:?\w)",
+        is_ipv6,
+        0.6,
+        IP_WORDS,
+        trigger="::|(:[0-9A-Fa-f]{1,4}){7}",
+    ),
 )
 
 SPANS = "spans array<struct<kind: string, start: int, end: int, score: double, base: boolean>>"

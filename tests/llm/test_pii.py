@@ -66,3 +66,24 @@ def test_odd_texts_clashing_columns_and_empty_tables(spark):
 def test_a_byte_that_is_not_utf8_counts_as_one_character(spark):
     (span,) = find_personal_data(spark.sql("SELECT string(X'FF') || 'a@b.c' AS text")).select("spans").first().spans
     assert (span.start, span.end) == (1, 6)
+
+
+def test_words_and_digits_beside_a_number_do_not_hide_it(spark):
+    # All numbers and addresses are made up for the test, or are published as examples.
+    belgian, austrian, card = "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "4111 1111 1111 1111"
+    cases = {
+        f"{belgian} BIC ABCDBEBB": [("iban", belgian)],
+        f"{belgian} {austrian} EUR": [("iban", belgian), ("iban", austrian)],
+        "ES9121000418450200051332 EUR": [("iban", "ES9121000418450200051332")],
+        "BE68 5390 0754 7035 BIC": [],
+        f"card {card} 11/27": [("embedded_card", card)],
+        "amex 378282246310005 1234": [("embedded_card", "378282246310005")],
+        f"card {card}": [("card", card)],
+        f"readings {card} 11": [],
+        "card 4111 1111 1111 1112 11/27": [],
+        "from 2001:db8::8a2e:370:7334.": [("ipv6", "2001:db8::8a2e:370:7334")],
+        "[2001:db8:0:0:0:0:2:1]:80": [("ipv6", "2001:db8:0:0:0:0:2:1")],
+        "2020:12:31 dead::beef:add 2001::db8::1 std::vector": [],
+    }
+    found = column(find_personal_data(documents(spark, list(cases))), "spans")
+    assert {text: [(s.kind, text[s.start : s.end]) for s in spans] for text, spans in zip(cases, found)} == cases
