@@ -131,9 +131,9 @@ RECOGNIZERS = (
     ),
     Recognizer("ssn", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", is_ssn, 0.4, ("ssn", "social", "security")),
     Recognizer("routing", r"\b[0-9]{9}\b", is_routing_number, 0.3, ("routing", "aba", "bank")),
-    Recognizer(
-        "local_phone", r"(?<![\w+-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b", is_phone, 0.3, PHONE_WORDS
-    ),
+    # An area code in brackets is evidence enough, while bare groups of digits need a word beside them.
+    Recognizer("local_phone", r"(?<![\w+-])\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}\b", is_phone, 0.5, PHONE_WORDS),
+    Recognizer("local_phone", r"(?<![\w+-])[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}\b", is_phone, 0.3, PHONE_WORDS),
     # An expiry date or security code beside a card number spoils the checksum of the whole run of digits.
     Recognizer(
         "embedded_card",

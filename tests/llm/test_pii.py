@@ -78,6 +78,7 @@ def test_words_and_digits_beside_a_number_do_not_hide_it(spark):
         "BE68 5390 0754 7035 BIC": [],
         f"card {card} 11/27": [("embedded_card", card)],
         "amex 378282246310005 1234": [("embedded_card", "378282246310005")],
+        "+1 (555) 555-0100 192.0.2.17": [("local_phone", "(555) 555-0100"), ("ip", "192.0.2.17")],
         f"card {card}": [("card", card)],
         f"readings {card} 11": [],
         "card 4111 1111 1111 1112 11/27": [],
