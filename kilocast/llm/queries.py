@@ -70,7 +70,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its fingerprint in hexadecimal, and the smallest id in its group of near copies."""
     docs = read(spark, data_dir, "documents")
     groups = near_duplicate_groups(docs, shingle_words=SHINGLE_WORDS, max_bits=MAX_DIFFERING_BITS)
-    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
