@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilocast.llm.arrays import balanced_ranges, cut_list, split_words
-from kilocast.llm.frames import SLICE_BYTES, add_computed, text_of
+from kilocast.llm.frames import add_computed, text_of
 from kilocast.llm.logistic import Sparse, fit_logistic, sigmoid
 from kilocast.runtime import materialize_columnar, temporary_tables
 
@@ -38,6 +38,9 @@ MAX_EXCUSING_WORDS = 1_000
 MIN_LIFT = 3.0
 MIN_EVIDENCE = 6.0
 
+# Until the terms are chosen every stem of every word is counted, which takes tens of times the text's size in memory.
+ALL_TERMS_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class ToxicityChain:
@@ -182,7 +185,7 @@ def _telling_terms(
 
     def examples_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in balanced_ranges(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
+            for start, end in balanced_ranges(pc.binary_length(batch["text"]).to_numpy(), ALL_TERMS_BYTES):
                 counts, _, terms = _term_counts(batch["text"][start:end])
                 holders = (counts.columns[batch[name].to_numpy()[start + counts.rows] == 1] for name in names)
                 columns = [np.bincount(held, minlength=len(terms)).astype(np.int32) for held in holders]
