@@ -1,13 +1,36 @@
 """Whether two strings lie within a number of single-character edits."""
 
+from collections.abc import Sequence
+
+import numpy as np
+
 ANCHOR_CHARS = 16
 
+# Pairs are compared side by side if their strings fit this many 64-bit words, and there are enough for each word.
+MAX_WORDS = 16
+MIN_PAIRS_PER_WORD = 24
+PAIRS_AT_ONCE = 4096
+
 
 def within_edits(a: str, b: str, budget: int) -> bool:
     """Whether the Levenshtein distance is at most ``budget``. Cheap bounds settle most cases."""
     return abs(len(a) - len(b)) <= budget and (_upper_bound(a, b) <= budget or levenshtein(a, b) <= budget)
 
 
+def each_within_edits(pairs: Sequence[tuple[str, str]], budgets: np.ndarray) -> np.ndarray:
+    """``within_edits`` for many pairs."""
+    n_words = np.array([max(map(len, pair)) // 64 + 1 for pair in pairs])
+    within = np.zeros(len(pairs), bool)
+    for size in np.unique(n_words).tolist():
+        chosen = np.flatnonzero(n_words == size)
+        if size <= MAX_WORDS and len(chosen) >= MIN_PAIRS_PER_WORD * size:
+            for part in np.array_split(chosen, len(chosen) // PAIRS_AT_ONCE + 1):
+                within[part] = _distances([pairs[n] for n in part], size) <= budgets[part]
+        else:
+            within[chosen] = [within_edits(*pairs[n], budgets[n]) for n in chosen]
+    return within
+
+
 def levenshtein(a: str, b: str) -> int:
     """The fewest insertions, deletions and replacements, by the bit-parallel method of Myers (1999)."""
     short, long = sorted(_without_common_ends(a, b), key=len)
@@ -29,6 +52,31 @@ def levenshtein(a: str, b: str) -> int:
     return len(short) + rises.bit_count() - falls.bit_count()
 
 
+def _distances(pairs: Sequence[tuple[str, str]], n_words: int) -> np.ndarray:
+    """``levenshtein`` for all pairs at once, with each column of a distance matrix in ``n_words`` words."""
+
+    def packed(flags: np.ndarray) -> np.ndarray:
+        return np.packbits(flags, bitorder="little").view("<u8").reshape(-1, n_words).T
+
+    lengths = np.array([(len(a), len(b)) for a, b in pairs])
+    chars = np.array(pairs, f"U{64 * n_words}").view(np.uint32).reshape(len(pairs), 2, -1)
+    rows, columns = chars.swapaxes(0, 1).astype(np.min_scalar_type(chars.max()), order="C")
+    everywhere = packed(np.arange(64 * n_words) < lengths[:, :1])
+    rises, falls, found = everywhere.copy(), np.zeros(everywhere.shape, np.uint64), lengths[:, 0].copy()
+    for column in range(lengths[:, 1].max()):
+        grew, shrank = np.uint64(1), np.uint64(0)
+        for word, equal in enumerate(packed(rows == columns[:, column, None])):
+            equal = equal | shrank
+            free = (((equal & rises[word]) + rises[word]) ^ rises[word]) | equal | falls[word]
+            grows, shrinks = falls[word] | ~(free | rises[word]), free & rises[word]
+            grows, shrinks, grew, shrank = grows << 1 | grew, shrinks << 1 | shrank, grows >> 63, shrinks >> 63
+            rises[word], falls[word] = shrinks | ~(free | grows), grows & free
+        if len(ended := np.flatnonzero(lengths[:, 1] == column + 1)):
+            up, down = (np.bitwise_count(bits[:, ended] & everywhere[:, ended]).sum(0, int) for bits in (rises, falls))
+            found[ended] = column + 1 + up - down
+    return found
+
+
 def _upper_bound(a: str, b: str) -> int:
     """The cost of an alignment through stretches that both strings have. It is tight if the edits are few."""
     a, b = _without_common_ends(a, b)

@@ -1,72 +1,97 @@
 """Removing lines that recur across a corpus, exactly or nearly.
 
-Normalised lines travel as digests and SimHash fingerprints. Equal ones are merged first, the distinct ones meet on
-blocks of their fingerprints, and only those that find a close partner have their text fetched for the edit check.
+Normalised lines travel as digests and sketches. Equal ones are merged first, the distinct ones meet on the anchors
+that they share, and only those that find a likely partner have their text fetched for the edit check.
 """
 
-from collections.abc import Iterator, Sequence
+import contextlib
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
-from kilocast.llm.arrays import offsets_of
-from kilocast.llm.components import component_minimum
-from kilocast.llm.edit_distance import within_edits
-from kilocast.llm.fingerprints import Tiles, compare_in_tiles, majority_bits, segment_masks, with_every_mask
+from kilocast.llm.arrays import balanced_ranges, flat_bytes, offsets_of
+from kilocast.llm.components import component_minimum, unite
+from kilocast.llm.edit_distance import each_within_edits
+from kilocast.llm.fingerprints import Tiles, compare_in_tiles, segment_masks
 from kilocast.llm.frames import add_computed, attach, document_key, possibly_among, text_of, unused_name
+from kilocast.llm.line_sketches import anchors, equal_minima, signatures
 from kilocast.runtime import materialize_columnar, materialize_result, row_count
 
 SLICE_ROWS = 2048
 SLICE_ROWS_WITH_TEXT = 512
 SKETCH_BYTES = 1 << 20
+CHARS_AT_ONCE = 1 << 16
+
+# Anchors are shuffled in several passes, which bounds the disk space in use and doesn't change the result.
+LINES_WORTH_A_PASS = 200_000
+MAX_PASSES = 5
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A line that is named in a broadcast takes about 100 bytes at most, with its share of the document's key.
 MAX_BROADCAST_LINES = 1_000_000
 
-# A line whose words are longer than this on average, as in scripts without spaces, is sketched by byte windows.
-MAX_MEAN_WORD_BYTES = 20
-WINDOW_BYTES = 6
-
 _FOLDED_ASCII = bytes(b if b > 127 or chr(b).isalpha() else ord("0" if chr(b).isdigit() else " ") for b in range(256))
 
 
+class Scale(NamedTuple):
+    """The widths of the windows for pairs whose longer line has at least ``min_chars`` characters."""
+
+    min_chars: int
+    anchor_width: int
+    signature_width: int
+
+
 @dataclass(frozen=True)
 class LineMatch:
-    """When two normalised lines are copies of each other.
+    """When two normalised lines are copies of each other, and how they are found.
 
-    They are candidates if their fingerprints agree on ``equal_blocks`` of ``blocks`` blocks and differ in at most
-    ``max_bits`` bits. By the pigeonhole principle that includes all within ``blocks - equal_blocks`` bits. Candidates
-    are copies if their edit similarity, one minus the distance over the longer length, reaches ``min_similarity``.
-    More blocks at the same difference, such as 4 of 7, give longer keys for hundreds of billions of lines.
+    They are copies if their edit similarity, one minus the distance over the longer length, reaches ``min_similarity``.
+    On the first of the ``scales`` every window is an anchor. That finds all copies, because edits to a fifth of a line
+    leave some window of five intact. On the others a line has ``n_anchors``, and candidates share one of them and
+    ``min_equal_minima`` of their signatures. That can miss a copy whose edits are scattered over most of its windows.
+    The defaults suit a similarity of 0.8 or more; a lower one needs narrower windows and fewer equal minima.
     """
 
-    blocks: int = 5
-    equal_blocks: int = 2
-    max_bits: int = 8
     min_similarity: float = 0.8
+    n_anchors: int = 16
+    min_equal_minima: int = 20
+    scales: tuple[Scale, ...] = (
+        Scale(0, 5, 3), Scale(32, 7, 4), Scale(64, 10, 4), Scale(160, 12, 5), Scale(800, 14, 7)
+    )
 
-    def masks(self) -> list[int]:
-        """One mask for each choice of equal blocks."""
-        return [sum(chosen) for chosen in combinations(segment_masks(self.blocks), self.equal_blocks)]
+    def budgets(self, lengths: np.ndarray) -> np.ndarray:
+        """The edits allowed in pairs whose longer lines have these lengths."""
+        return np.round((1 - self.min_similarity) * lengths, 9).astype(np.int64)
 
-    def candidates(self, tiles: Tiles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The candidate pairs of some tiles. A pair that agrees under several masks belongs to the first."""
-        masks = np.array(self.masks(), np.uint64)
-        for left, right, differing in tiles.pairs():
-            close = np.flatnonzero(np.bitwise_count(differing) <= self.max_bits)
-            agree = differing[close, None] & masks == 0
-            close = close[agree.any(axis=1) & (agree.argmax(axis=1) == tiles.mask_numbers[left[close]])]
-            yield left[close], right[close]
+    def scale_numbers(self, lengths: np.ndarray) -> np.ndarray:
+        """The scales of pairs whose longer lines have these lengths."""
+        return np.searchsorted([scale.min_chars for scale in self.scales[1:]], lengths, side="right")
+
+    def anchors(self, lines: Sequence[str], scale_number: int) -> pa.Array:
+        """The anchors of each line on one scale."""
+        return anchors(lines, self.scales[scale_number].anchor_width, self.n_anchors if scale_number else None)
 
-    def similar(self, a: str, b: str) -> bool:
-        """The edit check."""
-        return within_edits(a, b, int(round((1 - self.min_similarity) * max(len(a), len(b)), 9)))
+    def candidates(self, tiles: Tiles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The candidate pairs of some tiles. A pair that meets on two scales belongs to that of its longer line."""
+        lengths = tiles.rows["length"].to_numpy()
+        words = flat_bytes(tiles.rows["signature"].combine_chunks())[0].view("<u8").reshape(len(lengths), -1).T.copy()
+        shortest, on_own_scale = lengths - self.budgets(lengths), self.scale_numbers(lengths) == tiles.mask_numbers
+        for left, right, _ in tiles.pairs():
+            fitting = np.flatnonzero((lengths[left] >= shortest[right]) & (lengths[right] >= shortest[left]))
+            left, right = left[fitting], right[fitting]
+            close = (tiles.mask_numbers[left] == 0) | (equal_minima(words, left, right) >= self.min_equal_minima)
+            left, right = left[close], right[close]
+            belongs = on_own_scale[left] | on_own_scale[right]
+            yield left[belongs], right[belongs]
 
 
 def dedup_lines(
@@ -96,24 +121,20 @@ def dedup_lines(
     return marked.withColumns(result).drop(key, gone, parts)
 
 
-def sketch_lines(texts: DataFrame) -> DataFrame:
-    """For each line with a letter in ``text``: ``document``, ``line_no``, the digest ``key`` and ``fingerprint``."""
+def sketch_lines(texts: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
+    """For each line with a letter in ``text``: ``document``, ``line_no``, the digest ``key`` and ``sketches``."""
 
     def compute(slices: Iterator[pa.Array]) -> Iterator[tuple]:
         for batch in slices:
             lines = pc.split_pattern(batch, "\n")
-            keys, hashes, counts = [], [], []
-            for words in normal_words(lines.flatten()):
-                line = b" ".join(words)
-                features = _features(line, words)
-                keys.append(xxh3_128_digest(line) if line.strip(b"0 ") else None)
-                hashes.extend(map(xxh3_64_intdigest, features))
-                counts.append(len(features))
-            fingerprints = majority_bits(np.fromiter(hashes, np.uint64, len(hashes)), np.array(counts))
-            sketches = pa.StructArray.from_arrays([pa.array(keys, pa.binary()), fingerprints], ["key", "fingerprint"])
-            yield (pa.ListArray.from_arrays(offsets_of(lines.value_lengths().to_numpy()), sketches),)
-
-    schema = "lines array<struct<key: binary, fingerprint: long>>"
+            normal = [b" ".join(words) for words in normal_words(lines.flatten())]
+            keys = pa.array([xxh3_128_digest(line) if line.strip(b"0 ") else None for line in normal], pa.binary())
+            sketches = _sketches([line.decode() for line in normal], match)
+            both = pa.StructArray.from_arrays([keys, sketches], ["key", "sketches"])
+            yield (pa.ListArray.from_arrays(offsets_of(lines.value_lengths().to_numpy()), both),)
+
+    sketch = "struct<scale: short, length: int, signature: binary, anchors: array<long>>"
+    schema = f"lines array<struct<key: binary, sketches: array<{sketch}>>>"
     sketched = add_computed(texts, F.col("text"), compute, schema, SKETCH_BYTES)
     lines = sketched.select("document", F.posexplode_outer("lines").alias("line_no", "line"))
     return lines.select("document", "line_no", "line.*").where(F.col("key").isNotNull())
@@ -125,19 +146,47 @@ def normal_words(lines: pa.Array) -> Iterator[list[bytes]]:
     return (line.translate(_FOLDED_ASCII).split() for line in lowered.cast(pa.large_binary()).to_numpy(False))
 
 
-def _features(line: bytes, words: Sequence[bytes]) -> set[bytes]:
-    if len(line) <= MAX_MEAN_WORD_BYTES * len(words):
-        return set(words)
-    return {line[start : start + WINDOW_BYTES] for start in range(len(line) - WINDOW_BYTES + 1)}
+def _sketches(lines: Sequence[str], match: LineMatch) -> pa.Array:
+    """For each line: a sketch on its own scale, and on every further one that a longer copy can have."""
+    lengths = np.array([len(line) for line in lines], np.int32)
+    first, last = match.scale_numbers(lengths), match.scale_numbers((lengths + 1) / match.min_similarity)
+    owners, parts = [], []
+    for number, scale in enumerate(match.scales):
+        members = np.flatnonzero((first <= number) & (number <= last))
+        for start, end in balanced_ranges(lengths[members] + 1, CHARS_AT_ONCE):
+            owners.append(members[start:end])
+            chosen = [lines[n] for n in owners[-1]]
+            columns = {
+                "scale": np.full(len(chosen), number, np.int16),
+                "length": lengths[owners[-1]],
+                "signature": signatures(chosen, scale.signature_width),
+                "anchors": match.anchors(chosen, number),
+            }
+            parts.append(pa.record_batch(columns).to_struct_array())
+    by_line = pa.concat_arrays(parts).take(np.argsort(np.concatenate(owners), kind="stable"))
+    return pa.ListArray.from_arrays(offsets_of(last - first + 1), by_line)
+
+
+@contextlib.contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block Spark drops a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def _removed_lines(texts: DataFrame, match: LineMatch) -> DataFrame:
     """``document`` and ``line_no`` of every occurrence but the first of its group."""
-    occurrences, place = materialize_columnar(sketch_lines(texts)), F.struct("document", "line_no")
-    lines = occurrences.groupBy("key", "fingerprint").agg(F.min(place).alias("value"), F.count("*").alias("n_places"))
-    lines = materialize_columnar(lines)
+    occurrences, place = materialize_columnar(sketch_lines(texts, match)), F.struct("document", "line_no")
+    totals = F.min(place).alias("value"), F.count("*").alias("n_places"), F.first("sketches").alias("sketches")
+    with _short_lived_shuffles(texts.sparkSession):
+        lines = materialize_columnar(occurrences.groupBy("key").agg(*totals))
+        suspects = materialize_result(texts.sparkSession, lambda: _suspects_with_text(texts, lines, match))
 
-    links = _verified_links(_suspects_with_text(texts, lines, match), match)
+    links = _verified_links(suspects, match)
     offers = component_minimum(links, lines).union(lines.where(F.col("n_places") > 1).select("key", "value"))
     keepers = materialize_columnar(offers.groupBy("key").agg(F.min("value").alias("keeper")))
     return attach(occurrences, F.col("key"), keepers).where(place != F.col("keeper")).select("document", "line_no")
@@ -148,27 +197,73 @@ def _by_document(places: DataFrame) -> DataFrame:
     return places.groupBy("document").agg(F.collect_set("line_no").alias("line_nos"))
 
 
-def _suspects_with_text(texts: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
-    """The distinct lines that have a candidate partner, with their text and the masks under which they have one."""
+def _compare(
+    members: DataFrame,
+    match: LineMatch,
+    compare: Callable[[Tiles], pa.RecordBatch],
+    schema: str,
+    slice_rows: int,
+    *carried: str,
+) -> DataFrame:
+    """What ``compare`` finds in the tiles of the ``members`` that share both ``scale`` and ``meeting``."""
+    members = members.withColumnsRenamed({"scale": "mask_no", "meeting": "fingerprint"})
+    masks, carried = segment_masks(1) * len(match.scales), ("key", "length", "signature", *carried)
+    return compare_in_tiles(members, masks, compare, schema, slice_rows, "key", carried)
 
-    def partnered(tiles: Tiles) -> pa.RecordBatch:
-        found = np.zeros(len(tiles.fingerprints), bool)
+
+def _candidate_groups(lines: DataFrame, match: LineMatch) -> DataFrame:
+    """By the hash of a line's digest, as ``key``: the ``groups`` that candidate pairs connect it to within a tile.
+
+    A group is named after its members, so one that forms on many anchors is listed once, with the smallest.
+    """
+
+    def grouped(tiles: Tiles) -> pa.RecordBatch:
+        keys = tiles.rows["key"].to_numpy()
+        roots, names = np.arange(len(keys)), np.zeros_like(keys)
         for left, right in match.candidates(tiles):
-            found[left] = found[right] = True
-        return pa.record_batch({"key": tiles.fingerprints[found].view(np.int64), "mask_no": tiles.mask_numbers[found]})
+            unite(roots, left, right)
+        np.add.at(names, roots, keys)
+        found = np.bincount(roots)[roots] > 1
+        columns = keys, tiles.mask_numbers, names[roots], tiles.fingerprints.view(np.int64)
+        return pa.record_batch([column[found] for column in columns], ["key", "scale", "meeting", "anchor"])
+
+    sketches = lines.select(F.xxhash64("key").alias("key"), F.inline("sketches"))
+    members = sketches.withColumn("meeting", F.explode("anchors")).drop("anchors")
+    n_passes = min(MAX_PASSES, max(1, math.ceil(row_count(lines) / LINES_WORTH_A_PASS)))
+    shares = (members.where(F.col("meeting") % n_passes == number) for number in range(n_passes))
+    schema = "key long, scale short, meeting long, anchor long"
+    found = [materialize_columnar(_compare(share, match, grouped, schema, SLICE_ROWS)) for share in shares]
+    groups = reduce(DataFrame.union, found).groupBy("key", "scale", "meeting").agg(F.min("anchor").alias("anchor"))
+    return groups.groupBy("key").agg(F.collect_list(F.struct("scale", "meeting", "anchor")).alias("groups"))
 
-    members = with_every_mask(lines.select("key", "fingerprint"), match.masks())
-    found = compare_in_tiles(members, match.masks(), partnered, "key long, mask_no short", SLICE_ROWS, identity="key")
-    found = materialize_columnar(found.groupBy("key").agg(F.collect_set("mask_no").alias("mask_nos")))
-    suspects = attach(lines, F.col("fingerprint"), found).where(F.col("mask_nos").isNotNull())
-    suspects = materialize_columnar(suspects.select("value.*", "key", "fingerprint", "mask_nos"))
+
+def _suspects_with_text(texts: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
+    """The distinct lines that have a candidate partner, with their text and the groups in which they have one."""
+    found = materialize_result(texts.sparkSession, lambda: _candidate_groups(lines, match))
+    by_scale = F.map_from_arrays("sketches.scale", "sketches.signature").alias("signatures")
+    suspects = lines.select("value.*", "key", by_scale, F.col("sketches.length")[0].alias("length"))
+    suspects = materialize_columnar(attach(suspects, F.xxhash64("key"), found).where(F.col("groups").isNotNull()))
 
     wanted = possibly_among(texts, suspects, "document").join(_by_document(suspects), "document")
     # Exploding a one-element array makes Spark split each text once, however many of its lines are picked.
     split = wanted.select("document", "line_nos", F.explode(F.array(F.split("text", "\n"))).alias("parts"))
     picked = F.transform("line_nos", lambda n: F.struct(n.alias("line_no"), F.col("parts")[n].alias("line")))
     fetched = split.select("document", F.inline(picked)).distinct()
-    return materialize_columnar(suspects.join(fetched, ["document", "line_no"]).drop("document", "line_no"))
+    return suspects.join(fetched, ["document", "line_no"]).drop("document", "line_no")
+
+
+def _first_meetings(tiles: Tiles, lines: Sequence[str], match: LineMatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The candidate pairs, except those that share a smaller anchor than their group's and so are checked there."""
+    earlier, own = [set() for _ in lines], tiles.rows["anchor"].to_pylist()
+    for number in range(len(match.scales)):
+        rows = np.flatnonzero(tiles.mask_numbers == number)
+        for start, end in balanced_ranges(tiles.rows["length"].to_numpy()[rows] + 1, CHARS_AT_ONCE):
+            found = match.anchors([lines[row] for row in rows[start:end]], number)
+            for row, values in zip(rows[start:end], found.to_numpy(False)):
+                earlier[row].update(values[values < own[row]].tolist())
+    for left, right in match.candidates(tiles):
+        first = np.array([earlier[a].isdisjoint(earlier[b]) for a, b in zip(left.tolist(), right.tolist())], bool)
+        yield left[first], right[first]
 
 
 def _verified_links(suspects: DataFrame, match: LineMatch) -> DataFrame:
@@ -176,19 +271,18 @@ def _verified_links(suspects: DataFrame, match: LineMatch) -> DataFrame:
 
     def forest(tiles: Tiles) -> pa.RecordBatch:
         lines = [b" ".join(words).decode() for words in normal_words(tiles.rows["line"].combine_chunks())]
-        group, links = np.arange(len(lines)), []
-        members = [[row] for row in range(len(lines))]
-        for left, right in match.candidates(tiles):
-            apart = group[left] != group[right]
-            for a, b in zip(left[apart].tolist(), right[apart].tolist()):
-                if group[a] != group[b] and match.similar(lines[a], lines[b]):
-                    links.append((a, b))
-                    small, large = sorted((group[a], group[b]), key=lambda n: len(members[n]))
-                    group[members[small]] = large
-                    members[large] += members[small]
-        keys, ends = tiles.rows["key"].combine_chunks(), np.array(links, np.int64).reshape(-1, 2)
-        return pa.record_batch({"a": keys.take(ends[:, 0]), "b": keys.take(ends[:, 1])})
-
-    members = suspects.withColumn("mask_no", F.explode("mask_nos"))
-    schema = "a binary, b binary"
-    return compare_in_tiles(members, match.masks(), forest, schema, SLICE_ROWS_WITH_TEXT, "key", ("key", "line"))
+        roots, budgets = np.arange(len(lines)), match.budgets(tiles.rows["length"].to_numpy())
+        for left, right in _first_meetings(tiles, lines, match):
+            # Neighbouring rows come first: they connect a group of copies with about one check for each line.
+            waiting, n_due = np.argsort(right - left, kind="stable"), len(lines)
+            while len(waiting := waiting[roots[left[waiting]] != roots[right[waiting]]]):
+                due, waiting = np.split(waiting, [n_due])
+                a, b, n_due = left[due], right[due], 2 * n_due
+                pairs = [(lines[x], lines[y]) for x, y in zip(a.tolist(), b.tolist())]
+                similar = each_within_edits(pairs, np.maximum(budgets[a], budgets[b]))
+                unite(roots, a[similar], b[similar])
+        keys, joined = tiles.rows["key"].combine_chunks(), np.flatnonzero(roots != np.arange(len(roots)))
+        return pa.record_batch({"a": keys.take(joined), "b": keys.take(roots[joined])})
+
+    members = suspects.select("*", F.inline("groups")).withColumn("signature", F.col("signatures")[F.col("scale")])
+    return _compare(members, match, forest, "a binary, b binary", SLICE_ROWS_WITH_TEXT, "line", "anchor").distinct()

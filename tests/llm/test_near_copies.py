@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from xxhash import xxh3_64_intdigest, xxh64_intdigest
+from xxhash import xxh64_intdigest
 
 from kilocast.llm import components, line_dedup, simhash
-from kilocast.llm.edit_distance import levenshtein, within_edits
+from kilocast.llm.edit_distance import each_within_edits, levenshtein, within_edits
 from kilocast.llm.fingerprints import majority_bits
 from kilocast.operators import joins
 from tests.helpers import frame, tuples
@@ -133,24 +133,30 @@ def test_edit_distance_equals_the_table_method(a, b):
     assert within_edits(a, b, distance) and not within_edits(a, b, distance - 1)
 
 
+def test_edit_checks_side_by_side_equal_single_ones():
+    rng = random.Random(7)
+    pairs = [tuple("".join(rng.choices("ab é中", k=rng.randrange(192))) for _ in range(2)) for _ in range(1000)]
+    pairs += [("", ""), ("", "ab"), ("ab", ""), ("a" * 191, "a" * 130), ("a" * 2000, "a" * 1990)]
+    distances = np.array([levenshtein(*pair) for pair in pairs])
+    assert each_within_edits(pairs, distances).all() and not each_within_edits(pairs, distances - 1).any()
+
+
 @pytest.mark.parametrize("crowded", [False, True])
 def test_kept_lines_equal_brute_force(spark, monkeypatch, crowded):
     if crowded:
         for name in ("SLICE_ROWS", "SLICE_ROWS_WITH_TEXT", "MAX_BROADCAST_LINES"):
             monkeypatch.setattr(line_dedup, name, 3)
         monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 40)
-    rng, match = random.Random(5), line_dedup.LineMatch()
+        monkeypatch.setattr(line_dedup, "LINES_WORTH_A_PASS", 60)
+    rng = random.Random(5)
     lines = [prose(rng, 40) for _ in range(12)]
     for _ in range(90):
         lines.append(edited(rng, rng.choice(lines[:3] + lines[12:])))
     lines += [" ".join(reversed(line.split())) for line in lines[:4]] + lines[:20]
     rng.shuffle(lines)
-    prints = [majority([xxh3_64_intdigest(word.encode()) for word in set(line.split())]) for line in lines]
 
     def copies(a: int, b: int) -> bool:
-        differing = prints[a] ^ prints[b]
-        candidate = differing.bit_count() <= match.max_bits and any(not differing & mask for mask in match.masks())
-        return candidate and 5 * levenshtein(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
+        return 5 * levenshtein(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
 
     places = range(len(lines))
     first = smallest_reachable(places, [pair for pair in combinations(places, 2) if copies(*pair)])
@@ -160,6 +166,24 @@ def test_kept_lines_equal_brute_force(spark, monkeypatch, crowded):
     assert column(found, "text") == ["\n".join(lines[n] for n in group if first[n] == n) for group in groups]
 
 
+def test_copies_of_any_length_are_found_as_by_edit_similarity_alone(spark):
+    # The lines and their typing errors are made up for the test.
+    rng, lines = random.Random(8), ["abcd", "abxcd", "klmnopqrst", "klxnopqxst"]
+    for n_words in (2, 3, 4, 6, 10, 20, 40, 120) * 3:
+        line = prose(rng, n_words)
+        step = 5 if len(line) < 32 else 16
+        mistyped = "".join("x" if n % step == step - 1 else char for n, char in enumerate(line))
+        reworded = " ".join(prose(rng, 1) if n % 6 == 3 else word for n, word in enumerate(line.split()))
+        lines += [line, mistyped, reworded, line[len(line) // 5 :].strip(), line[: len(line) // 2].strip()]
+    rng.shuffle(lines)
+
+    places = range(len(lines))
+    budgets = {(a, b): max(len(lines[a]), len(lines[b])) // 5 for a, b in combinations(places, 2)}
+    first = smallest_reachable(places, [(a, b) for a, b in budgets if within_edits(lines[a], lines[b], budgets[a, b])])
+    found = line_dedup.dedup_lines(documents(spark, lines))
+    assert column(found, "text") == [lines[n] if first[n] == n else "" for n in places]
+
+
 def test_odd_lines_and_rows(spark):
     rng = random.Random(6)
     long_line, unspaced = prose(rng, 50_000), "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(2000))
