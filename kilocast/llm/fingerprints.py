@@ -19,6 +19,9 @@ from kilocast.runtime import materialize_columnar
 BITS = 64
 PAIRS_AT_ONCE = 1 << 17
 
+# Rows with many partners are compared in rectangles of this shape, which fit the processor's cache.
+BLOCK_ROWS, BLOCK_COLUMNS = 64, 512
+
 # Bucket sizes are estimated from about this many rows per slice. They decide only how the work is divided.
 SAMPLED_PER_SLICE = 32
 
@@ -65,39 +68,56 @@ class Tiles:
             yield left, right, self.fingerprints[left] ^ self.fingerprints[right]
 
 
+def earlier_partners(first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions that broadcast to all pairs with ``first[right] <= left < right``, and to some pairs around those."""
+    position = np.arange(len(first))
+    busy = position - first >= BLOCK_ROWS
+    n_listed = (position - first) * ~busy
+    for start, end in balanced_ranges(n_listed, BLOCK_ROWS * BLOCK_COLUMNS):
+        yield runs(first[start:end], n_listed[start:end]), np.repeat(position[start:end], n_listed[start:end])
+    for start in np.unique(position[busy] // BLOCK_ROWS) * BLOCK_ROWS:
+        right = start + np.flatnonzero(busy[start : start + BLOCK_ROWS])
+        for column in range(first[right].min(), right[-1], BLOCK_COLUMNS):
+            yield position[None, column : min(column + BLOCK_COLUMNS, right[-1])], right[:, None]
+
+
 def with_every_mask(rows: DataFrame, masks: Sequence[int]) -> DataFrame:
     """Each row once for every ``mask_no``."""
     return rows.withColumn("mask_no", F.explode(F.lit(list(range(len(masks))))))
 
 
 def compare_in_tiles(
-    members: DataFrame,
-    masks: Sequence[int],
-    compare: Callable[[Tiles], pa.RecordBatch],
-    schema: str,
-    slice_rows: int,
-    identity: str = "fingerprint",
-    carried: Sequence[str] = (),
+    members: DataFrame, masks: Sequence[int], compare: Callable[[Tiles], pa.RecordBatch], schema: str, slice_rows: int
 ) -> DataFrame:
-    """What ``compare`` finds in the tiles of ``members``: rows of ``fingerprint``, ``mask_no`` and ``carried`` columns.
+    """What ``compare`` finds in the tiles of ``members``: rows of ``fingerprint`` and ``mask_no``.
 
-    ``identity`` tells the rows of a bucket apart. ``members`` is read twice, and shuffled once.
+    ``members`` is read twice, and shuffled once.
     """
     mask = F.array(*[F.lit(np.uint64(mask).astype(np.int64).item()).cast("long") for mask in masks])[F.col("mask_no")]
     members = members.withColumn("bucket", F.xxhash64("mask_no", F.col("fingerprint").bitwiseAND(mask)))
 
     step = max(1, slice_rows // SAMPLED_PER_SLICE)
-    sampled = members.where(F.pmod(F.xxhash64(F.lit("sample"), identity), F.lit(step)) == 0)
+    sampled = members.where(F.pmod(F.xxhash64(F.lit("sample"), "fingerprint"), F.lit(step)) == 0)
     n_slices = F.ceil(F.count("*") * step / slice_rows).alias("n_slices")
     sizes = sampled.groupBy(F.col("bucket").alias("key")).agg(n_slices)
-    members = attach(members, F.col("bucket"), materialize_columnar(sizes.where(F.col("n_slices") > 1)))
+    tiled = deal_into_tiles(members, materialize_columnar(sizes.where(F.col("n_slices") > 1)), "fingerprint")
+    tiled = tiled.select("tile", F.col("mask_no").cast("short"), "fingerprint")
+    return map_tiles(tiled, lambda rows: compare(Tiles(rows)), schema)
 
+
+def deal_into_tiles(members: DataFrame, crowded: DataFrame, identity: str) -> DataFrame:
+    """Each row once for every ``tile`` that it is in. ``crowded`` has ``n_slices`` for some ``bucket``, as ``key``."""
+    members = attach(members, F.col("bucket"), crowded)
     members = members.withColumn("other", F.explode_outer(F.sequence(F.lit(0), F.col("n_slices") - 1)))
-    tile = _tile(F.col("bucket"), F.pmod(F.xxhash64(identity), F.col("n_slices")), F.col("other"))
-    tiled = members.select(tile.alias("tile"), F.col("mask_no").cast("short"), "fingerprint", *carried)
+    own = F.pmod(F.xxhash64(identity), F.col("n_slices"))
+    return members.withColumn("tile", _tile(F.col("bucket"), own, F.col("other"))).drop("other", "n_slices")
+
+
+def map_tiles(tiled: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    """What ``compare`` makes of the rows, which it gets in the order of their ``tile``, some whole tiles at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (compare(Tiles(rows)) for rows in _whole_tiles(batches))
+        return (compare(rows) for rows in _whole_tiles(batches))
 
     return tiled.repartition(F.shiftright("tile", 2)).sortWithinPartitions("tile").mapInArrow(run, schema)
 

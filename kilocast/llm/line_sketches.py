@@ -9,10 +9,11 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
-from kilocast.llm.arrays import cut_bytes, cut_list, offsets_of, runs
+from kilocast.llm.arrays import code_points, cut_bytes, cut_list, offsets_of, runs
 
 # A signature keeps four bits of each of its minima, so every sixteenth agrees by chance.
 MINIMA = 64
+SIGNATURE_BYTES = MINIMA // 2
 HASH_BITS = 46
 MAX_LINES = 1 << (64 - HASH_BITS)
 
@@ -23,44 +24,66 @@ _ORDERS = np.array([pow(0x2C9277B5, n + 1, 1 << 32) for n in range(MINIMA)], np.
 def anchors(lines: Sequence[str], width: int, count: int | None) -> pa.Array:
     """For each of at most ``MAX_LINES`` lines: the ``count`` smallest distinct hashes of its windows, or all."""
     hashes, sizes = _window_hashes(lines, width)
-    bases = np.arange(len(lines), dtype=np.uint64) << HASH_BITS
-    ranked = np.sort(np.repeat(bases, sizes) | hashes >> (64 - HASH_BITS))
-    ranked = ranked[np.r_[True, ranked[1:] != ranked[:-1]]]
-    starts = np.searchsorted(ranked, bases)
-    taken = np.diff(np.r_[starts, len(ranked)]).clip(0, count)
+    hashes >>= 64 - HASH_BITS
+    bases, offsets = np.arange(len(lines), dtype=np.uint64) << HASH_BITS, offsets_of(sizes)
+    # Only hashes below a limit are sorted. It is lifted for the lines that it leaves with too few.
+    limits = ((1 << HASH_BITS) * np.minimum(1, 3 * (count or sizes) / sizes)).astype(np.uint64)
+    while True:
+        low = np.flatnonzero(hashes < np.repeat(limits, sizes))
+        ranked = np.sort(np.repeat(bases, np.diff(np.searchsorted(low, offsets))) | hashes[low])
+        ranked = np.delete(ranked, np.flatnonzero(ranked[1:] == ranked[:-1]))
+        starts = np.searchsorted(ranked, bases)
+        taken = np.diff(np.r_[starts, len(ranked)]).clip(0, count)
+        if not (lacking := (taken != count) & (limits < 1 << HASH_BITS)).any():
+            break
+        limits[lacking] = 1 << HASH_BITS
     return cut_list(ranked[runs(starts, taken)].view(np.int64) & (1 << HASH_BITS) - 1, offsets_of(taken))
 
 
 def signatures(lines: Sequence[str], width: int) -> pa.Array:
-    """For each line: four bits of its smallest window under each of ``MINIMA`` orders."""
+    """For each line: four bits of its smallest window under each of ``MINIMA`` orders, as one word for each bit."""
     hashes, sizes = _window_hashes(lines, width)
     hashes, starts = (hashes >> 32).astype(np.uint32), offsets_of(sizes)[:-1]
     minima = np.stack([np.minimum.reduceat(hashes * order, starts) for order in _ORDERS], axis=1)
-    nibbles = (minima * _MIXER >> 60).astype(np.uint8).ravel()
-    return cut_bytes(nibbles[::2] << 4 | nibbles[1::2], np.arange(len(lines) + 1) * (MINIMA // 2)).cast(pa.binary())
+    nibbles = (minima * _MIXER >> 60).astype(np.uint8)
+    return _as_signatures(np.packbits(nibbles[:, None] & np.array([[1], [2], [4], [8]], np.uint8)))
+
+
+def tallies(lines: Sequence[str]) -> pa.Array:
+    """For each line: a byte for each class of characters, with a bit for each of its first eight occurrences."""
+    slots = np.repeat(np.arange(len(lines)) * SIGNATURE_BYTES, [len(line) for line in lines])
+    counts = np.bincount(slots + code_points("".join(lines)) % SIGNATURE_BYTES, minlength=len(lines) * SIGNATURE_BYTES)
+    return _as_signatures(((1 << counts.clip(0, 8)) - 1).astype(np.uint8))
 
 
 def equal_minima(words: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """On how many minima each pair agrees. ``words`` has a column of 64-bit words for each signature."""
-    equal = np.full(len(left), MINIMA, np.uint8)
-    for word in words:
-        differing = word[left] ^ word[right]
-        differing |= differing >> 2
-        equal -= np.bitwise_count((differing | differing >> 1) & 0x1111111111111111)
-    return equal
+    differing = words[0][left] ^ words[0][right]
+    for word in words[1:]:
+        differing |= word[left] ^ word[right]
+    return MINIMA - np.bitwise_count(differing)
+
+
+def least_edits(words: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A lower bound on each pair's distance, from the ``words`` of tallies: an edit changes two bits at most."""
+    return sum((np.bitwise_count(word[left] ^ word[right]) for word in words), np.uint16(1)) >> 1
+
+
+def _as_signatures(data: np.ndarray) -> pa.Array:
+    return cut_bytes(data, np.arange(0, len(data) + 1, SIGNATURE_BYTES)).cast(pa.binary())
 
 
 def _window_hashes(lines: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the windows of all rings, and how many each ring has."""
     sizes = np.array([len(line) + 1 for line in lines])
-    chars = _code_points("".join(line + (f"\n{line[:width]}" * width)[:width] for line in lines)).astype(np.uint64)
+    chars = code_points("".join(line + (f"\n{line[:width]}" * width)[:width] for line in lines)).astype(np.uint64)
     hashes = np.zeros(len(chars) - width + 1, np.uint64)
     for shift in range(width):
         hashes ^= chars[shift : shift + len(hashes)]
         hashes *= _MIXER
-    hashes = hashes[runs(offsets_of(sizes + width - 1)[:-1], sizes)]
-    return (hashes ^ hashes >> 29) * _MIXER, sizes
-
-
-def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+    inside = np.ones(len(hashes), bool)
+    inside[offsets_of(sizes + width - 1)[1:-1, None] - np.arange(1, width)] = False
+    hashes = hashes[inside]
+    hashes ^= hashes >> 29
+    hashes *= _MIXER
+    return hashes, sizes

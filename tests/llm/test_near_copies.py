@@ -4,6 +4,7 @@ import random
 import re
 from collections.abc import Iterable
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,9 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
-from kilocast.llm import components, line_dedup, simhash
+from kilocast.llm import components, line_dedup, line_sketches, simhash
 from kilocast.llm.edit_distance import each_within_edits, levenshtein, within_edits
-from kilocast.llm.fingerprints import majority_bits
+from kilocast.llm.fingerprints import earlier_partners, majority_bits
 from kilocast.operators import joins
 from tests.helpers import frame, tuples
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose, with_clashes
@@ -202,3 +203,43 @@ def test_odd_lines_and_rows(spark):
     docs = with_clashes(frame(spark, cases, "doc_id long, text string"), "n_lines", "document", "_parts", "_gone")
     found = line_dedup.dedup_lines(docs).select("doc_id", "text", "n_lines", "n_removed", "_parts").collect()
     assert sorted(map(tuple, found), key=repr) == sorted(((case[0], *case[2:], "_parts") for case in cases), key=repr)
+
+
+def test_sketches_are_stored_once_and_gone_before_texts_move_in_passes(spark, monkeypatch):
+    # The lines are made up for the test: chains of small edits, whose members meet in many different groups.
+    rng = random.Random(9)
+    lines = [prose(rng, 30)]
+    for _ in range(150):
+        lines.append(edited(rng, lines[-1]))
+    lines += [prose(rng, 30) for _ in range(100)]
+    all_sketches, alive_in_pass, store = [], [], line_dedup.materialize_columnar
+
+    def watched(table):
+        stored = store(table)
+        if "sketches" in stored.columns and stored.count() >= len(set(lines)):
+            all_sketches.append(Path(stored.inputFiles()[0].removeprefix("file://")))
+        if stored.columns == ["a", "b"]:
+            alive_in_pass.append(any(path.exists() for path in all_sketches))
+        return stored
+
+    monkeypatch.setattr(line_dedup, "materialize_columnar", watched)
+    monkeypatch.setattr(line_dedup, "BYTES_WORTH_A_PASS", 1, raising=False)
+    found = line_dedup.dedup_lines(documents(spark, lines))
+    assert column(found, "text") == [lines[0], *[""] * 150, *lines[151:]]
+    assert len(all_sketches) == 1
+    assert len(alive_in_pass) > 1 and not any(alive_in_pass)
+
+
+def test_blocks_hold_every_pair_with_an_earlier_partner_once():
+    first = np.r_[np.zeros(700, int), np.arange(700, 720), np.maximum(720, np.arange(720, 1000) - 70)]
+    blocks = [np.broadcast_arrays(left, right) for left, right in earlier_partners(first)]
+    found = [(b, a) for left, right in blocks for a, b in zip(left.flat, right.flat) if first[b] <= a < b]
+    assert sorted(found) == [(b, a) for b in range(len(first)) for a in range(first[b], b)]
+
+
+def test_anchors_are_the_smallest_hashes_even_of_repetitive_lines():
+    rng = random.Random(10)
+    lines = [prose(rng, n_words) * repeats for n_words in (1, 3, 8, 200) for repeats in (1, 50)] + ["", "a" * 9000]
+    everything = line_sketches.anchors(lines, 7, None).to_pylist()
+    assert line_sketches.anchors(lines, 7, 16).to_pylist() == [hashes[:16] for hashes in everything]
+    assert line_sketches.anchors(lines[-1:], 7, 16).to_pylist() == everything[-1:]
