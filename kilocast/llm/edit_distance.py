@@ -3,13 +3,18 @@
 from collections.abc import Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from kilocast.llm.arrays import balanced_ranges, code_points, offsets_of
 
 ANCHOR_CHARS = 16
 
-# Pairs are compared side by side if their strings fit this many 64-bit words, and there are enough for each word.
-MAX_WORDS = 16
-MIN_PAIRS_PER_WORD = 24
-PAIRS_AT_ONCE = 4096
+# With more edits allowed than this, it pays to look for a cheap alignment before computing the best one.
+LARGE_BUDGET = 400
+
+# Pairs are compared side by side in bands of this many bits in all. Settled ones drop out after each stretch.
+BAND_BITS_AT_ONCE = 1 << 16
+STRETCH_CHARS = 32
 
 
 def within_edits(a: str, b: str, budget: int) -> bool:
@@ -19,15 +24,17 @@ def within_edits(a: str, b: str, budget: int) -> bool:
 
 def each_within_edits(pairs: Sequence[tuple[str, str]], budgets: np.ndarray) -> np.ndarray:
     """``within_edits`` for many pairs."""
-    n_words = np.array([max(map(len, pair)) // 64 + 1 for pair in pairs])
+    possible = np.array([abs(len(a) - len(b)) for a, b in pairs]) <= budgets
     within = np.zeros(len(pairs), bool)
-    for size in np.unique(n_words).tolist():
-        chosen = np.flatnonzero(n_words == size)
-        if size <= MAX_WORDS and len(chosen) >= MIN_PAIRS_PER_WORD * size:
-            for part in np.array_split(chosen, len(chosen) // PAIRS_AT_ONCE + 1):
-                within[part] = _distances([pairs[n] for n in part], size) <= budgets[part]
-        else:
-            within[chosen] = [within_edits(*pairs[n], budgets[n]) for n in chosen]
+    for n in np.flatnonzero(possible & (budgets > LARGE_BUDGET)).tolist():
+        within[n] = _upper_bound(*pairs[n]) <= budgets[n]
+
+    unsettled = np.flatnonzero(possible & ~within)
+    unsettled = unsettled[np.argsort(budgets[unsettled])]
+    for alike in np.split(unsettled, np.flatnonzero(np.diff(np.log2(budgets[unsettled] + 16).astype(int))) + 1):
+        for start, end in balanced_ranges(budgets[alike] + 8, BAND_BITS_AT_ONCE):
+            part = alike[start:end]
+            within[part] = _within_bands([pairs[n] for n in part.tolist()], budgets[part])
     return within
 
 
@@ -52,29 +59,60 @@ def levenshtein(a: str, b: str) -> int:
     return len(short) + rises.bit_count() - falls.bit_count()
 
 
-def _distances(pairs: Sequence[tuple[str, str]], n_words: int) -> np.ndarray:
-    """``levenshtein`` for all pairs at once, with each column of a distance matrix in ``n_words`` words."""
-
-    def packed(flags: np.ndarray) -> np.ndarray:
-        return np.packbits(flags, bitorder="little").view("<u8").reshape(-1, n_words).T
-
-    lengths = np.array([(len(a), len(b)) for a, b in pairs])
-    chars = np.array(pairs, f"U{64 * n_words}").view(np.uint32).reshape(len(pairs), 2, -1)
-    rows, columns = chars.swapaxes(0, 1).astype(np.min_scalar_type(chars.max()), order="C")
-    everywhere = packed(np.arange(64 * n_words) < lengths[:, :1])
-    rises, falls, found = everywhere.copy(), np.zeros(everywhere.shape, np.uint64), lengths[:, 0].copy()
-    for column in range(lengths[:, 1].max()):
-        grew, shrank = np.uint64(1), np.uint64(0)
-        for word, equal in enumerate(packed(rows == columns[:, column, None])):
-            equal = equal | shrank
-            free = (((equal & rises[word]) + rises[word]) ^ rises[word]) | equal | falls[word]
-            grows, shrinks = falls[word] | ~(free | rises[word]), free & rises[word]
-            grows, shrinks, grew, shrank = grows << 1 | grew, shrinks << 1 | shrank, grows >> 63, shrinks >> 63
-            rises[word], falls[word] = shrinks | ~(free | grows), grows & free
-        if len(ended := np.flatnonzero(lengths[:, 1] == column + 1)):
-            up, down = (np.bitwise_count(bits[:, ended] & everywhere[:, ended]).sum(0, int) for bits in (rises, falls))
-            found[ended] = column + 1 + up - down
-    return found
+def _within_bands(pairs: Sequence[tuple[str, str]], budgets: np.ndarray) -> np.ndarray:
+    """``within_edits`` for pairs whose lengths differ by no more than their budgets, after Hyyrö (2003).
+
+    An alignment within the budget stays in a band of ``budget + 1`` diagonals of the distance matrix. Along the one
+    on which it ends the distance never falls and rises by one at most, which settles most pairs well before their end.
+    """
+    width = (int(budgets.max()) + 9) // 8 * 8
+    # A common ending changes no distance, and what lies before or beyond a string never reaches its last diagonal.
+    ending, margin = " " * STRETCH_CHARS, " " * width
+    chars = code_points(ending.join([margin, *(text for pair in pairs for text in pair), margin]))
+    chars = chars.astype(np.min_scalar_type(chars.max()))
+    columns = sliding_window_view(chars, STRETCH_CHARS)
+    rows = sliding_window_view(chars, STRETCH_CHARS + width - 1)
+
+    lengths = np.array([len(text) for pair in pairs for text in pair])
+    starts = offsets_of(lengths + STRETCH_CHARS)[:-1] + width + STRETCH_CHARS
+    surplus, bits = lengths[::2] - lengths[1::2], np.arange(width)
+    top = (width - 2 - surplus) // 2
+    first_rows, first_columns, n_columns = starts[::2] - top, starts[1::2], lengths[1::2]
+    flags = (bits >= top[:, None]) & (bits < width - 1), bits < top[:, None], bits < (top + surplus)[:, None]
+    rises, falls, above_end = np.packbits(flags, bitorder="little").reshape(3, len(pairs), -1)
+
+    within, active, done = np.zeros(len(pairs), bool), np.arange(len(pairs)), 0
+    while len(active):
+        bands = sliding_window_view(rows[first_rows[active] + done], width, axis=1).swapaxes(0, 1)
+        equal = np.equal(bands, columns[first_columns[active] + done].T[:, :, None], order="C")
+        rises, falls, n_free = _advance(np.packbits(equal, bitorder="little").reshape(STRETCH_CHARS, -1), rises, falls)
+        top, done = top + STRETCH_CHARS - n_free, done + STRETCH_CHARS
+        up, down = (np.bitwise_count(steps & above_end).sum(axis=1, dtype=int) for steps in (rises, falls))
+        spare = budgets[active] - (top + up - down)
+        within[active] = spare >= (n_columns[active] - done).clip(0)
+        unsettled = np.flatnonzero((spare >= 0) & ~within[active])
+        active, top, rises, falls, above_end = (x.take(unsettled, 0) for x in (active, top, rises, falls, above_end))
+    return within
+
+
+def _advance(matches: np.ndarray, rising: np.ndarray, falling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Move bands over some columns: their new rises and falls, and how many steps were free on their top diagonals.
+
+    All bands lie in one long integer. The highest bit of each stays empty, so that no carry reaches the next.
+    """
+    lowest, inside = np.zeros_like(rising), np.full_like(rising, 255)
+    lowest[:, 0], inside[:, -1] = 1, 127
+    rises, falls, tops, everywhere = (int.from_bytes(x.tobytes(), "little") for x in (rising, falling, lowest, inside))
+    n_free = 0
+    for column in matches:
+        equal = int.from_bytes(column.tobytes(), "little")
+        free = ((((equal & rises) + rises) ^ rises) | equal | falls) & everywhere
+        grows, below = falls | everywhere ^ (free | rises), free >> 1 & everywhere
+        rises, falls = free & rises | everywhere ^ (below | grows), below & grows
+        n_free += free & tops
+    packed = b"".join(x.to_bytes(rising.size, "little") for x in (rises, falls, n_free))
+    rising, falling, counts = np.frombuffer(packed, np.uint8).reshape(3, *rising.shape)
+    return rising, falling, counts[:, 0]
 
 
 def _upper_bound(a: str, b: str) -> int:

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
-from kilocast.llm import components, line_dedup, line_sketches, simhash
+from kilocast.llm import components, edit_distance, line_dedup, line_sketches, simhash
 from kilocast.llm.edit_distance import each_within_edits, levenshtein, within_edits
 from kilocast.llm.fingerprints import earlier_partners, majority_bits
 from kilocast.operators import joins
@@ -142,6 +142,23 @@ def test_edit_checks_side_by_side_equal_single_ones():
     assert each_within_edits(pairs, distances).all() and not each_within_edits(pairs, distances - 1).any()
 
 
+def test_lines_that_only_share_a_passage_are_told_apart_before_their_end(monkeypatch):
+    # The lines are made up for the test.
+    rng, stretches, advance = random.Random(11), [], edit_distance._advance
+    passage, *openings = ("".join(rng.choices("abcdefghij ", k=1000)) for _ in range(11))
+    pairs = [(a + passage, b + passage) for a, b in combinations(openings, 2)]
+    monkeypatch.setattr(edit_distance, "_advance", lambda *args: stretches.append(args) or advance(*args))
+    assert not each_within_edits(pairs, np.full(len(pairs), 400)).any()
+    assert 0 < len(stretches) * edit_distance.STRETCH_CHARS < 700
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.text("ab é中", max_size=90), st.text("ab é中", max_size=90))
+def test_the_narrowest_band_decides_like_the_table_method(a, b):
+    distance = np.array([plain_distance(a, b)])
+    assert each_within_edits([(a, b)], distance)[0] and not each_within_edits([(a, b)], distance - 1)[0]
+
+
 @pytest.mark.parametrize("crowded", [False, True])
 def test_kept_lines_equal_brute_force(spark, monkeypatch, crowded):
     if crowded:
