@@ -1,11 +1,13 @@
 """Boosted trees, held against a plain recursive implementation."""
 
 import datetime as dt
+import pickle
 from functools import cache
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.ml import PipelineModel
 
 from kilocast.columns import FEATURES, KEY
@@ -289,3 +291,18 @@ def test_requests_get_no_prediction_without_training_rows(spark, empty_dir, odd_
     assert answers.where("predicted_load IS NOT NULL").isEmpty()
     assert neighbours.explained_requests(spark, str(tmp_path)).isEmpty()
     assert live.score_requests(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_binned_fit_returns_splits_rather_than_histograms(spark, monkeypatch):
+    columns = ["id % 101 AS a", "id % 103 AS b", "sin(id % 101) * (id % 103) AS label"]
+    binned = binned_boosting.BinnedRows.of(spark.range(10_000).selectExpr(*columns))
+    expected = binned_boosting.fit_binned(binned, Boosting(2))
+    results, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: results.append(collect(rdd)) or results[-1])
+    monkeypatch.setattr(binned_boosting, "MAX_TASK_CELLS", 2_000)
+    monkeypatch.setattr(binned_boosting, "HISTOGRAMS_PER_MERGE", 3)
+    found = binned_boosting.fit_binned(binned, Boosting(2))
+    assert max(len(pickle.dumps(result)) for result in results) < 2_000
+    for ours, theirs in zip(found.trees, expected.trees, strict=True):
+        assert (ours.feature, ours.threshold) == (theirs.feature, theirs.threshold)
+        assert ours.value == pytest.approx(theirs.value)
