@@ -61,3 +61,13 @@ def test_the_approximate_search_stays_within_its_factor(spark, request, shared_p
     assert found["y_true"].equals(exact["y_true"])
     assert found["radius"].between(exact["radius"] - 1e-4, neighbours.APPROXIMATE_SLACK * exact["radius"] + 1e-4).all()
     assert brute_force.r2(found["y_true"], found["y_pred"]) >= brute_force.r2(exact["y_true"], exact["y_pred"]) - 0.02
+
+
+def test_a_worker_holds_a_bounded_share_however_many_rows_and_queries_there_are(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    train = spark.range(2_400_000, numPartitions=4).selectExpr("id AS row_key", "double(id) AS x")
+    index = neighbour_join.NeighbourIndex.build(train, ["x"], "row_key", 1)
+    assert max(size for _, size in index.rows.groupBy("_cell").count().collect()) <= 100_000
+
+    crowd = index.rows.limit(1).select("_cell").crossJoin(spark.range(900_000))
+    assert 900_000 / index._layout(crowd).first()["_n_lanes"] <= 100_000
