@@ -306,3 +306,12 @@ def test_a_binned_fit_returns_splits_rather_than_histograms(spark, monkeypatch):
     for ours, theirs in zip(found.trees, expected.trees, strict=True):
         assert (ours.feature, ours.threshold) == (theirs.feature, theirs.threshold)
         assert ours.value == pytest.approx(theirs.value)
+
+
+def test_an_exhaustive_fit_leaves_long_histograms_on_the_executors(spark, monkeypatch):
+    x, y, rows = random_rows(spark, 3000)
+    fetched, fetch = [], type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda table: fetched.append(fetch(table)) or fetched[-1])
+    forest = exhaustive_boosting.fit_exhaustive(rows.drop("id"), Boosting(3))
+    assert not fetched
+    assert forest.predict(x.T) == pytest.approx(brute_force.boosted_stages(x, y, x, 3)[-1], rel=1e-9)
