@@ -1,9 +1,11 @@
 """A boosted model of its own for every zone. The models are rows of a table, so there can be any number of them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +17,11 @@ from kilocast.operators.joins import distinct_from_source
 
 ZONE_FEATURES = tuple(name for name in FEATURES if name != "zone_id")
 
+# Zones are fitted together until they are this many, or have about as many cells as fit the processor's cache.
+ZONES_AT_ONCE = 32
+CELLS_AT_ONCE = 32_000
+PREDICTIONS_AT_ONCE = 256
+
 
 def fit_zone_models(
     train: DataFrame, features: Sequence[str] = ZONE_FEATURES, label: str = LABEL, settings: Boosting = Boosting()
@@ -24,18 +31,26 @@ def fit_zone_models(
     Spark first reduces a zone to one count and sum per distinct feature vector. What a task receives is therefore
     bounded by the 2,016 combinations of hour, weekday and month times the temperatures seen, not by the zone's rows.
     """
-    cells = train.groupBy("zone_id", *features).agg(F.count("*").alias("n"), F.sum(label).alias("s"))
-
-    def fit(zone: pa.Table) -> pa.Table:
-        zone = zone.sort_by([(name, "ascending") for name in features])
-        counts, sums = matrix([zone["n"], zone["s"]])
-        base = float(sums.sum() / counts.sum())
-        trees = boost_cells(matrix(zone.select(features).columns), counts, sums - counts * base, settings)
-        forest = Forest(base, tuple(trees)).to_json()
-        return pa.table({"zone_id": zone["zone_id"][:1], "n_train": [int(counts.sum())], "forest": [forest]})
+    by_zone = _one_task_per_core(train.select(*dict.fromkeys(["zone_id", *features, label])))
+    cells = by_zone.groupBy("zone_id", *features).agg(F.count("*").alias("n"), F.sum(label).alias("s"))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for zones in _some_at_a_time(_whole_zones(batches)):
+            sizes = np.array([zone.num_rows for zone in zones])
+            rows, starts = pa.concat_tables(zones), np.cumsum(sizes) - sizes
+            columns = matrix(rows.select(features).columns)
+            order = np.lexsort([*columns[::-1], np.repeat(starts, sizes)])
+            counts, sums = matrix([rows["n"], rows["s"]]).take(order, axis=1)
+            n_train, totals = (np.array([part.sum() for part in np.split(x, starts[1:])]) for x in (counts, sums))
+            bases = totals / n_train
+            residuals = sums - counts * np.repeat(bases, sizes)
+            grown = boost_cells(columns.take(order, axis=1), counts, residuals, sizes, settings)
+            forests = [Forest(base, tuple(trees)).to_json() for base, trees in zip(bases.tolist(), grown)]
+            ids = rows["zone_id"].take(starts).combine_chunks()
+            yield pa.record_batch({"zone_id": ids, "n_train": n_train.astype(np.int64), "forest": forests})
 
     schema = StructType([train.schema["zone_id"]]).add("n_train", "long").add("forest", "string")
-    return _one_task_per_core(cells).groupBy("zone_id").applyInArrow(fit, schema)
+    return cells.sortWithinPartitions("zone_id").mapInArrow(fit, schema)
 
 
 def predict_per_zone(models: DataFrame, rows: DataFrame, features: Sequence[str] = ZONE_FEATURES) -> DataFrame:
@@ -50,15 +65,39 @@ def predict_per_zone(models: DataFrame, rows: DataFrame, features: Sequence[str]
         n_train, y_pred = 0, pa.nulls(hours.num_rows, pa.float64())
         if model.num_rows:
             n_train = model["n_train"][0].as_py()
-            y_pred = Forest.from_json(model["forest"][0].as_py()).predict(matrix(hours.select(features).columns))
+            forest, columns = Forest.from_json(model["forest"][0].as_py()), matrix(hours.select(features).columns)
+            parts = np.array_split(columns, hours.num_rows // PREDICTIONS_AT_ONCE + 1, axis=1)
+            y_pred = np.concatenate([forest.predict_few(part) for part in parts])
         return hours.append_column("n_train", [np.full(hours.num_rows, n_train)]).append_column("y_pred", [y_pred])
 
     schema = StructType(list(rows.schema)).add("n_train", "long").add("y_pred", "double")
     return rows.groupBy(*task).cogroup(needed.groupBy(*task)).applyInArrow(predict, schema)
 
 
-def _one_task_per_core(cells: DataFrame) -> DataFrame:
+def _one_task_per_core(rows: DataFrame) -> DataFrame:
     """Fitting costs much time per byte, so don't let adaptive execution merge the partitions by their size."""
-    spark = cells.sparkSession
+    spark = rows.sparkSession
     partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return cells.repartition(partitions, "zone_id")
+    return rows.repartition(partitions, "zone_id")
+
+
+def _whole_zones(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """One table for each zone of batches that are sorted by zone."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch["zone_id"]).run_ends.to_pylist()
+            yield from (batch[start:end] for start, end in pairwise([0, *ends]))
+
+    return (pa.Table.from_batches(own) for _, own in groupby(pieces(), lambda piece: piece["zone_id"][0].as_py()))
+
+
+def _some_at_a_time(zones: Iterable[pa.Table]) -> Iterator[list[pa.Table]]:
+    held = []
+    for zone in zones:
+        held.append(zone)
+        if len(held) == ZONES_AT_ONCE or sum(map(len, held)) >= CELLS_AT_ONCE:
+            yield held
+            held = []
+    if held:
+        yield held

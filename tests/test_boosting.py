@@ -15,13 +15,13 @@ from kilocast.jobs.forecast_week import forecast_all_zones
 from kilocast.models import binned_boosting, exhaustive_boosting, per_zone
 from kilocast.models.boosting import BoostedTrees
 from kilocast.models.pipeline import forecast_period, gbt_regress
-from kilocast.models.trees import Boosting
+from kilocast.models.trees import Boosting, Forest
 from kilocast.operators.features import forecast_grid
 from kilocast.plans import boosting, cleaning, datasets, live, neighbours, weather
 from kilocast.preparation import FORECAST_START, Preparation
 from tests import brute_force
 from tests.brute_force import r2
-from tests.helpers import assert_same_rows, by_key, frame, sql, tuples
+from tests.helpers import assert_same_rows, by_key, frame, physical_plan, sql, tuples
 
 pytestmark = pytest.mark.usefixtures("shared_preparation")
 
@@ -315,3 +315,19 @@ def test_an_exhaustive_fit_leaves_long_histograms_on_the_executors(spark, monkey
     forest = exhaustive_boosting.fit_exhaustive(rows.drop("id"), Boosting(3))
     assert not fetched
     assert forest.predict(x.T) == pytest.approx(brute_force.boosted_stages(x, y, x, 3)[-1], rel=1e-9)
+
+
+def test_zones_fitted_side_by_side_are_shuffled_once_and_keep_their_own_trees(spark):
+    session, rng = spark.newSession(), np.random.default_rng(6)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    zones = {zone: rng.normal(size=(rng.integers(1, 120), 3)).round(rng.integers(3)) for zone in [None, *range(40)]}
+    rows = [(zone, *row) for zone, own in zones.items() for row in own.tolist()]
+    train = frame(session, rows, "zone_id long, a double, b double, load double")
+    models = per_zone.fit_zone_models(train, ["a", "b"], settings=Boosting(5))
+    assert physical_plan(models).count("Exchange") == 1
+    found = models.collect()
+    assert len(found) == len(zones)
+    for zone, n_train, forest in found:
+        x, y = zones[zone][:, :2], zones[zone][:, 2]
+        assert n_train == len(y)
+        assert Forest.from_json(forest).predict(x.T) == pytest.approx(brute_force.boosted_stages(x, y, x, 5)[-1])
