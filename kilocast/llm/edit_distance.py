@@ -8,10 +8,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from kilocast.llm.arrays import balanced_ranges, code_points, offsets_of
 
 ANCHOR_CHARS = 16
+PIECE_CHARS, LONG_PIECE_CHARS = 6, 16
 
 # With more edits allowed than this, it pays to look for a cheap alignment before computing the best one.
 LARGE_BUDGET = 400
 
+# For likely copies it pays sooner.
+MEDIUM_BUDGET = 48
+
 # Pairs are compared side by side in bands of this many bits in all. Settled ones drop out after each stretch.
 BAND_BITS_AT_ONCE = 1 << 16
 STRETCH_CHARS = 32
@@ -22,12 +26,12 @@ def within_edits(a: str, b: str, budget: int) -> bool:
     return abs(len(a) - len(b)) <= budget and (_upper_bound(a, b) <= budget or levenshtein(a, b) <= budget)
 
 
-def each_within_edits(pairs: Sequence[tuple[str, str]], budgets: np.ndarray) -> np.ndarray:
-    """``within_edits`` for many pairs."""
+def each_within_edits(pairs: Sequence[tuple[str, str]], budgets: np.ndarray, likely: bool = False) -> np.ndarray:
+    """``within_edits`` for many pairs. That they are ``likely`` copies changes only what is tried first."""
     possible = np.array([abs(len(a) - len(b)) for a, b in pairs]) <= budgets
     within = np.zeros(len(pairs), bool)
-    for n in np.flatnonzero(possible & (budgets > LARGE_BUDGET)).tolist():
-        within[n] = _upper_bound(*pairs[n]) <= budgets[n]
+    for n in np.flatnonzero(possible & (budgets > (MEDIUM_BUDGET if likely else LARGE_BUDGET))).tolist():
+        within[n] = _aligns_cheaply(*pairs[n], int(budgets[n]))
 
     unsettled = np.flatnonzero(possible & ~within)
     unsettled = unsettled[np.argsort(budgets[unsettled])]
@@ -75,6 +79,12 @@ def _within_bands(pairs: Sequence[tuple[str, str]], budgets: np.ndarray) -> np.n
 
     lengths = np.array([len(text) for pair in pairs for text in pair])
     starts = offsets_of(lengths + STRETCH_CHARS)[:-1] + width + STRETCH_CHARS
+    # A common beginning changes no distance either, so its whole stretches are skipped.
+    both = np.arange(len(lengths)).reshape(-1, 2).T
+    while (both := both[:, np.equal(*columns[starts[both]]).all(1) & (lengths[both] >= STRETCH_CHARS).all(0)]).size:
+        starts[both] += STRETCH_CHARS
+        lengths[both] -= STRETCH_CHARS
+
     surplus, bits = lengths[::2] - lengths[1::2], np.arange(width)
     top = (width - 2 - surplus) // 2
     first_rows, first_columns, n_columns = starts[::2] - top, starts[1::2], lengths[1::2]
@@ -115,6 +125,34 @@ def _advance(matches: np.ndarray, rising: np.ndarray, falling: np.ndarray) -> tu
     return rising, falling, counts[:, 0]
 
 
+def _aligns_cheaply(a: str, b: str, budget: int) -> bool:
+    """Whether some alignment that is quick to find stays within ``budget``. If none does, the best one still may."""
+    if _pieces_align(a, b, budget, PIECE_CHARS, 3 * PIECE_CHARS):
+        return True
+    if budget <= LARGE_BUDGET:
+        return False
+    return _pieces_align(a, b, budget, LONG_PIECE_CHARS, budget // 8) or _upper_bound(a, b) <= budget
+
+
+def _pieces_align(a: str, b: str, budget: int, size: int, reach: int) -> bool:
+    """Whether pieces of one string recur in the other, in order, with gaps that ``budget`` edits can rewrite.
+
+    A piece is looked for up to ``reach`` beyond its expected place. Short ones would match by chance further away.
+    """
+    short, long = sorted((a, b), key=len)
+    done_short = done_long = 0
+    for start in range(0, len(long) - size + 1, size):
+        gap, end = start - done_long, start + size
+        found = short.find(long[start:end], done_short, done_short + gap + gap // 4 + size + reach)
+        if found >= 0:
+            if gap or found > done_short:
+                budget -= max(gap, found - done_short)
+            done_short, done_long = found + PIECE_CHARS, end
+        elif gap > budget:
+            return False
+    return max(len(long) - done_long, len(short) - done_short) <= budget
+
+
 def _upper_bound(a: str, b: str) -> int:
     """The cost of an alignment through stretches that both strings have. It is tight if the edits are few."""
     a, b = _without_common_ends(a, b)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
-from kilocast.llm.arrays import code_points, cut_bytes, cut_list, offsets_of, runs
+from kilocast.llm.arrays import code_points, cut_list, offsets_of, runs
 
 # A signature keeps four bits of each of its minima, so every sixteenth agrees by chance.
 MINIMA = 64
@@ -18,14 +18,46 @@ HASH_BITS = 46
 MAX_LINES = 1 << (64 - HASH_BITS)
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_ORDERS = np.array([pow(0x2C9277B5, n + 1, 1 << 32) for n in range(MINIMA)], np.uint32)
+_NEXT_ORDER = np.uint32(0x2C9277B5)
+
+
+class Rings:
+    """Lines laid end to end, each followed by as much of its start as windows of ``max_width`` need.
+
+    The hash of a window continues that of the narrower one at its place, so it pays to ask for narrow ones first.
+    """
+
+    def __init__(self, lines: Sequence[str], max_width: int):
+        closed = [line + (f"\n{line[:max_width]}" * max_width)[:max_width] for line in lines]
+        self.sizes = np.fromiter(map(len, closed), np.int64, len(closed))
+        self.offsets = offsets_of(self.sizes)
+        self._chars = code_points("".join([*closed, " " * max_width])).astype(np.uint64)
+        self._surplus = self.offsets[1:, None] - np.arange(1, max_width)
+        self._state, self._width = np.zeros(self.offsets[-1], np.uint64), 0
+
+    def __len__(self) -> int:
+        return len(self.sizes)
+
+    def hashes(self, width: int) -> np.ndarray:
+        """The hash of the window at every place. Places beyond a ring's last window repeat its first."""
+        if width < self._width:
+            self._state[:], self._width = 0, 0
+        for shift in range(self._width, width):
+            self._state ^= self._chars[shift : shift + len(self._state)]
+            self._state *= _MIXER
+        hashes, self._width = self._state >> 29, width
+        hashes ^= self._state
+        hashes *= _MIXER
+        hashes[self._surplus] = hashes[self.offsets[:-1], None]
+        return hashes
 
 
-def anchors(lines: Sequence[str], width: int, count: int | None) -> pa.Array:
+def anchors(lines: Sequence[str] | Rings, width: int, count: int | None) -> pa.Array:
     """For each of at most ``MAX_LINES`` lines: the ``count`` smallest distinct hashes of its windows, or all."""
-    hashes, sizes = _window_hashes(lines, width)
+    rings = lines if isinstance(lines, Rings) else Rings(lines, width)
+    hashes, sizes = rings.hashes(width), rings.sizes
     hashes >>= 64 - HASH_BITS
-    bases, offsets = np.arange(len(lines), dtype=np.uint64) << HASH_BITS, offsets_of(sizes)
+    bases, offsets = np.arange(len(lines), dtype=np.uint64) << HASH_BITS, rings.offsets
     # Only hashes below a limit are sorted. It is lifted for the lines that it leaves with too few.
     limits = ((1 << HASH_BITS) * np.minimum(1, 3 * (count or sizes) / sizes)).astype(np.uint64)
     while True:
@@ -40,16 +72,18 @@ def anchors(lines: Sequence[str], width: int, count: int | None) -> pa.Array:
     return cut_list(ranked[runs(starts, taken)].view(np.int64) & (1 << HASH_BITS) - 1, offsets_of(taken))
 
 
-def signatures(lines: Sequence[str], width: int) -> pa.Array:
+def signatures(rings: Rings, width: int) -> np.ndarray:
     """For each line: four bits of its smallest window under each of ``MINIMA`` orders, as one word for each bit."""
-    hashes, sizes = _window_hashes(lines, width)
-    hashes, starts = (hashes >> 32).astype(np.uint32), offsets_of(sizes)[:-1]
-    minima = np.stack([np.minimum.reduceat(hashes * order, starts) for order in _ORDERS], axis=1)
-    nibbles = (minima * _MIXER >> 60).astype(np.uint8)
+    hashes, starts = (rings.hashes(width) >> 32).astype(np.uint32), rings.offsets[:-1]
+    minima = np.empty((MINIMA, len(rings)), np.uint32)
+    for row in minima:
+        hashes *= _NEXT_ORDER
+        np.minimum.reduceat(hashes, starts, out=row)
+    nibbles = (minima.T * _MIXER >> 60).astype(np.uint8, order="C")
     return _as_signatures(np.packbits(nibbles[:, None] & np.array([[1], [2], [4], [8]], np.uint8)))
 
 
-def tallies(lines: Sequence[str]) -> pa.Array:
+def tallies(lines: Sequence[str]) -> np.ndarray:
     """For each line: a byte for each class of characters, with a bit for each of its first eight occurrences."""
     slots = np.repeat(np.arange(len(lines)) * SIGNATURE_BYTES, [len(line) for line in lines])
     counts = np.bincount(slots + code_points("".join(lines)) % SIGNATURE_BYTES, minlength=len(lines) * SIGNATURE_BYTES)
@@ -69,21 +103,5 @@ def least_edits(words: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
     return sum((np.bitwise_count(word[left] ^ word[right]) for word in words), np.uint16(1)) >> 1
 
 
-def _as_signatures(data: np.ndarray) -> pa.Array:
-    return cut_bytes(data, np.arange(0, len(data) + 1, SIGNATURE_BYTES)).cast(pa.binary())
-
-
-def _window_hashes(lines: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the windows of all rings, and how many each ring has."""
-    sizes = np.array([len(line) + 1 for line in lines])
-    chars = code_points("".join(line + (f"\n{line[:width]}" * width)[:width] for line in lines)).astype(np.uint64)
-    hashes = np.zeros(len(chars) - width + 1, np.uint64)
-    for shift in range(width):
-        hashes ^= chars[shift : shift + len(hashes)]
-        hashes *= _MIXER
-    inside = np.ones(len(hashes), bool)
-    inside[offsets_of(sizes + width - 1)[1:-1, None] - np.arange(1, width)] = False
-    hashes = hashes[inside]
-    hashes ^= hashes >> 29
-    hashes *= _MIXER
-    return hashes, sizes
+def _as_signatures(data: np.ndarray) -> np.ndarray:
+    return data.view("<u8").reshape(-1, SIGNATURE_BYTES // 8)

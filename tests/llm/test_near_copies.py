@@ -7,6 +7,7 @@ from itertools import combinations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -260,3 +261,63 @@ def test_anchors_are_the_smallest_hashes_even_of_repetitive_lines():
     everything = line_sketches.anchors(lines, 7, None).to_pylist()
     assert line_sketches.anchors(lines, 7, 16).to_pylist() == [hashes[:16] for hashes in everything]
     assert line_sketches.anchors(lines[-1:], 7, 16).to_pylist() == everything[-1:]
+
+
+def test_a_common_beginning_and_plain_copies_need_no_distance_table(monkeypatch):
+    # The lines are made up for the test.
+    rng, stretches, advance = random.Random(12), [], edit_distance._advance
+    monkeypatch.setattr(edit_distance, "_advance", lambda *args: stretches.append(args) or advance(*args))
+    line = prose(rng, 200)
+    assert not each_within_edits([(line + "x" * 20, line + "y" * 20)], np.array([19]))[0]
+    assert 0 < len(stretches) <= 2
+
+    stretches.clear()
+    copies = [(line, edited(rng, edited(rng, line))) for _ in range(20)]
+    assert each_within_edits(copies, np.full(20, len(line) // 5), likely=True).all() and not stretches
+
+
+@pytest.mark.parametrize("large_budget", [20, 400])
+def test_shortcuts_for_likely_copies_change_no_verdict(monkeypatch, large_budget):
+    # The lines and their edits are made up for the test.
+    monkeypatch.setattr(edit_distance, "LARGE_BUDGET", large_budget)
+    rng, pairs = random.Random(13), []
+    for _ in range(300):
+        line = copy = prose(rng, rng.choice([2, 60])) * rng.randrange(1, 6)
+        for _ in range(rng.randrange(8)):
+            at = rng.randrange(len(copy) + 1)
+            copy = copy[:at] + "中" * rng.choice([0, 1, 30]) + copy[at + rng.choice([0, 1, 30]) :]
+        pairs.append((line, copy))
+    distances = np.array([levenshtein(*pair) for pair in pairs])
+    assert each_within_edits(pairs, distances, likely=True).all()
+    assert not each_within_edits(pairs, distances - 1, likely=True).any()
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.text("aBÉ中7 ,—\t", max_size=8), min_size=1, max_size=6))
+def test_lines_that_are_normalised_together_stay_apart(lines):
+    expected = [" ".join(re.findall(r"\w+", line.lower().replace("7", "0"))) for line in lines]
+    assert line_dedup.normalised(pa.array(lines)).to_pylist() == expected
+
+
+def test_windows_do_not_depend_on_the_widths_asked_for_before():
+    lines = ["", "ab", "é中 short", prose(random.Random(14), 30)]
+    rings = line_sketches.Rings(lines, 12)
+    for width in (4, 12, 7):
+        assert line_sketches.anchors(rings, width, None) == line_sketches.anchors(lines, width, None)
+
+
+def test_lines_without_a_partner_are_dropped_before_places_are_grouped(spark, monkeypatch):
+    # The lines are made up for the test.
+    rng, n_grouped, store = random.Random(15), [], line_dedup.materialize_columnar
+    lines = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=80)) for _ in range(200)]
+
+    def watched(table):
+        stored = store(table)
+        if "n_places" in stored.columns:
+            n_grouped.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(line_dedup, "materialize_columnar", watched)
+    found = line_dedup.dedup_lines(documents(spark, [*lines, lines[0], lines[1] + "x"]))
+    assert column(found, "text") == [*lines, "", ""]
+    assert n_grouped == [3]
