@@ -9,6 +9,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+REUSED_BYTES = 12 << 20
+
+
+def reuse_freed_memory() -> None:
+    """Spare a loop over large temporary arrays a page fault for each page of them.
+
+    The C library hands freed memory back to the system unless it has seen a larger block freed. It then keeps up to
+    twice that size. The block is never written, so it takes no memory itself.
+    """
+    np.empty(REUSED_BYTES, np.uint8)
+
 
 def balanced_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items into consecutive ranges of about equal total size: at most ``limit`` plus one item each."""

@@ -20,6 +20,9 @@ MEDIUM_BUDGET = 48
 BAND_BITS_AT_ONCE = 1 << 16
 STRETCH_CHARS = 32
 
+# With this many pairs, characters are compared faster across the pairs than along each band.
+MANY_PAIRS = 24
+
 
 def within_edits(a: str, b: str, budget: int) -> bool:
     """Whether the Levenshtein distance is at most ``budget``. Cheap bounds settle most cases."""
@@ -93,18 +96,34 @@ def _within_bands(pairs: Sequence[tuple[str, str]], budgets: np.ndarray) -> np.n
 
     within, active, done = np.zeros(len(pairs), bool), np.arange(len(pairs)), 0
     while len(active):
-        bands = sliding_window_view(rows[first_rows[active] + done], width, axis=1).swapaxes(0, 1)
-        equal = np.equal(bands, columns[first_columns[active] + done].T[:, :, None], order="C")
-        rises, falls, n_free = _advance(np.packbits(equal, bitorder="little").reshape(STRETCH_CHARS, -1), rises, falls)
+        matches = _matches(rows[first_rows[active] + done], columns[first_columns[active] + done])
+        rises, falls, n_free = _advance(matches, rises, falls)
         top, done = top + STRETCH_CHARS - n_free, done + STRETCH_CHARS
         up, down = (np.bitwise_count(steps & above_end).sum(axis=1, dtype=int) for steps in (rises, falls))
         spare = budgets[active] - (top + up - down)
-        within[active] = spare >= (n_columns[active] - done).clip(0)
+        within[active] = spare >= np.maximum(n_columns[active] - done, 0)
         unsettled = np.flatnonzero((spare >= 0) & ~within[active])
         active, top, rises, falls, above_end = (x.take(unsettled, 0) for x in (active, top, rises, falls, above_end))
     return within
 
 
+def _matches(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """For each column of a stretch: the bands of all pairs, with a bit for each row that has the column's character."""
+    (n_pairs, n_rows), size = rows.shape, rows.itemsize
+    width = n_rows - STRETCH_CHARS + 1
+    if n_pairs < MANY_PAIRS:
+        bands = np.ndarray((STRETCH_CHARS, n_pairs, width), rows.dtype, rows, strides=(size, n_rows * size, size))
+        equal = np.equal(bands, columns.T[:, :, None], order="C")
+        return np.packbits(equal, bitorder="little").reshape(STRETCH_CHARS, -1)
+    shape, strides = (8, width // 8, columns.size), (n_pairs * size, 8 * n_pairs * size, size)
+    diagonals, columns = np.ndarray(shape, rows.dtype, rows.T.copy(), strides=strides), columns.T.ravel()
+    packed = np.zeros(shape[1:], np.uint8)
+    for every_eighth in diagonals[::-1]:
+        packed += packed
+        packed |= np.equal(every_eighth, columns, order="C").view(np.uint8)
+    return packed.T.copy().reshape(STRETCH_CHARS, -1)
+
+
 def _advance(matches: np.ndarray, rising: np.ndarray, falling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Move bands over some columns: their new rises and falls, and how many steps were free on their top diagonals.
 
@@ -140,14 +159,19 @@ def _pieces_align(a: str, b: str, budget: int, size: int, reach: int) -> bool:
     A piece is looked for up to ``reach`` beyond its expected place. Short ones would match by chance further away.
     """
     short, long = sorted((a, b), key=len)
-    done_short = done_long = 0
-    for start in range(0, len(long) - size + 1, size):
-        gap, end = start - done_long, start + size
-        found = short.find(long[start:end], done_short, done_short + gap + gap // 4 + size + reach)
+    start = done_short = done_long = 0
+    last = len(long) - size
+    while start <= last:
+        gap, piece, start = start - done_long, long[start : start + size], start + size
+        found = short.find(piece, done_short, done_short + gap + gap // 4 + size + reach)
         if found >= 0:
             if gap or found > done_short:
                 budget -= max(gap, found - done_short)
-            done_short, done_long = found + PIECE_CHARS, end
+            done_short = found + size
+            for run in (8 * size, size):
+                while start <= len(long) - run and short.startswith(long[start : start + run], done_short):
+                    start, done_short = start + run, done_short + run
+            done_long = start
         elif gap > budget:
             return False
     return max(len(long) - done_long, len(short) - done_short) <= budget

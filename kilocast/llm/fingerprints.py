@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilocast.llm.arrays import balanced_ranges, offsets_of, runs
+from kilocast.llm.arrays import balanced_ranges, offsets_of, reuse_freed_memory, runs
 from kilocast.llm.frames import attach
 from kilocast.runtime import materialize_columnar
 
@@ -113,13 +113,26 @@ def deal_into_tiles(members: DataFrame, crowded: DataFrame, identity: str) -> Da
     return members.withColumn("tile", _tile(F.col("bucket"), own, F.col("other"))).drop("other", "n_slices")
 
 
-def map_tiles(tiled: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
-    """What ``compare`` makes of the rows, which it gets in the order of their ``tile``, some whole tiles at a time."""
+def map_tiles(
+    tiled: DataFrame,
+    compare: Callable[[pa.Table], pa.RecordBatch],
+    schema: str,
+    n_tasks: int | None = None,
+    min_bytes: int = 0,
+) -> DataFrame:
+    """What ``compare`` makes of the rows, which it gets in the order of their ``tile``, some whole tiles at a time.
+
+    A task gathers ``min_bytes`` of rows for each call. Without ``n_tasks``, Spark chooses the number of tasks.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (compare(rows) for rows in _whole_tiles(batches))
+        reuse_freed_memory()
+        yield from map(compare, _whole_tiles(batches, min_bytes))
+        pa.default_memory_pool().release_unused()
 
-    return tiled.repartition(F.shiftright("tile", 2)).sortWithinPartitions("tile").mapInArrow(run, schema)
+    number = F.shiftright("tile", 2)
+    dealt = tiled.repartition(n_tasks, number) if n_tasks else tiled.repartition(number)
+    return dealt.sortWithinPartitions("tile").mapInArrow(run, schema)
 
 
 def _tile(bucket: Column, own: Column, other: Column) -> Column:
@@ -128,14 +141,15 @@ def _tile(bucket: Column, own: Column, other: Column) -> Column:
     return F.shiftleft(F.xxhash64(bucket, F.least(own, other), F.greatest(own, other)), 2) + side
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _whole_tiles(batches: Iterator[pa.RecordBatch], min_bytes: int = 0) -> Iterator[pa.Table]:
     """Regroup sorted batches so that no tile is divided."""
-    held = []
+    held, n_bytes = [], 0
     for batch in batches:
-        numbers = batch["tile"].to_numpy() >> 2
-        if last_starts := int(np.searchsorted(numbers, numbers[-1])):
+        numbers, n_bytes = batch["tile"].to_numpy() >> 2, n_bytes + batch.nbytes
+        last_starts = int(np.searchsorted(numbers, numbers[-1])) if n_bytes >= min_bytes else 0
+        if last_starts:
             yield pa.Table.from_batches([*held, batch[:last_starts]]).combine_chunks()
-            held = []
+            held, n_bytes = [], 0
         held.append(batch[last_starts:])
     if held:
         yield pa.Table.from_batches(held).combine_chunks()

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
-from kilocast.llm.arrays import code_points, cut_list, offsets_of, runs
+from kilocast.llm.arrays import balanced_ranges, code_points, cut_list, offsets_of, runs
 
 # A signature keeps four bits of each of its minima, so every sixteenth agrees by chance.
 MINIMA = 64
@@ -17,6 +17,9 @@ SIGNATURE_BYTES = MINIMA // 2
 HASH_BITS = 46
 MAX_LINES = 1 << (64 - HASH_BITS)
 
+# Loops that go over the same windows many times take them in strips of this size, which fit the processor's cache.
+STRIP_BYTES = 1 << 18
+
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _NEXT_ORDER = np.uint32(0x2C9277B5)
 
@@ -31,7 +34,7 @@ class Rings:
         closed = [line + (f"\n{line[:max_width]}" * max_width)[:max_width] for line in lines]
         self.sizes = np.fromiter(map(len, closed), np.int64, len(closed))
         self.offsets = offsets_of(self.sizes)
-        self._chars = code_points("".join([*closed, " " * max_width])).astype(np.uint64)
+        self._chars = code_points("".join([*closed, " " * max_width]))
         self._surplus = self.offsets[1:, None] - np.arange(1, max_width)
         self._state, self._width = np.zeros(self.offsets[-1], np.uint64), 0
 
@@ -42,12 +45,17 @@ class Rings:
         """The hash of the window at every place. Places beyond a ring's last window repeat its first."""
         if width < self._width:
             self._state[:], self._width = 0, 0
-        for shift in range(self._width, width):
-            self._state ^= self._chars[shift : shift + len(self._state)]
-            self._state *= _MIXER
-        hashes, self._width = self._state >> 29, width
-        hashes ^= self._state
-        hashes *= _MIXER
+        hashes, step = np.empty_like(self._state), STRIP_BYTES // self._state.itemsize
+        for start in range(0, len(hashes), step):
+            state, mixed = self._state[start : start + step], hashes[start : start + step]
+            chars = self._chars[start : start + step + width].astype(np.uint64)
+            for shift in range(self._width, width):
+                state ^= chars[shift : shift + len(state)]
+                state *= _MIXER
+            np.right_shift(state, 29, out=mixed)
+            mixed ^= state
+            mixed *= _MIXER
+        self._width = width
         hashes[self._surplus] = hashes[self.offsets[:-1], None]
         return hashes
 
@@ -55,30 +63,35 @@ class Rings:
 def anchors(lines: Sequence[str] | Rings, width: int, count: int | None) -> pa.Array:
     """For each of at most ``MAX_LINES`` lines: the ``count`` smallest distinct hashes of its windows, or all."""
     rings = lines if isinstance(lines, Rings) else Rings(lines, width)
-    hashes, sizes = rings.hashes(width), rings.sizes
-    hashes >>= 64 - HASH_BITS
-    bases, offsets = np.arange(len(lines), dtype=np.uint64) << HASH_BITS, rings.offsets
-    # Only hashes below a limit are sorted. It is lifted for the lines that it leaves with too few.
-    limits = ((1 << HASH_BITS) * np.minimum(1, 3 * (count or sizes) / sizes)).astype(np.uint64)
-    while True:
-        low = np.flatnonzero(hashes < np.repeat(limits, sizes))
-        ranked = np.sort(np.repeat(bases, np.diff(np.searchsorted(low, offsets))) | hashes[low])
+    hashes, sizes, offsets = rings.hashes(width), rings.sizes, rings.offsets
+    bases = np.arange(len(lines), dtype=np.uint64) << HASH_BITS
+
+    def rank(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ranked = np.repeat(bases, np.diff(np.searchsorted(places, offsets))) | hashes[places] >> 64 - HASH_BITS
+        ranked.sort()
         ranked = np.delete(ranked, np.flatnonzero(ranked[1:] == ranked[:-1]))
         starts = np.searchsorted(ranked, bases)
-        taken = np.diff(np.r_[starts, len(ranked)]).clip(0, count)
-        if not (lacking := (taken != count) & (limits < 1 << HASH_BITS)).any():
-            break
-        limits[lacking] = 1 << HASH_BITS
+        return ranked, starts, np.diff(starts, append=len(ranked)).clip(0, count)
+
+    # Only hashes whose highest bits are within a limit are sorted, and then all of the lines that this leaves too few.
+    limits = np.minimum(0xFFFF, (2 * (count or sizes) << 16) // sizes).astype(np.uint16)
+    ranked, starts, taken = rank(np.flatnonzero(hashes.view("<u2")[3::4] <= np.repeat(limits, sizes)))
+    if len(lacking := np.flatnonzero((taken != count) & (limits < 0xFFFF))):
+        more, more_starts, more_taken = rank(runs(offsets[lacking], sizes[lacking]))
+        starts[lacking], taken[lacking] = len(ranked) + more_starts[lacking], more_taken[lacking]
+        ranked = np.concatenate([ranked, more])
     return cut_list(ranked[runs(starts, taken)].view(np.int64) & (1 << HASH_BITS) - 1, offsets_of(taken))
 
 
 def signatures(rings: Rings, width: int) -> np.ndarray:
     """For each line: four bits of its smallest window under each of ``MINIMA`` orders, as one word for each bit."""
-    hashes, starts = (rings.hashes(width) >> 32).astype(np.uint32), rings.offsets[:-1]
+    hashes, offsets = rings.hashes(width).view("<u4")[1::2], rings.offsets
     minima = np.empty((MINIMA, len(rings)), np.uint32)
-    for row in minima:
-        hashes *= _NEXT_ORDER
-        np.minimum.reduceat(hashes, starts, out=row)
+    for start, end in balanced_ranges(rings.sizes, STRIP_BYTES // hashes.itemsize):
+        strip, starts = hashes[offsets[start] : offsets[end]].copy(), offsets[start:end] - offsets[start]
+        for row in minima[:, start:end]:
+            strip *= _NEXT_ORDER
+            np.minimum.reduceat(strip, starts, out=row)
     nibbles = (minima.T * _MIXER >> 60).astype(np.uint8, order="C")
     return _as_signatures(np.packbits(nibbles[:, None] & np.array([[1], [2], [4], [8]], np.uint8)))
 

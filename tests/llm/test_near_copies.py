@@ -321,3 +321,42 @@ def test_lines_without_a_partner_are_dropped_before_places_are_grouped(spark, mo
     found = line_dedup.dedup_lines(documents(spark, [*lines, lines[0], lines[1] + "x"]))
     assert column(found, "text") == [*lines, "", ""]
     assert n_grouped == [3]
+
+
+def test_a_task_sketches_a_line_once_and_stores_each_anchor_for_one_pass(spark):
+    # The lines are made up for the test.
+    rng = random.Random(16)
+    lines = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=300)) for _ in range(40)]
+    texts = frame(spark, [(1, "\n".join(["---", *lines * 5]))], "document long, text string")
+    sketched = line_dedup.sketch_lines(texts).selectExpr("xxhash64(key) AS hash", "sketches").collect()
+    (block,) = [row.sketches for row in sketched if row.sketches]
+    heads = np.frombuffer(block.heads, line_dedup._MEMBER)
+    assert [row.hash for row in sketched] == heads["key"].tolist() * 5
+
+    passes = [pa.record_batch({"heads": [block.heads], name: [block[name]]}) for name in line_dedup._SHARES]
+    bundles = pa.Table.from_batches(line_dedup._bundles(iter(passes), 35))
+    members = np.frombuffer(b"".join(bundles["members"].to_pylist()), line_dedup._MEMBER)
+    rows, _ = line_dedup.LineMatch().sketches(lines, 3)
+    expected = [(key, meeting) for key, row in zip(heads["key"], rows) for meeting in row[line_dedup._MEETINGS]]
+    assert sorted(zip(members["key"], members["meeting"])) == sorted(expected)
+    assert sorted(bundles["bucket"].to_pylist()) == list(range(35))
+
+
+def test_texts_without_letters_need_no_sketches(spark):
+    texts = ["---\n12", "", None]
+    assert column(line_dedup.dedup_lines(documents(spark, texts)), "text") == texts
+
+
+def test_sketches_do_not_depend_on_the_size_of_strips(monkeypatch):
+    lines, match = [prose(random.Random(n), n) for n in range(40)], line_dedup.LineMatch()
+    whole, _ = match.sketches(lines, 3)
+    monkeypatch.setattr(line_sketches, "STRIP_BYTES", 200)
+    assert np.array_equal(match.sketches(lines, 3)[0], whole)
+
+
+def test_a_long_copy_that_lacks_a_passage_aligns_by_its_long_pieces():
+    # The line is made up for the test.
+    line = "".join(random.Random(17).choices("abcdefghij ", k=4000))
+    shorter, size = line[:1000] + line[1300:], edit_distance.LONG_PIECE_CHARS
+    assert edit_distance._pieces_align(line, shorter, 800, size, 100)
+    assert not edit_distance._pieces_align(line, shorter, 299, size, 100)
