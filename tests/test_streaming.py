@@ -1,6 +1,7 @@
 """Streams end with the batch result for any order and batching of their input, across failures and restarts."""
 
 import datetime as dt
+import re
 from itertools import islice
 from operator import itemgetter
 from pathlib import Path
@@ -16,14 +17,16 @@ from pyspark.sql import Row
 from kilocast.models.pipeline import forecast
 from kilocast.plans import live
 from kilocast.preparation import FORECAST_START, Preparation
+from kilocast.runtime import materialize
 from kilocast.sources.tables import stream_table
+from kilocast.streaming import retraining
 from kilocast.streaming.accuracy import ForecastAccuracy
 from kilocast.streaming.feed import DailyLoad, FenceAlerts, ModellingRows, StationDrift
 from kilocast.streaming.history import HistoryIngest
 from kilocast.streaming.retraining import Retraining, RetrainingPolicy
 from kilocast.streaming.scoring import RequestScoring
 from tests import odd_tables
-from tests.helpers import assert_same_rows, sql, tuples
+from tests.helpers import assert_same_rows, physical_plan, sql, tuples
 
 pytestmark = pytest.mark.usefixtures("shared_preparation")
 
@@ -214,3 +217,18 @@ def test_lone_spikes_cause_no_release(spark, odd_dir, tmp_path):
     hours = [{**row, "load": 1e7} if n % 20 == 0 else row for n, row in enumerate(may_hours(odd_dir, 28, 1.0))]
     (entry,) = replay(spark, odd_dir, tmp_path, [hours], tolerance=1.5)
     assert entry.judged and entry.outside_share >= 0.05 and not entry.drifted and entry.released_version is None
+
+
+def test_retraining_broadcasts_neither_readings_nor_zone_days(spark, odd_dir, tmp_path, monkeypatch):
+    plans = []
+
+    def materialize_and_record(df):
+        stored = materialize(df)
+        plans.append(physical_plan(df))
+        return stored
+
+    monkeypatch.setattr(retraining, "materialize", materialize_and_record)
+    (entry,) = replay(spark, odd_dir, tmp_path, [may_hours(odd_dir, 20, 3.0)[:400]])
+    on_zone_days = re.compile(r"(\w+Join) \[zone_id#\w+, year#\w+, month#\w+, day#\w+\], \[.*?\], (\w+)")
+    assert entry.released_version == 1
+    assert set(on_zone_days.findall("".join(plans))) == {("SortMergeJoin", "LeftAnti"), ("SortMergeJoin", "LeftSemi")}
